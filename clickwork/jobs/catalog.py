@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from clickwork.jobs import clicks, lateness, payments, users, windows
+from clickwork.streaming import jobs as streams
 
 JOBS = {
     # ingestion, loading and sinks
@@ -72,4 +73,14 @@ JOBS = {
     "reconcile_daily_summary": payments.reconcile_daily_summary,
     "duplicate_payment_report": payments.duplicate_payment_report,
     "gateway_status_audit": payments.gateway_status_audit,
+    # streams
+    "stream_url_view_count": streams.stream_url_view_count,
+    "stream_top_urls": streams.stream_top_urls,
+    "stream_window_uv": streams.stream_window_uv,
+    "stream_user_click_count": streams.stream_user_click_count,
+    "stream_late_url_counts": streams.stream_late_url_counts,
+    "stream_reconcile": streams.stream_reconcile,
+    "stream_split_routes": streams.stream_split_routes,
+    "queue_click_ingest": streams.queue_click_ingest,
+    "latest_user_upsert": streams.latest_user_upsert,
 }
