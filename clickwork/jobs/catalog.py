@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from clickwork.jobs import clicks, lateness, payments, users, windows
+from clickwork.jobs import clicks, custom, lateness, payments, users, windows
 from clickwork.streaming import jobs as streams
 
 JOBS = {
@@ -83,4 +83,13 @@ JOBS = {
     "stream_split_routes": streams.stream_split_routes,
     "queue_click_ingest": streams.queue_click_ingest,
     "latest_user_upsert": streams.latest_user_upsert,
+    # caller-supplied logic
+    "custom_map": custom.custom_map,
+    "custom_flat_map": custom.custom_flat_map,
+    "partition_map": custom.partition_map,
+    "custom_reduce": custom.custom_reduce,
+    "custom_aggregate": custom.custom_aggregate,
+    "custom_window": custom.custom_window,
+    "custom_keyed_process": custom.custom_keyed_process,
+    "custom_co_process": custom.custom_co_process,
 }

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwork.functions import floor_to
+from clickwork.plans.grouped import scan_groups, scan_keys
 from clickwork.plans.running import DEFAULT_ROWS_PER_BUCKET, plan_buckets
 
 
@@ -76,29 +77,37 @@ def fold_by_key(df: DataFrame, keys: list[str], combine: Callable[[dict, dict],
 
     ``lift`` turns a row into a value; ``schema`` lists the keys and the value
     fields.  Rows are folded per (key, seq range) first and the partial values
-    per key next, in range order.
+    per key next, in range order, so a hot key is folded by many tasks.
     """
-    value_fields = [f for f in df.sparkSession.createDataFrame([], schema).schema.fieldNames()
-                    if f not in keys]
+    names = df.sparkSession.createDataFrame([], schema).schema.fieldNames()
+    value_fields = [f for f in names if f not in keys]
     bucketed = df.withColumn("_fb", _seq_bucket(df, order, rows_per_bucket))
 
-    def fold(pdf: pd.DataFrame, sort_col: str, first_level: bool) -> pd.DataFrame:
-        pdf = pdf.sort_values(sort_col, kind="stable")
-        acc = None
-        for row in pdf.to_dict("records"):
-            value = lift(row) if first_level else {k: row[k] for k in value_fields}
-            acc = value if acc is None else combine(acc, value)
-        head = pdf.iloc[0]
-        out = {k: head[k] for k in keys}
-        out.update(acc or {})
-        if first_level:
-            out["_fb"] = head["_fb"]
-        return pd.DataFrame([out])
-
-    partial_schema = schema + ", _fb BIGINT"
-    partial = bucketed.groupBy(*keys, "_fb").applyInPandas(
-        lambda p: fold(p, order, True), partial_schema)
-    return partial.groupBy(*keys).applyInPandas(lambda p: fold(p, "_fb", False), schema)
+    def start(key):
+        return {"key": key, "acc": None}
+
+    def step_rows(st, row):
+        value = lift(row)
+        st["acc"] = value if st["acc"] is None else combine(st["acc"], value)
+
+    def step_partials(st, row):
+        value = {k: row[k] for k in value_fields}
+        st["acc"] = value if st["acc"] is None else combine(st["acc"], value)
+
+    def finish_partial(st):
+        out = dict(zip(keys, st["key"][:-1]))
+        out["_fb"] = st["key"][-1]
+        out.update(st["acc"])
+        yield out
+
+    def finish(st):
+        out = dict(zip(keys, st["key"]))
+        out.update(st["acc"])
+        yield out
+
+    partial = scan_keys(bucketed, [*keys, "_fb"], [order], schema + ", _fb BIGINT",
+                        start, step_rows, finish_partial)
+    return scan_keys(partial, keys, ["_fb"], schema, start, step_partials, finish)
 
 
 @dataclass
@@ -112,56 +121,63 @@ class Aggregator:
     result: Callable[[Any], dict]
 
 
+def _windowed(df: DataFrame, size: int, ts: str) -> DataFrame:
+    return (df.withColumn("window_start_ms", floor_to(ts, size))
+            .withColumn("window_end_ms", F.col("window_start_ms") + F.lit(size)))
+
+
 def aggregate_windows(df: DataFrame, keys: list[str], size: int, agg: Aggregator,
                       result_schema: str, ts: str = "ts_ms", order: str = "seq",
                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """One result per key and tumbling window from an incremental aggregate.
 
-    Accumulators are built per (key, window, seq range), shipped as pickled
-    bytes, then merged per (key, window).
+    Rows are added in ``order`` to one accumulator per (key, window, seq
+    range); the accumulators travel as pickled bytes and are merged per
+    (key, window) in range order.
     """
-    win = ["window_start_ms", "window_end_ms"]
-    x = (df.withColumn("window_start_ms", floor_to(ts, size))
-         .withColumn("window_end_ms", F.col("window_start_ms") + F.lit(size))
-         .withColumn("_ab", _seq_bucket(df, order, rows_per_bucket)))
-    group = [*keys, *win]
+    group = [*keys, "window_start_ms", "window_end_ms"]
+    x = _windowed(df, size, ts).withColumn("_ab", _seq_bucket(df, order, rows_per_bucket))
     acc_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}"
-                           for f in x.select(*group).schema.fields) + ", _acc BINARY"
-
-    def build(pdf: pd.DataFrame) -> pd.DataFrame:
-        acc = agg.create()
-        for row in pdf.sort_values(order, kind="stable").to_dict("records"):
-            acc = agg.add(acc, row)
-        head = pdf.iloc[0]
-        out = {k: head[k] for k in group}
-        out["_acc"] = pickle.dumps(acc)
-        return pd.DataFrame([out])
-
-    def finish(pdf: pd.DataFrame) -> pd.DataFrame:
-        accs = [pickle.loads(b) for b in pdf["_acc"]]
-        acc = accs[0]
-        for other in accs[1:]:
-            acc = agg.merge(acc, other)
-        head = pdf.iloc[0]
-        out = {k: head[k] for k in group}
-        out.update(agg.result(acc))
-        return pd.DataFrame([out])
-
-    partial = x.groupBy(*group, "_ab").applyInPandas(build, acc_schema)
-    return partial.groupBy(*group).applyInPandas(finish, result_schema)
+                           for f in x.select(*group).schema.fields) + ", _ab BIGINT, _acc BINARY"
+
+    def start_add(key):
+        return {"key": key, "acc": agg.create()}
+
+    def add(st, row):
+        st["acc"] = agg.add(st["acc"], row)
+
+    def finish_partial(st):
+        out = dict(zip(group, st["key"][:-1]))
+        out["_ab"] = st["key"][-1]
+        out["_acc"] = pickle.dumps(st["acc"])
+        yield out
+
+    def start_merge(key):
+        return {"key": key, "acc": None}
+
+    def merge(st, row):
+        acc = pickle.loads(row["_acc"])
+        st["acc"] = acc if st["acc"] is None else agg.merge(st["acc"], acc)
+
+    def finish(st):
+        out = dict(zip(group, st["key"]))
+        out.update(agg.result(st["acc"]))
+        yield out
+
+    partial = scan_keys(x, [*group, "_ab"], [order], acc_schema, start_add, add, finish_partial)
+    return scan_keys(partial, group, ["_ab"], result_schema, start_merge, merge, finish)
 
 
 def process_windows(df: DataFrame, keys: list[str], size: int,
                     fn: Callable[[int, int, pd.DataFrame], pd.DataFrame],
-                    schema: str, ts: str = "ts_ms") -> DataFrame:
+                    schema: str, ts: str = "ts_ms", order: str = "seq") -> DataFrame:
     """Apply ``fn(window_start_ms, window_end_ms, rows)`` to each key's whole
-    tumbling window.  The function sees all rows of the window at once, so use
-    :func:`aggregate_windows` where an incremental form exists."""
-    x = (df.withColumn("window_start_ms", floor_to(ts, size))
-         .withColumn("window_end_ms", F.col("window_start_ms") + F.lit(size)))
+    tumbling window (rows in ``order``).  The function sees all rows of the
+    window at once, so prefer :func:`aggregate_windows` where an incremental
+    form exists."""
+    group = [*keys, "window_start_ms", "window_end_ms"]
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        head = pdf.iloc[0]
-        return fn(int(head["window_start_ms"]), int(head["window_end_ms"]), pdf)
+    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        return fn(int(key[-2]), int(key[-1]), rows)
 
-    return x.groupBy(*keys, "window_start_ms", "window_end_ms").applyInPandas(run, schema)
+    return scan_groups(_windowed(df, size, ts), group, [order], schema, run)

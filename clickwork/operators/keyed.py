@@ -11,8 +11,8 @@ each key group can be replayed on its own:
   record fire at the end of input;
 * two timers of one key and time fire once.
 
-The per-key replay runs in ``applyInPandas``; one key's records are
-processed in one task, in seq order.
+Each key's records are processed by one task, in seq order, streaming
+through a key-sorted partition.
 """
 
 from __future__ import annotations
@@ -20,10 +20,10 @@ from __future__ import annotations
 import heapq
 from typing import Any, Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickwork.plans.grouped import scan_keys
 from clickwork.plans.running import DEFAULT_ROWS_PER_BUCKET, Measure, running
 
 
@@ -65,38 +65,42 @@ class KeyedProcessor:
         pass
 
 
-def _replay(pdf: pd.DataFrame, key: str, order: str, wm_col: str,
-            factory: Callable[[], KeyedProcessor], columns: list[str]) -> pd.DataFrame:
-    pdf = pdf.sort_values(order, kind="stable")
-    proc = factory()
-    ctx = KeyContext(pdf[key].iloc[0] if len(pdf) else None)
-    for event in pdf.to_dict("records"):
-        wm = event.get(wm_col)
-        if wm is not None and not pd.isna(wm):
-            ctx.watermark = int(wm)
-            t = ctx._due(ctx.watermark)
-            while t is not None:
-                proc.on_timer(t, ctx)
-                t = ctx._due(ctx.watermark)
-        proc.on_event(event, ctx)
-    ctx.watermark = None  # end of input: every pending timer fires
-    t = ctx._due(None)
-    while t is not None:
-        proc.on_timer(t, ctx)
-        t = ctx._due(None)
-    return pd.DataFrame(ctx.rows, columns=columns)
-
-
 def keyed_process(events: DataFrame, key: str, factory: Callable[[], KeyedProcessor],
                   out_schema: str, order: str = "seq",
                   watermark_col: str = "watermark_ms") -> DataFrame:
-    """Replay each key's events through a fresh processor from ``factory``."""
-    columns = [f.name for f in events.sparkSession.createDataFrame([], out_schema).schema.fields]
+    """Replay each key's events, in ``order``, through a fresh processor.
+
+    Events are hash-partitioned by key and sorted within partitions; each
+    task streams through its keys one at a time (see
+    :func:`clickwork.plans.grouped.scan_keys`).
+    """
+    def start(k):
+        return factory(), KeyContext(k[0])
+
+    def fire_due(proc, ctx, watermark):
+        t = ctx._due(watermark)
+        while t is not None:
+            proc.on_timer(t, ctx)
+            t = ctx._due(watermark)
+
+    def step(st, event):
+        proc, ctx = st
+        wm = event.get(watermark_col)
+        if wm is not None:
+            ctx.watermark = int(wm)
+            fire_due(proc, ctx, ctx.watermark)
+        proc.on_event(event, ctx)
+        rows, ctx.rows = ctx.rows, []
+        return rows
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _replay(pdf, key, order, watermark_col, factory, columns)
+    def finish(st):
+        proc, ctx = st
+        ctx.watermark = None  # end of input: every pending timer fires
+        fire_due(proc, ctx, None)
+        rows, ctx.rows = ctx.rows, []
+        return rows
 
-    return events.groupBy(key).applyInPandas(run, out_schema)
+    return scan_keys(events, [key], [order], out_schema, start, step, finish)
 
 
 def with_watermark_before(events: DataFrame, delays: dict[str, int], input_col: str,
