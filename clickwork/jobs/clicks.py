@@ -17,6 +17,7 @@ def click_events_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load clicks with an explicit schema, drop replayed copies, flag rows
     missing a user or URL, and write the clean click table."""
     clean = (distinct_deliveries(read_table(spark, base_dir, "click_events"))
+             .select("seq", "user_name", "url", "ts_ms", "arrival_ms", "channel")
              .withColumn("valid", F.col("user_name").isNotNull() & F.col("url").isNotNull()))
     path = new_work_dir(spark, "clean_clicks")
     sinks.write_table(clean, path)
@@ -61,7 +62,7 @@ def click_reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def union_click_streams(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored clicks and accepted log lines merged, keeping every row."""
     parsed = transforms.parse_click_lines(read_table(spark, base_dir, "log_lines"))
-    return transforms.union_clicks(read_clicks(spark, base_dir), parsed)
+    return transforms.union_clicks(read_clicks(spark, base_dir, "user_name", "url", "ts_ms"), parsed)
 
 
 def text_lines(clicks: DataFrame) -> DataFrame:
@@ -95,7 +96,7 @@ def click_queue_sink(spark: SparkSession, base_dir: str, bootstrap_servers: str
 
     With ``bootstrap_servers`` the messages are also published to ``topic``.
     """
-    messages = queue_values(read_clicks(spark, base_dir))
+    messages = queue_values(read_clicks(spark, base_dir, "user_name", "ts_ms"))
     if bootstrap_servers:
         sinks.publish_batch(messages, bootstrap_servers, topic)
     return messages
@@ -108,27 +109,27 @@ def queue_replay_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def project_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each click narrowed to user, URL and a unit count."""
-    return transforms.project_fields(read_clicks(spark, base_dir))
+    return transforms.project_fields(read_clicks(spark, base_dir, "user_name", "url"))
 
 
 def filter_user(spark: SparkSession, base_dir: str, user: str | None = "tern_0412") -> DataFrame:
     """The clicks of one user (null-safe, exact)."""
-    return transforms.filter_user(read_clicks(spark, base_dir), user)
+    return transforms.filter_user(read_clicks(spark, base_dir, "user_name", "url", "ts_ms"), user)
 
 
 def flat_map_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     """Two text rows per click: user, then event time digits."""
-    return transforms.flat_map_fields(read_clicks(spark, base_dir))
+    return transforms.flat_map_fields(read_clicks(spark, base_dir, "user_name", "ts_ms"))
 
 
 def conditional_emit(spark: SparkSession, base_dir: str) -> DataFrame:
     """One to three text rows per click depending on the user."""
-    return transforms.conditional_emit(read_clicks(spark, base_dir), "quill_harbor", "tern_0412")
+    return transforms.conditional_emit(read_clicks(spark, base_dir, "user_name", "url", "ts_ms"), "quill_harbor", "tern_0412")
 
 
 def split_user_routes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clicks split into one output per routed user group plus main."""
-    routed = transforms.split_routes(read_clicks(spark, base_dir),
+    routed = transforms.split_routes(read_clicks(spark, base_dir, "user_name", "url", "ts_ms"),
                                      read_table(spark, base_dir, "route_users"))
     path = new_work_dir(spark, "routes")
     sinks.write_routes(routed, path)
@@ -137,7 +138,7 @@ def split_user_routes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def route_hourly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clicks and users per route and hour."""
-    routed = transforms.route_clicks(read_clicks(spark, base_dir),
+    routed = transforms.route_clicks(read_clicks(spark, base_dir, "user_name", "ts_ms"),
                                      read_table(spark, base_dir, "route_users"))
     return metrics.route_hourly_counts(routed)
 

@@ -32,7 +32,7 @@ def click_path(batch: pd.DataFrame) -> pd.DataFrame:
 
 def custom_map(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each click mapped by a caller function to (seq, user_key, path, has_query)."""
-    clicks = read_clicks(spark, base_dir).select("seq", "user_name", "url")
+    clicks = read_clicks(spark, base_dir, "user_name", "url").select("seq", "user_name", "url")
     return custom.map_rows(clicks, click_path,
                            "seq BIGINT, user_key STRING, path STRING, has_query BOOLEAN")
 
@@ -50,7 +50,7 @@ def path_segments(batch: pd.DataFrame) -> pd.DataFrame:
 
 def custom_flat_map(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each click fanned out by a caller function into its path segments."""
-    clicks = read_clicks(spark, base_dir).select("seq", "url")
+    clicks = read_clicks(spark, base_dir, "url").select("seq", "url")
     return custom.flat_map_rows(clicks, path_segments, "seq BIGINT, pos INT, segment STRING")
 
 
@@ -67,7 +67,7 @@ def utf16_units(batch: pd.DataFrame, resource, task: int) -> pd.DataFrame:
 
 def partition_map(spark: SparkSession, base_dir: str) -> DataFrame:
     """User name lengths in UTF-16 units, with setup and teardown per task."""
-    clicks = read_clicks(spark, base_dir).select("seq", "user_name")
+    clicks = read_clicks(spark, base_dir, "user_name").select("seq", "user_name")
     return custom.partition_map(clicks, utf16_units, "seq BIGINT, name_len INT, task INT",
                                 setup=lambda task: {"task": task, "rows": 0},
                                 teardown=lambda resource: resource.clear())
@@ -77,7 +77,7 @@ def partition_map(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def custom_reduce(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clicks per user and latest event time, folded by a caller function."""
-    clicks = read_clicks(spark, base_dir).select("seq", "user_name", "ts_ms")
+    clicks = read_clicks(spark, base_dir, "user_name", "ts_ms").select("seq", "user_name", "ts_ms")
     return custom.fold_by_key(
         clicks, ["user_name"],
         combine=lambda a, b: {"clicks": a["clicks"] + b["clicks"],
@@ -97,7 +97,7 @@ MEAN_TIME = custom.Aggregator(
 def custom_aggregate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean event time per user and 10-second window from an incremental
     accumulator (sum, count) with exact integer arithmetic."""
-    clicks = read_clicks(spark, base_dir).select("seq", "user_name", "ts_ms")
+    clicks = read_clicks(spark, base_dir, "user_name", "ts_ms").select("seq", "user_name", "ts_ms")
     return custom.aggregate_windows(
         clicks, ["user_name"], 10_000, MEAN_TIME,
         "user_name STRING, window_start_ms BIGINT, window_end_ms BIGINT, cnt BIGINT, "
@@ -117,7 +117,7 @@ def window_profile(start: int, end: int, rows: pd.DataFrame) -> pd.DataFrame:
 
 def custom_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """A caller function over each URL's complete 10-second window."""
-    clicks = read_clicks(spark, base_dir).select("seq", "user_name", "url", "ts_ms")
+    clicks = read_clicks(spark, base_dir, "user_name", "url", "ts_ms").select("seq", "user_name", "url", "ts_ms")
     return custom.process_windows(
         clicks, ["url"], 10_000, window_profile,
         "url STRING, window_start_ms BIGINT, window_end_ms BIGINT, clicks BIGINT, "
@@ -143,7 +143,7 @@ class FollowUp(keyed.KeyedProcessor):
 
 def custom_keyed_process(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-user state and event-time timers (2 s disorder) over the clicks."""
-    clicks = read_clicks(spark, base_dir).select("seq", "user_name", "ts_ms")
+    clicks = read_clicks(spark, base_dir, "user_name", "ts_ms").select("seq", "user_name", "ts_ms")
     events = keyed.with_watermark_before(clicks.withColumn("_input", F.lit("clicks")),
                                          {"clicks": 2000}, "_input")
     return keyed.keyed_process(events, "user_name", FollowUp,

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwork.functions import floor_to, hour_start
+from clickwork.plans.materialize import materialize
 from clickwork.plans.running import DEFAULT_ROWS_PER_BUCKET, Measure, running
 
 
@@ -97,6 +98,7 @@ def late_window_updates(routed: DataFrame,
     plan so one busy url and window cannot pin a task.
     """
     keys = ["url", "window_start_ms", "window_end_ms"]
+    routed = materialize(routed.select(*keys, "seq", "route"), "late_routes")
     fires = (routed.where(F.col("route") == "on_time").groupBy(*keys)
              .agg(F.count(F.lit(1)).alias("cnt"))
              .select(F.lit("fire").alias("kind"), *keys, "cnt",

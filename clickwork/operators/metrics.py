@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwork.functions import hour_start
+from clickwork.plans.materialize import materialize
 from clickwork.plans.running import DEFAULT_ROWS_PER_BUCKET, Measure, running
 
 
@@ -67,7 +68,7 @@ def most_active_user_running(clicks: DataFrame,
     A leader is replaced unless its count is strictly greater, so the leader
     after a click is the click so far with the greatest (running count, seq).
     """
-    counts = running_user_count(clicks, rows_per_bucket)
+    counts = materialize(running_user_count(clicks, rows_per_bucket), "running_counts")
     key = F.struct(F.col("cnt"), F.col("seq"), F.col("user_name"))
     out = running(counts, "seq", [Measure("_lead", "max", key)],
                   rows_per_bucket=rows_per_bucket)

@@ -41,19 +41,24 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
-def distinct_deliveries(df: DataFrame, key: str | list[str] = "seq") -> DataFrame:
-    """Drop replayed copies: rows equal in ``key`` are one delivery.
-
-    Copies are exact, so keeping any one of them is exact.  Planned as a hash
-    aggregate on the key with map-side partial aggregation.
+def distinct_deliveries(df: DataFrame, key: str | list[str] = "seq",
+                        columns: list[str] | tuple = ()) -> DataFrame:
+    """Drop replayed copies: rows equal in ``key`` are copies of one delivery.
+
+    Copies are identical, so de-duplicating the key together with any of the
+    other columns is exact.  ``distinct`` over the key and just the needed
+    ``columns`` is a hash aggregate (copies removed before the shuffle) that
+    reads only those columns; without ``columns`` every column is kept.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
+    cols = list(columns) if columns else [c for c in df.columns if c not in keys]
+    return df.select(*keys, *[c for c in cols if c not in keys]).distinct()
 
 
-def read_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct clicks (one row per seq) from the stored click table."""
-    return distinct_deliveries(read_table(spark, base_dir, "click_events"))
+def read_clicks(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Distinct clicks (one row per seq) with ``seq`` and the named columns
+    (all columns when none are named)."""
+    return distinct_deliveries(read_table(spark, base_dir, "click_events"), "seq", columns)
 
 
 def read_payments(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:

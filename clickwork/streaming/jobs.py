@@ -170,7 +170,7 @@ def write_text_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the click text files through the checkpointed file sink and
     return the lines written (seq, bucket, line)."""
     work = new_work_dir(spark, "click_text")
-    expected = text_lines(read_clicks(spark, base_dir))
+    expected = text_lines(read_clicks(spark, base_dir, "user_name", "url", "ts_ms"))
     per_file = sinks.records_per_file(expected, "line")
     text_stream(click_stream(spark, base_dir), f"{work}/out", f"{work}/checkpoint", per_file)
     return expected
@@ -204,7 +204,7 @@ def late_url_counts_stream(clicks: DataFrame, out: str, checkpoint: str, size_ms
             # No progress folder yet: this is the first batch.
             if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
                 raise
-        rows = batch.select("seq", "user_name", "url", "ts_ms")
+        rows = batch.select("seq", "user_name", "url", "ts_ms").persist()
         scanned = running(rows, "seq", [Measure("_m", "max", F.col("ts_ms"))], inclusive=False)
         m = F.greatest(F.col("_m"), F.lit(prior).cast("bigint"))
         start = floor_to("ts_ms", size_ms)
@@ -220,7 +220,7 @@ def late_url_counts_stream(clicks: DataFrame, out: str, checkpoint: str, size_ms
                  .groupBy("url", "window_start_ms", "window_end_ms")
                  .agg(F.count(F.lit(1)).alias("cnt")))
         sinks.write_table(delta, f"{out}/deltas/{part}")
-        sinks.write_table(batch.agg(F.max("ts_ms").alias("max_ts")), f"{out}/progress/{part}")
+        sinks.write_table(rows.agg(F.max("ts_ms").alias("max_ts")), f"{out}/progress/{part}")
         key = F.struct("url", "window_start_ms")
         current = (spark.read.parquet(f"{out}/deltas").where(F.col("batch_id") <= batch_id)
                    .withColumn("_k", key)
@@ -229,6 +229,7 @@ def late_url_counts_stream(clicks: DataFrame, out: str, checkpoint: str, size_ms
                    .groupBy("url", "window_start_ms", "window_end_ms")
                    .agg(F.sum("cnt").alias("cnt")))
         sinks.write_table(current, f"{out}/updates/{part}")
+        rows.unpersist()
 
     return run_available(deduped.writeStream.foreachBatch(process)
                          .option("checkpointLocation", checkpoint))
