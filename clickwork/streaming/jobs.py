@@ -23,6 +23,7 @@ from clickwork.sources.queue import RECORD_KEY, decode_clicks
 from clickwork.sources.tables import read_clicks, read_stream, read_table
 from clickwork.streaming.streams import (
     END_MARKER_ID,
+    END_OF_INPUT_MS,
     click_end_marker,
     click_stream,
     dedupe_by_arrival,
@@ -280,7 +281,7 @@ def reconcile_stream(app: DataFrame, gateway: DataFrame, out: str, checkpoint: s
 
 
 def _payment_marker(spark, folder, table):
-    values = {"seq": -(2 ** 63), "order_id": END_MARKER_ID, "ts_ms": 253_402_300_799_000}
+    values = {"seq": -(2 ** 63), "order_id": END_MARKER_ID, "ts_ms": END_OF_INPUT_MS}
     return end_marker(spark, folder, table, values).drop("event_ts")
 
 
@@ -395,3 +396,63 @@ def latest_user_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     upsert_latest_stream(read_stream(spark, base_dir, "click_events"), f"{work}/table",
                          f"{work}/checkpoint")
     return spark.read.parquet(latest_table_version(spark, f"{work}/table"))
+
+
+# --------------------------------------------------------------------------
+# Keyed state and event-time timers
+# --------------------------------------------------------------------------
+
+def event_time_timers_stream(clicks: DataFrame, out: str, checkpoint: str,
+                             delay_ms: int = 10_000, disorder_ms: int = 2_000):
+    """Arrival rows and follow-ups once the watermark passes click time plus
+    the delay, per user, on the click stream."""
+    from clickwork.jobs.custom import FollowUp
+    from clickwork.streaming.keyed import keyed_process_stream
+
+    deduped = (clicks.withWatermark("event_ts", f"{disorder_ms} milliseconds")
+               .dropDuplicatesWithinWatermark(["seq"]))
+    rows = keyed_process_stream(deduped.select("seq", "user_name", "ts_ms", "event_ts"),
+                                "user_name", lambda: FollowUp(delay_ms),
+                                "kind STRING, user_name STRING, seq BIGINT, time_ms BIGINT",
+                                delay=None)
+    return run_available(rows.writeStream.outputMode("append").format("parquet")
+                         .option("path", out).option("checkpointLocation", checkpoint))
+
+
+def stream_event_time_timers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-user event-time follow-ups 10 s after each click, on the click
+    stream (the last timers fire once the input has ended)."""
+    work = new_work_dir(spark, "stream_timers")
+    clicks = click_stream(spark, base_dir).unionByName(click_end_marker(spark, f"{work}/end"))
+    event_time_timers_stream(clicks, f"{work}/out", f"{work}/checkpoint")
+    # The closing marker's own arrival row is not a click.
+    return (spark.read.parquet(f"{work}/out")
+            .where(~((F.col("kind") == "arrival") & (F.col("seq") < 0))))
+
+
+def reconcile_stateful_stream(payments: DataFrame, out: str, checkpoint: str,
+                              timeout_ms: int = 5000):
+    """The one-waiting-record matching state machine on the tagged payment
+    stream, with its timers as event-time timers."""
+    from clickwork.operators.keyed import STATEFUL_OUTCOME_SCHEMA, PaymentMatcher
+    from clickwork.streaming.keyed import keyed_process_stream
+
+    rows = keyed_process_stream(payments, "order_id", lambda: PaymentMatcher(timeout_ms),
+                                STATEFUL_OUTCOME_SCHEMA, delay="1 millisecond")
+    return run_available(rows.writeStream.outputMode("append").format("parquet")
+                         .option("path", out).option("checkpointLocation", checkpoint))
+
+
+def stream_reconcile_stateful(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stateful payment matching with both feeds read as streams."""
+    from clickwork.operators.reconcile import tagged_payments
+
+    work = new_work_dir(spark, "stream_stateful")
+    app = read_stream(spark, base_dir, "app_payments").unionByName(
+        _payment_marker(spark, f"{work}/end_app", "app_payments"))
+    gw = read_stream(spark, base_dir, "gateway_payments").unionByName(
+        _payment_marker(spark, f"{work}/end_gateway", "gateway_payments"))
+    tagged = tagged_payments(app, gw).select("side", "seq", "order_id", "ts_ms") \
+        .withColumn("event_ts", F.timestamp_millis("ts_ms"))
+    reconcile_stateful_stream(tagged, f"{work}/out", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out").where(F.col("order_id") != END_MARKER_ID)

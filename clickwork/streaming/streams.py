@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from clickwork.sources.tables import SCHEMAS, read_stream
 
-# Event time of the closing marker: 9999-12-31 23:59:59 UTC.  Once it is
-# read the watermark passes every real window, so a bounded replay closes
+# Event time of the closing marker: 2200-01-01 00:00:00 UTC (within the
+# range of nanosecond timestamps, so it also passes through pandas).  Once it
+# is read the watermark passes every real window, so a bounded replay closes
 # and emits its last windows; the marker's own window never closes.
-END_OF_INPUT_MS = 253_402_300_799_000
+END_OF_INPUT_MS = 7_258_118_400_000
 END_MARKER_ID = "\u0000end-of-input"
 
 

@@ -125,3 +125,28 @@ def test_latest_merge_is_idempotent_and_split_free(spark, sf0001):
     split = sj.merge_latest(sj.merge_latest(None, a), b)
     again = sj.merge_latest(once, clicks)
     assert spark_rows(once) == spark_rows(split) == spark_rows(again)
+
+
+def test_stream_timers_fire_every_batch_timer(spark, sf0001):
+    from clickwork.jobs import lateness as lj
+
+    rows = sj.stream_event_time_timers(spark, sf0001)
+    timers = rows.where("kind = 'timer'").select("user_name", "time_ms")
+    batch = lj.event_time_timers(spark, sf0001).where("kind = 'timer'") \
+        .select("user_name", "time_ms").distinct()
+    assert spark_rows(timers) == spark_rows(batch)
+    assert rows.where("kind = 'arrival'").count() == read_clicks(spark, sf0001, "seq").count()
+
+
+def test_stream_stateful_reconcile_laws(spark, sf0001):
+    from clickwork.sources.tables import read_payments
+
+    rows = sj.stream_reconcile_stateful(spark, sf0001)
+    app, gw = read_payments(spark, sf0001)
+    seqs = rows.select(F.explode(F.array("app_seq", "gateway_seq")).alias("seq")) \
+        .where("seq IS NOT NULL")
+    assert seqs.count() == seqs.distinct().count()          # a record is reported once
+    known = app.select("seq", "order_id").unionByName(gw.select("seq", "order_id"))
+    for side in ("app_seq", "gateway_seq"):
+        pairs = rows.where(F.col(side).isNotNull()).select(F.col(side).alias("seq"), "order_id")
+        assert pairs.join(known, ["seq", "order_id"], "left_anti").count() == 0
