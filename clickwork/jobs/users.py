@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickwork.operators import metrics, sharding
-from clickwork.sources.tables import read_clicks
+from clickwork.sources.tables import read_clicks, read_deliveries
 
 
 def user_click_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -20,12 +20,13 @@ def latest_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def latest_per_user_running(spark: SparkSession, base_dir: str) -> DataFrame:
     """After every click, that user's latest click so far."""
-    return metrics.latest_per_user_running(read_clicks(spark, base_dir, "user_name", "url", "ts_ms"))
+    return metrics.latest_per_user_running(
+        read_deliveries(spark, base_dir, "user_name", "url", "ts_ms"), copies=True)
 
 
 def running_user_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """After every click, its user's click count so far."""
-    return metrics.running_user_count(read_clicks(spark, base_dir, "user_name"))
+    return metrics.running_user_count(read_deliveries(spark, base_dir, "user_name"), copies=True)
 
 
 def most_active_user(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -35,7 +36,8 @@ def most_active_user(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def most_active_user_running(spark: SparkSession, base_dir: str) -> DataFrame:
     """After every click, the leader in clicks so far."""
-    return metrics.most_active_user_running(read_clicks(spark, base_dir, "user_name"))
+    return metrics.most_active_user_running(read_deliveries(spark, base_dir, "user_name"),
+                                            copies=True)
 
 
 def user_activity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -56,7 +58,7 @@ def shard_random(spark: SparkSession, base_dir: str, n: int = 64, seed: int = 0)
 
 def shard_round_robin(spark: SparkSession, base_dir: str, n: int = 64) -> DataFrame:
     """Shard clicks in turn by arrival order."""
-    return sharding.shard_round_robin(read_clicks(spark, base_dir, "seq"), n).select("seq", "shard")
+    return sharding.shard_round_robin(read_deliveries(spark, base_dir), n, copies=True).select("seq", "shard")
 
 
 def shard_replicate(spark: SparkSession, base_dir: str, n: int = 8) -> DataFrame:

@@ -13,6 +13,9 @@ allowed lateness ``L`` and ``M`` the greatest earlier event time:
   click re-emits a corrected count;
 * ``too_late``    -- ``M >= e + d + L``: the window is purged and the click
   goes to a side output.
+
+With ``copies=True`` the input may still hold replayed copies (identical
+rows); the running plan drops them after its one shuffle.
 """
 
 from __future__ import annotations
@@ -26,34 +29,38 @@ from clickwork.plans.running import DEFAULT_ROWS_PER_BUCKET, Measure, running
 
 
 def with_prior_max(clicks: DataFrame, out: str = "prior_max_ts",
-                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                   copies: bool = False) -> DataFrame:
     """Add the greatest ts_ms among clicks with a smaller seq (null first)."""
     return running(clicks, "seq", [Measure(out, "max", F.col("ts_ms"))],
-                   inclusive=False, rows_per_bucket=rows_per_bucket)
+                   inclusive=False, rows_per_bucket=rows_per_bucket, drop_copies=copies)
 
 
 def watermark_audit(clicks: DataFrame, delay_ms: int = 2000,
-                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                    copies: bool = False) -> DataFrame:
     """Each click with the watermark it met on arrival and whether it is behind."""
     wm = F.col("prior_max_ts") - F.lit(delay_ms + 1)
-    return (with_prior_max(clicks, rows_per_bucket=rows_per_bucket)
+    return (with_prior_max(clicks, rows_per_bucket=rows_per_bucket, copies=copies)
             .select("seq", "ts_ms", wm.alias("watermark_ms"))
             .withColumn("behind", F.coalesce(F.col("ts_ms") <= F.col("watermark_ms"),
                                              F.lit(False))))
 
 
 def assign_event_time(clicks: DataFrame, delay_ms: int = 2000,
-                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                      copies: bool = False) -> DataFrame:
     """Event time as a timestamp, and the watermark reached after each click."""
     out = running(clicks, "seq", [Measure("_m", "max", F.col("ts_ms"))],
-                  inclusive=True, rows_per_bucket=rows_per_bucket)
+                  inclusive=True, rows_per_bucket=rows_per_bucket, drop_copies=copies)
     return out.select("seq", F.timestamp_millis("ts_ms").alias("event_ts"),
                       (F.col("_m") - F.lit(delay_ms + 1)).alias("watermark_ms"))
 
 
 def union_watermark(clicks: DataFrame, delays: dict[str, int] | None = None,
                     input_col: str = "channel",
-                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                    copies: bool = False) -> DataFrame:
     """Merged watermark of several inputs, each with its own disorder.
 
     Each input's watermark is its greatest earlier event time minus its delay
@@ -64,7 +71,8 @@ def union_watermark(clicks: DataFrame, delays: dict[str, int] | None = None,
     names = sorted(delays)
     measures = [Measure(f"_m{i}", "max", F.when(F.col(input_col) == name, F.col("ts_ms")))
                 for i, name in enumerate(names)]
-    out = running(clicks, "seq", measures, inclusive=False, rows_per_bucket=rows_per_bucket)
+    out = running(clicks, "seq", measures, inclusive=False, rows_per_bucket=rows_per_bucket,
+                  drop_copies=copies)
     per_input = [F.col(f"_m{i}") - F.lit(delays[name] + 1) for i, name in enumerate(names)]
     all_seen = F.lit(True)
     for i in range(len(names)):
@@ -75,9 +83,10 @@ def union_watermark(clicks: DataFrame, delays: dict[str, int] | None = None,
 
 def route_late(clicks: DataFrame, size: int = 10_000, delay_ms: int = 2000,
                lateness_ms: int = 60_000,
-               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+               copies: bool = False) -> DataFrame:
     """Tag each click with its window and its late-data route."""
-    x = with_prior_max(clicks, rows_per_bucket=rows_per_bucket)
+    x = with_prior_max(clicks, rows_per_bucket=rows_per_bucket, copies=copies)
     start = floor_to("ts_ms", size)
     x = (x.withColumn("window_start_ms", start)
          .withColumn("window_end_ms", F.col("window_start_ms") + F.lit(size)))

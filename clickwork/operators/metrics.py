@@ -3,7 +3,9 @@
 Final forms are hash aggregates with map-side partial aggregation, so a hot
 user costs one partial row per partition.  Running forms ("after every
 click") use :func:`clickwork.plans.running.running`, which spreads a hot
-user over seq buckets instead of sorting all its rows in one task.
+user over seq buckets instead of sorting all its rows in one task; with
+``copies=True`` their input may still hold replayed copies (identical rows),
+dropped after the plan's one shuffle.
 """
 
 from __future__ import annotations
@@ -34,20 +36,24 @@ def latest_per_user(clicks: DataFrame) -> DataFrame:
 
 
 def latest_per_user_running(clicks: DataFrame,
-                            rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                            rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                            copies: bool = False) -> DataFrame:
     """After every click, the latest click so far of that click's user."""
     out = running(clicks, "seq", [Measure("_best", "max", _latest_key())],
-                  partition_by=["user_name"], rows_per_bucket=rows_per_bucket)
+                  partition_by=["user_name"], rows_per_bucket=rows_per_bucket,
+                  drop_copies=copies)
     return out.select("seq", "user_name", (-F.col("_best.neg_seq")).alias("latest_seq"),
                       F.col("_best.url").alias("latest_url"),
                       F.col("_best.ts_ms").alias("latest_ts_ms"))
 
 
 def running_user_count(clicks: DataFrame,
-                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                       copies: bool = False) -> DataFrame:
     """After every click, how many clicks its user has made so far."""
     out = running(clicks, "seq", [Measure("cnt", "sum", F.lit(1).cast("bigint"))],
-                  partition_by=["user_name"], rows_per_bucket=rows_per_bucket)
+                  partition_by=["user_name"], rows_per_bucket=rows_per_bucket,
+                  drop_copies=copies)
     return out.select("seq", "user_name", "cnt")
 
 
@@ -62,13 +68,15 @@ def most_active_user(clicks: DataFrame) -> DataFrame:
 
 
 def most_active_user_running(clicks: DataFrame,
-                             rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                             rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                             copies: bool = False) -> DataFrame:
     """After every click, the leader so far.
 
     A leader is replaced unless its count is strictly greater, so the leader
     after a click is the click so far with the greatest (running count, seq).
     """
-    counts = materialize(running_user_count(clicks, rows_per_bucket), "running_counts")
+    counts = materialize(running_user_count(clicks, rows_per_bucket, copies),
+                         "running_counts")
     key = F.struct(F.col("cnt"), F.col("seq"), F.col("user_name"))
     out = running(counts, "seq", [Measure("_lead", "max", key)],
                   rows_per_bucket=rows_per_bucket)

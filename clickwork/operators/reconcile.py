@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwork.functions import day_start
+from clickwork.plans.materialize import materialize
 
 TOLERANCE_MS = 5000
 
@@ -55,7 +56,8 @@ def unmatched(app: DataFrame, gateway: DataFrame, pairs: DataFrame,
 def outcomes(app: DataFrame, gateway: DataFrame,
              tolerance_ms: int = TOLERANCE_MS) -> DataFrame:
     """Every matched pair and every record left without a partner."""
-    pairs = matched_pairs(app, gateway, tolerance_ms)
+    # The pairs feed three outputs; write them once instead of joining thrice.
+    pairs = materialize(matched_pairs(app, gateway, tolerance_ms), "matched_pairs")
     lone = unmatched(app, gateway, pairs, tolerance_ms)
     null = F.lit(None).cast("bigint")
     m = pairs.select(F.lit("matched").alias("outcome"), "order_id", "app_seq", "gateway_seq",

@@ -25,10 +25,11 @@ def shard_random(df: DataFrame, n: int = 64, seed: int = 0, id_col: str = "seq")
 
 
 def shard_round_robin(df: DataFrame, n: int = 64, order: str = "seq",
-                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                      copies: bool = False) -> DataFrame:
     """Shards in turn by arrival order: the i-th row (from 0) goes to i mod n."""
     ranked = running(df, order, [Measure("_i", "sum", F.lit(1).cast("bigint"))],
-                     inclusive=False, rows_per_bucket=rows_per_bucket)
+                     inclusive=False, rows_per_bucket=rows_per_bucket, drop_copies=copies)
     return ranked.withColumn("shard", F.pmod(F.col("_i"), F.lit(n)).cast("int")).drop("_i")
 
 

@@ -80,12 +80,17 @@ def _combine(kind: str, carry: Column, local: Column) -> Column:
 def running(df: DataFrame, order_by: str | list[str], measures: list[Measure],
             partition_by: list[str] | tuple = (), inclusive: bool = True,
             rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-            bucket_plan: BucketPlan | None = None) -> DataFrame:
+            bucket_plan: BucketPlan | None = None, drop_copies: bool = False) -> DataFrame:
     """Add running aggregates over ``order_by`` (per ``partition_by`` if given).
 
     ``inclusive`` decides whether a row's own value takes part.  The first
     ``order_by`` column must be numeric; the whole order must be unique within
     a partition (e.g. ``seq``).  Null partition keys form one group.
+
+    With ``drop_copies`` the input may hold identical copies of rows (replayed
+    deliveries); they share their key and range, so they are removed right
+    after the one shuffle by (key, range) instead of by a shuffle of their own,
+    and the range sizing scans the input without shuffling it.
     """
     order_by = [order_by] if isinstance(order_by, str) else list(order_by)
     pcols = list(partition_by)
@@ -102,6 +107,8 @@ def running(df: DataFrame, order_by: str | list[str], measures: list[Measure],
     else:
         keys = ["_rb"]
     x = x.repartition(*[F.col(k) for k in keys])
+    if drop_copies:
+        x = x.distinct()
 
     totals = x.groupBy(*keys).agg(*[_AGG[m.kind](m.expr).alias(m.name) for m in measures])
     prior = Window.orderBy("_rb").rowsBetween(Window.unboundedPreceding, -1)

@@ -61,6 +61,14 @@ def read_clicks(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
     return distinct_deliveries(read_table(spark, base_dir, "click_events"), "seq", columns)
 
 
+def read_deliveries(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Click deliveries as stored, replayed copies included: ``seq`` and the
+    named columns.  For operators that drop copies inside their own shuffle
+    (``copies=True``)."""
+    cols = [c for c in columns if c != "seq"]
+    return read_table(spark, base_dir, "click_events").select("seq", *cols)
+
+
 def read_payments(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     return (read_table(spark, base_dir, "app_payments"),
             read_table(spark, base_dir, "gateway_payments"))
