@@ -35,23 +35,38 @@ def lateness_quantiles(clicks: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 
 def _misra_gries(counters: int):
+    """Per partition, a Misra-Gries summary of at most ``counters`` entries per
+    day, built batch by batch.
+
+    Whenever a day holds more than ``counters`` entries, the (k+1)-th largest
+    count is subtracted from all of them and non-positive entries are dropped.
+    Each such step removes at least (k+1) times the subtracted amount from the
+    total, so the subtracted amounts add up to at most rows/(k+1): every
+    estimate is at most that much below its true count, and never above it.
+    """
+    def shrink(counts: pd.Series) -> pd.Series:
+        parts = []
+        for _, day in counts.groupby(level=0, sort=False):
+            if len(day) > counters:
+                cut = day.nlargest(counters + 1).iloc[-1]
+                day = day - cut
+                day = day[day > 0]
+            parts.append(day)
+        return pd.concat(parts) if parts else counts
+
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [b for b in batches if len(b)]
-        if not parts:
-            return
-        pdf = pd.concat(parts, ignore_index=True)
-        counts = pdf.groupby(["day_start_ms", "url"], sort=False).size().rename("n").reset_index()
-        out = []
-        for day, grp in counts.groupby("day_start_ms", sort=False):
-            if len(grp) > counters:
-                # Subtract the (k+1)-th largest count: every estimate drops by
-                # at most rows/(k+1) and at most k counters stay positive.
-                cut = grp["n"].nlargest(counters + 1).iloc[-1]
-                grp = grp.assign(n=grp["n"] - cut)
-                grp = grp[grp["n"] > 0]
-            out.append(grp)
-        if out:
-            yield pd.concat(out, ignore_index=True)
+        counts = None
+        for batch in batches:
+            if not len(batch):
+                continue
+            add = batch.groupby(["day_start_ms", "url"], sort=False).size()
+            counts = add if counts is None else counts.add(add, fill_value=0)
+            if len(counts) > 2 * counters:
+                counts = shrink(counts)
+        if counts is not None and len(counts):
+            out = shrink(counts).rename("n").reset_index()
+            out["n"] = out["n"].astype("int64")
+            yield out
     return summarize
 
 
