@@ -24,7 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwork.plans.grouped import scan_keys
-from clickwork.plans.running import DEFAULT_ROWS_PER_BUCKET, Measure, running
+from clickwork.plans.materialize import materialize
+from clickwork.plans.running import (
+    DEFAULT_ROWS_PER_BUCKET,
+    Measure,
+    first_position_reaching,
+    running,
+)
 
 
 class KeyContext:
@@ -65,15 +71,20 @@ class KeyedProcessor:
         pass
 
 
-def keyed_process(events: DataFrame, key: str, factory: Callable[[], KeyedProcessor],
-                  out_schema: str, order: str = "seq",
+def keyed_process(events: DataFrame, key: str | list[str],
+                  factory: Callable[[], KeyedProcessor], out_schema: str, order: str = "seq",
                   watermark_col: str = "watermark_ms") -> DataFrame:
     """Replay each key's events, in ``order``, through a fresh processor.
 
+    With several key columns the processor's ``ctx.key`` is the first one (the
+    others split a key's history into independently replayed parts).
+
     Events are hash-partitioned by key and sorted within partitions; each
     task streams through its keys one at a time (see
     :func:`clickwork.plans.grouped.scan_keys`).
     """
+    keys = [key] if isinstance(key, str) else list(key)
+
     def start(k):
         return factory(), KeyContext(k[0])
 
@@ -100,7 +111,7 @@ def keyed_process(events: DataFrame, key: str, factory: Callable[[], KeyedProces
         rows, ctx.rows = ctx.rows, []
         return rows
 
-    return scan_keys(events, [key], [order], out_schema, start, step, finish)
+    return scan_keys(events, keys, [order], out_schema, start, step, finish)
 
 
 def with_watermark_before(events: DataFrame, delays: dict[str, int], input_col: str,
@@ -163,17 +174,65 @@ class PaymentMatcher(KeyedProcessor):
 STATEFUL_OUTCOME_SCHEMA = "outcome STRING, order_id STRING, app_seq BIGINT, gateway_seq BIGINT"
 
 
+# Deadline of a record whose timer never fires before the input ends.
+_NEVER = 9_223_372_036_854_775_807
+
+
+def independent_segments(events: DataFrame, key: str, timeout_ms: int,
+                         rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Cut each key's history where the matching state is provably fresh.
+
+    For record ``i`` of a key, ``deadline_i`` is the key's first later record
+    whose watermark (left by the previous record of the whole input) reaches
+    ``ts_i + timeout``: were ``i`` to wait, its timer would fire just before
+    that record.  At a record ``j`` where every earlier record of the key has
+    its deadline at or before ``j``, the previous record either matched or
+    was reported by its timer, and no timer is pending -- so the state is
+    empty whatever happened before, and the key can be replayed from ``j``
+    on its own.  Returns the events with a ``segment`` number per key.
+
+    Every step is a keyed running aggregate, so a busy order id is spread
+    over many tasks; only the records between two cut points run in order.
+    """
+    t = events.withColumn("_due", F.col("ts_ms") + F.lit(timeout_ms))
+    reach = first_position_reaching(
+        t.select(key, "seq", "watermark_ms"), "seq", "watermark_ms",
+        t.select(key, "seq", "_due"), "_due", out="_reach",
+        rows_per_bucket=rows_per_bucket, partition_by=[key])
+    # The key's next record after each record.
+    nxt = running(t.select(key, "seq").withColumn("_neg", -F.col("seq")), "_neg",
+                  [Measure("_next", "min", F.col("seq"))], partition_by=[key],
+                  inclusive=False, rows_per_bucket=rows_per_bucket)
+    deadline = (reach.join(nxt.select(key, "seq", "_next"), on=[key, "seq"])
+                .select(key, "seq", F.when(F.col("_reach").isNull(), F.lit(_NEVER))
+                        .when(F.col("_reach") > F.col("seq"), F.col("_reach"))
+                        .otherwise(F.coalesce(F.col("_next"), F.lit(_NEVER)))
+                        .alias("_deadline")))
+    with_deadline = t.join(deadline, on=[key, "seq"])
+    latest = running(with_deadline, "seq", [Measure("_prior_deadline", "max", F.col("_deadline"))],
+                     partition_by=[key], inclusive=False, rows_per_bucket=rows_per_bucket)
+    cut = F.when(F.col("_prior_deadline") == F.col("seq"), 1).otherwise(0).cast("bigint")
+    return (running(latest.withColumn("_cut", cut), "seq",
+                    [Measure("segment", "sum", F.col("_cut"))], partition_by=[key],
+                    rows_per_bucket=rows_per_bucket)
+            .drop("_due", "_deadline", "_prior_deadline", "_cut"))
+
+
 def reconcile_stateful(app: DataFrame, gateway: DataFrame, timeout_ms: int = 5000,
                        rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Exact replay of the keyed two-input matching state machine.
 
     Both feeds are taken together in seq order.  Each side's watermark is its
-    greatest time so far minus 1; the merged watermark is the smaller.
+    greatest time so far minus 1; the merged watermark is the smaller.  Each
+    order's history is cut into independent segments
+    (:func:`independent_segments`) that are replayed in parallel.
     """
     from clickwork.operators.reconcile import tagged_payments
 
     events = with_watermark_before(tagged_payments(app, gateway).select(
         "side", "seq", "order_id", "ts_ms"), {"app": 0, "gateway": 0}, "side",
         rows_per_bucket=rows_per_bucket)
-    return keyed_process(events, "order_id", lambda: PaymentMatcher(timeout_ms),
-                         STATEFUL_OUTCOME_SCHEMA)
+    events = materialize(events, "payment_events")
+    segmented = independent_segments(events, "order_id", timeout_ms, rows_per_bucket)
+    return keyed_process(segmented, ["order_id", "segment"],
+                         lambda: PaymentMatcher(timeout_ms), STATEFUL_OUTCOME_SCHEMA)

@@ -133,24 +133,29 @@ def running(df: DataFrame, order_by: str | list[str], measures: list[Measure],
 
 def first_position_reaching(series: DataFrame, pos_col: str, value_col: str,
                             probes: DataFrame, threshold_col: str, out: str = "reach_pos",
-                            rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                            rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                            partition_by: list[str] | tuple = ()) -> DataFrame:
     """For each probe row, the least ``pos`` among series rows whose value is
-    at least the probe's threshold (null when none is).
+    at least the probe's threshold (null when none is), within the probe's
+    ``partition_by`` group when given (columns present in both inputs).
 
     This is the lookup "when did the watermark first reach t": the series and
     the probes are ordered together by value, descending, and a running
     minimum of ``pos`` is taken with :func:`running`, so no task holds more
     than a bucket and no pairs are formed.
     """
+    parts = [F.col(c).alias(f"_g{i}") for i, c in enumerate(partition_by)]
+    groups = [f"_g{i}" for i in range(len(parts))]
     payload = F.struct(*[F.col(c) for c in probes.columns])
-    p = probes.select((-F.col(threshold_col)).cast("long").alias("_nv"),
+    p = probes.select(*parts, (-F.col(threshold_col)).cast("long").alias("_nv"),
                       F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("_pos"),
                       payload.alias("_p"))
-    s = series.select((-F.col(value_col)).cast("long").alias("_nv"),
-                      F.lit(0).alias("_kind"), F.col(pos_col).cast("long").alias("_pos"),
-                      F.lit(None).cast(p.schema["_p"].dataType).alias("_p"))
+    s = series.where(F.col(value_col).isNotNull()).select(
+        *parts, (-F.col(value_col)).cast("long").alias("_nv"),
+        F.lit(0).alias("_kind"), F.col(pos_col).cast("long").alias("_pos"),
+        F.lit(None).cast(p.schema["_p"].dataType).alias("_p"))
     both = s.unionByName(p)
     scanned = running(both, ["_nv", "_kind", "_pos"],
-                      [Measure("_reach", "min", F.col("_pos"))],
+                      [Measure("_reach", "min", F.col("_pos"))], partition_by=groups,
                       inclusive=True, rows_per_bucket=rows_per_bucket)
     return scanned.where(F.col("_kind") == 1).select("_p.*", F.col("_reach").alias(out))

@@ -87,3 +87,36 @@ def test_event_time_timers_match_simulation(spark, odd_dir):
                  key=str)
     want = simulate_timers(clicks.select("seq", "user_name", "ts_ms").toPandas())
     assert got == want
+
+
+def test_hot_order_is_split_and_exact(spark):
+    """One order id holding most records (made-up payments for the test):
+    the replay must equal the sequential simulation and the id's history
+    must fall into many independently replayed segments."""
+    import random
+
+    from clickwork.operators.keyed import independent_segments, with_watermark_before
+    from clickwork.operators.reconcile import tagged_payments
+
+    rnd = random.Random(11)
+    app_rows, gw_rows, ts = [], [], 1_000_000
+    for seq in range(1, 3001):
+        ts += rnd.choice([0, 300, 1200, 2500, 7000, 12000])
+        jitter = rnd.randint(-3000, 3000)
+        oid = "hot" if rnd.random() < 0.8 else f"o{rnd.randint(1, 40)}"
+        if rnd.random() < 0.5:
+            app_rows.append((seq, oid, "app", ts + jitter))
+        else:
+            gw_rows.append((seq, oid, "app", rnd.choice(["success", None]), ts + jitter))
+    app = spark.createDataFrame(app_rows, "seq bigint, order_id string, source string, ts_ms bigint")
+    gw = spark.createDataFrame(gw_rows, "seq bigint, order_id string, source string, "
+                                        "status string, ts_ms bigint")
+    got = _norm([tuple(r) for r in reconcile_stateful(app, gw, rows_per_bucket=200).collect()])
+    want = _norm(simulate_reconcile(app.toPandas(), gw.toPandas()))
+    assert got == want
+    events = with_watermark_before(tagged_payments(app, gw).select("side", "seq", "order_id",
+                                                                   "ts_ms"),
+                                   {"app": 0, "gateway": 0}, "side", rows_per_bucket=200)
+    segments = independent_segments(events, "order_id", 5000, rows_per_bucket=200)
+    hot = segments.where("order_id = 'hot'").select("segment").distinct().count()
+    assert hot > 10
