@@ -8,9 +8,17 @@ from clickwork.functions.text import (
     trim_control,
     utf16_length,
 )
-from clickwork.functions.time import DAY_MS, HOUR_MS, day_start, floor_to, hour_start
+from clickwork.functions.time import (
+    DAY_MS,
+    HOUR_MS,
+    day_start,
+    floor_to,
+    hour_start,
+    utc_wall_time,
+)
 
 __all__ = [
     "event_text", "java_timestamp_text", "null_text", "strict_long", "trim_control",
     "utf16_length", "DAY_MS", "HOUR_MS", "day_start", "floor_to", "hour_start",
+    "utc_wall_time",
 ]

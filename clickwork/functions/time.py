@@ -21,3 +21,13 @@ def hour_start(ms) -> Column:
 
 def day_start(ms) -> Column:
     return floor_to(ms, DAY_MS)
+
+
+def utc_wall_time(ms) -> Column:
+    """Epoch milliseconds as a TIMESTAMP_NTZ holding the UTC wall-clock time.
+
+    Formatting it gives UTC text whatever the session time zone is.
+    """
+    c = F.col(ms) if isinstance(ms, str) else ms
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return epoch + F.make_dt_interval(secs=(c / F.lit(1000)).cast("decimal(20,3)"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwork.functions import event_text, null_text
+from clickwork.functions import event_text, null_text, utc_wall_time
 from clickwork.operators import metrics, transforms
 from clickwork.session import new_work_dir
 from clickwork.sources import sinks
@@ -67,7 +67,7 @@ def union_click_streams(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def text_lines(clicks: DataFrame) -> DataFrame:
     """Each click as its event text, bucketed by UTC hour of event time."""
-    bucket = F.date_format(F.timestamp_millis("ts_ms"), "yyyy-MM-dd--HH")
+    bucket = F.date_format(utc_wall_time("ts_ms"), "yyyy-MM-dd--HH")
     return clicks.select("seq", bucket.alias("bucket"), event_text().alias("line"))
 
 

@@ -195,3 +195,16 @@ def test_shards(spark):
     by_user = sharding.shard_by_key(c, "user_name", 5).groupBy("user_name").agg(
         F.count_distinct("shard").alias("n"))
     assert all(r.n == 1 for r in by_user.collect())
+
+
+def test_text_is_utc_in_any_session_zone(spark):
+    from clickwork.jobs.clicks import text_lines
+
+    c = clicks_df(spark, [(1, "a", "b", 1772431238154)])
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = text_lines(c).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert row.bucket == "2026-03-02--06"
+    assert row.line.endswith("timestamp=2026-03-02 06:00:38.154}")
