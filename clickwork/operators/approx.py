@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwork.functions import day_start, hour_start
+from clickwork.session import ship_package
 
 
 def window_uv_approx(clicks: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -84,6 +85,7 @@ def top_urls_approx(clicks: DataFrame, error: float = 0.001) -> DataFrame:
     counters = math.ceil(2 / error)
     x = clicks.where(F.col("url").isNotNull()).select(
         day_start("ts_ms").alias("day_start_ms"), "url")
+    ship_package(clicks.sparkSession)
     summaries = x.mapInPandas(_misra_gries(counters),
                               "day_start_ms BIGINT, url STRING, n BIGINT")
     est = summaries.groupBy("day_start_ms", "url").agg(F.sum("n").alias("est_cnt"))

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwork.functions import floor_to
+from clickwork.session import ship_package
 from clickwork.plans.grouped import scan_groups, scan_keys
 from clickwork.plans.running import DEFAULT_ROWS_PER_BUCKET, plan_buckets
 
@@ -36,6 +37,7 @@ def map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema:
             if len(out) != len(batch):
                 raise ValueError("map_rows: the function must return one row per input row")
             yield out
+    ship_package(df.sparkSession)
     return df.mapInPandas(run, schema)
 
 
@@ -45,6 +47,7 @@ def flat_map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame],
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield fn(batch)
+    ship_package(df.sparkSession)
     return df.mapInPandas(run, schema)
 
 
@@ -62,6 +65,7 @@ def partition_map(df: DataFrame, fn: Callable[[pd.DataFrame, Any, int], pd.DataF
                 yield fn(batch, resource, task)
         finally:
             teardown(resource)
+    ship_package(df.sparkSession)
     return df.mapInPandas(run, schema)
 
 

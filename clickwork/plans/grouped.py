@@ -16,6 +16,8 @@ from typing import Any, Callable, Iterable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from clickwork.session import ship_package
+
 _MISSING = object()
 
 
@@ -71,6 +73,7 @@ def scan_keys(df: DataFrame, keys: list[str], order: list[str], schema: str,
             yield pd.DataFrame(out, columns=columns)
 
     columns = [f.name for f in df.sparkSession.createDataFrame([], schema).schema.fields]
+    ship_package(df.sparkSession)
     return sorted_by_key(df, keys, order).mapInPandas(run, schema)
 
 
@@ -113,4 +116,5 @@ def scan_groups(df: DataFrame, keys: list[str], order: list[str], schema: str,
             yield pd.concat(outs, ignore_index=True)[columns]
 
     columns = [f.name for f in df.sparkSession.createDataFrame([], schema).schema.fields]
+    ship_package(df.sparkSession)
     return sorted_by_key(df, keys, order).mapInPandas(run, schema)

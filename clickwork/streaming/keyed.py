@@ -20,6 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from clickwork.plans.grouped import records
+from clickwork.session import ship_package
+
+
+_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class _StreamContext:
@@ -91,6 +96,11 @@ def keyed_process_stream(stream: DataFrame, key: str, factory: Callable, out_sch
     stream already carries one (for example after de-duplication).
     """
     columns = [f.name for f in stream.sparkSession.createDataFrame([], out_schema).schema.fields]
+    spark = stream.sparkSession
+    ship_package(spark)
+    # Keyed state with timers needs a state store with column families.
+    if "RocksDB" not in (spark.conf.get(_PROVIDER_KEY, "") or ""):
+        spark.conf.set(_PROVIDER_KEY, _ROCKSDB)
     if delay is not None:
         stream = stream.withWatermark(event_time_col, delay)
     return (stream.groupBy(key)
