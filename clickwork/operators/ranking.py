@@ -29,13 +29,18 @@ def top_urls(clicks: DataFrame, n: int = 2, size: int = 10_000, slide: int = 5_0
 
 def top_urls_all_window(clicks: DataFrame, n: int = 2, size: int = 10_000,
                         slide: int = 5_000) -> DataFrame:
-    """Top n per sliding window taken from the head of each window's ordered
-    URL list (the single-list form of :func:`top_urls`)."""
+    """Top n per sliding window read from the head of one ordered list per
+    window (the single-list form of :func:`top_urls`).
+
+    The list is built from the rows that survive the per-window limit, so it
+    holds at most n entries however many URLs a window has.
+    """
     counts = sliding_url_count(clicks, size, slide)
-    lists = sorted_url_counts(counts, ["window_start_ms", "window_end_ms"])
-    return (lists.select("window_start_ms", "window_end_ms",
-                         F.posexplode(F.slice("urls", 1, n)).alias("pos", "e"))
-            .select("window_start_ms", "window_end_ms", (F.col("pos") + 1).alias("rank"),
+    keys = ["window_start_ms", "window_end_ms"]
+    heads = rank_within(counts, keys, n).drop("rank")
+    lists = sorted_url_counts(heads, keys)
+    return (lists.select(*keys, F.posexplode(F.slice("urls", 1, n)).alias("pos", "e"))
+            .select(*keys, (F.col("pos") + 1).alias("rank"),
                     F.col("e.url").alias("url"), F.col("e.cnt").alias("cnt")))
 
 

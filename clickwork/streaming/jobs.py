@@ -70,23 +70,29 @@ def top_urls_stream(clicks: DataFrame, out: str, checkpoint: str, n: int = 2,
                     size_ms: int = 10_000, slide_ms: int = 5_000, disorder_ms: int = 2_000):
     """Per sliding window, its top n URLs, emitted once when it closes.
 
-    Two chained append-mode aggregations: counts per (window, url), then one
-    ordered list per window, cut to its first n entries.
+    Counts per (window, url) are kept in append mode, so all counts of a
+    window leave the state together, in the micro-batch in which the window
+    closes.  Each micro-batch is then ranked with the batch plan (a window
+    group limit) and written under its batch id, so no state holds a
+    window's URL list and a re-run batch replaces its own output.
     """
+    from clickwork.operators.ranking import rank_within
+
     stream = (clicks.withWatermark("event_ts", f"{disorder_ms} milliseconds")
               .dropDuplicatesWithinWatermark(["seq"]))
     counts = (stream.groupBy(F.window("event_ts", f"{size_ms} milliseconds",
                                       f"{slide_ms} milliseconds").alias("w"), "url")
-              .agg(F.count(F.lit(1)).alias("cnt")))
-    entry = F.struct((-F.col("cnt")).alias("k1"), F.col("url").isNull().alias("k2"),
-                     F.col("url").alias("url"), F.col("cnt").alias("cnt"))
-    ranked = (counts.groupBy("w").agg(F.sort_array(F.collect_list(entry)).alias("l"))
+              .agg(F.count(F.lit(1)).alias("cnt"))
               .select(_ms("w.start").alias("window_start_ms"), _ms("w.end").alias("window_end_ms"),
-                      F.posexplode(F.slice("l", 1, n)).alias("pos", "e"))
-              .select("window_start_ms", "window_end_ms", (F.col("pos") + 1).alias("rank"),
-                      F.col("e.url").alias("url"), F.col("e.cnt").alias("cnt")))
-    return run_available(ranked.writeStream.outputMode("append").format("parquet")
-                         .option("path", out).option("checkpointLocation", checkpoint))
+                      "url", "cnt"))
+
+    def rank(batch: DataFrame, batch_id: int) -> None:
+        ranked = rank_within(batch, ["window_start_ms", "window_end_ms"], n)
+        sinks.write_table(ranked.select("window_start_ms", "window_end_ms", "rank", "url", "cnt"),
+                          f"{out}/batch_id={batch_id}")
+
+    return run_available(counts.writeStream.outputMode("append").foreachBatch(rank)
+                         .option("checkpointLocation", checkpoint))
 
 
 def stream_top_urls(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,7 +100,8 @@ def stream_top_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream_top_urls")
     clicks = click_stream(spark, base_dir).unionByName(click_end_marker(spark, f"{work}/end"))
     top_urls_stream(clicks, f"{work}/out", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/out")
+    return spark.read.parquet(f"{work}/out").select(
+        "window_start_ms", "window_end_ms", "rank", "url", "cnt")
 
 
 def window_uv_stream(clicks: DataFrame, out: str, checkpoint: str, size_ms: int = 10_000,
