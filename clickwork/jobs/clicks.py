@@ -62,7 +62,8 @@ def click_reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def union_click_streams(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored clicks and accepted log lines merged, keeping every row."""
     parsed = transforms.parse_click_lines(read_table(spark, base_dir, "log_lines"))
-    return transforms.union_clicks(read_clicks(spark, base_dir, "user_name", "url", "ts_ms"), parsed)
+    clicks = read_clicks(spark, base_dir, "user_name", "url", "ts_ms")
+    return transforms.union_clicks(clicks, parsed)
 
 
 def text_lines(clicks: DataFrame) -> DataFrame:
@@ -124,7 +125,8 @@ def flat_map_fields(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def conditional_emit(spark: SparkSession, base_dir: str) -> DataFrame:
     """One to three text rows per click depending on the user."""
-    return transforms.conditional_emit(read_clicks(spark, base_dir, "user_name", "url", "ts_ms"), "quill_harbor", "tern_0412")
+    clicks = read_clicks(spark, base_dir, "user_name", "url", "ts_ms")
+    return transforms.conditional_emit(clicks, "quill_harbor", "tern_0412")
 
 
 def split_user_routes(spark: SparkSession, base_dir: str) -> DataFrame:

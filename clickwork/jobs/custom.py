@@ -117,7 +117,7 @@ def window_profile(start: int, end: int, rows: pd.DataFrame) -> pd.DataFrame:
 
 def custom_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """A caller function over each URL's complete 10-second window."""
-    clicks = read_clicks(spark, base_dir, "user_name", "url", "ts_ms").select("seq", "user_name", "url", "ts_ms")
+    clicks = read_clicks(spark, base_dir, "user_name", "url", "ts_ms")
     return custom.process_windows(
         clicks, ["url"], 10_000, window_profile,
         "url STRING, window_start_ms BIGINT, window_end_ms BIGINT, clicks BIGINT, "

@@ -42,7 +42,8 @@ def most_active_user_running(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def user_activity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-user activity profile."""
-    return metrics.user_activity_summary(read_clicks(spark, base_dir, "user_name", "url", "ts_ms", "channel"))
+    clicks = read_clicks(spark, base_dir, "user_name", "url", "ts_ms", "channel")
+    return metrics.user_activity_summary(clicks)
 
 
 def shard_by_key(spark: SparkSession, base_dir: str, n: int = 64) -> DataFrame:
@@ -53,12 +54,14 @@ def shard_by_key(spark: SparkSession, base_dir: str, n: int = 64) -> DataFrame:
 
 def shard_random(spark: SparkSession, base_dir: str, n: int = 64, seed: int = 0) -> DataFrame:
     """Shard clicks pseudo-randomly by seq and seed."""
-    return sharding.shard_random(read_clicks(spark, base_dir, "seq"), n, seed).select("seq", "shard")
+    clicks = read_clicks(spark, base_dir, "seq")
+    return sharding.shard_random(clicks, n, seed).select("seq", "shard")
 
 
 def shard_round_robin(spark: SparkSession, base_dir: str, n: int = 64) -> DataFrame:
     """Shard clicks in turn by arrival order."""
-    return sharding.shard_round_robin(read_deliveries(spark, base_dir), n, copies=True).select("seq", "shard")
+    deliveries = read_deliveries(spark, base_dir)
+    return sharding.shard_round_robin(deliveries, n, copies=True).select("seq", "shard")
 
 
 def shard_replicate(spark: SparkSession, base_dir: str, n: int = 8) -> DataFrame:

@@ -73,7 +73,8 @@ def top_urls(spark: SparkSession, base_dir: str, n: int = 2) -> DataFrame:
 
 def top_urls_all_window(spark: SparkSession, base_dir: str, n: int = 2) -> DataFrame:
     """Top n per sliding window from each window's ordered URL list."""
-    return ranking.top_urls_all_window(read_clicks(spark, base_dir, "url", "ts_ms"), n, 10_000, 5_000)
+    clicks = read_clicks(spark, base_dir, "url", "ts_ms")
+    return ranking.top_urls_all_window(clicks, n, 10_000, 5_000)
 
 
 def top_urls_report(spark: SparkSession, base_dir: str, n: int = 2) -> DataFrame:

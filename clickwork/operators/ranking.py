@@ -53,7 +53,8 @@ def top_urls_report(top: DataFrame) -> DataFrame:
                   .agg(F.sort_array(F.collect_list(F.struct("rank", line.alias("line"))))
                        .alias("_lines")))
     body = F.array_join(F.transform("_lines", lambda e: e["line"]), "")
-    report = F.concat(F.lit(rule), F.lit("窗口结束时间"), java_timestamp_text("window_end_ms"),
+    end_text = java_timestamp_text("window_end_ms")
+    report = F.concat(F.lit(rule), F.lit("窗口结束时间"), end_text,
                       F.lit("\n"), body, F.lit(rule))
     return per_window.select("window_end_ms", report.alias("report"))
 

@@ -94,14 +94,17 @@ def window_mean_time(clicks: DataFrame, size: int = 10_000) -> DataFrame:
             .drop("_off"))
 
 
+def _url_count(e):
+    return F.struct(e["url"].alias("url"), e["cnt"].alias("cnt"))
+
+
 def sorted_url_counts(counts: DataFrame, by: list[str]) -> DataFrame:
     """Per group in ``by``: every (url, cnt), by cnt descending, then url
     ascending by code point, null url last among equal counts."""
     entry = F.struct((-F.col("cnt")).alias("k1"), F.col("url").isNull().alias("k2"),
                      F.col("url").alias("url"), F.col("cnt").alias("cnt"))
     return (counts.groupBy(*by).agg(F.sort_array(F.collect_list(entry)).alias("_l"))
-            .select(*by, F.transform("_l", lambda e: F.struct(e["url"].alias("url"),
-                                                               e["cnt"].alias("cnt"))).alias("urls")))
+            .select(*by, F.transform("_l", _url_count).alias("urls")))
 
 
 def window_url_histogram(clicks: DataFrame, size: int = 10_000, slide: int = 5_000) -> DataFrame:

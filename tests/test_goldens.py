@@ -181,7 +181,8 @@ def test_connect_numbers(spark):
     ints = spark.createDataFrame([(1, 1), (2, 2), (3, 3), (7, None)], "seq bigint, value int")
     longs = spark.createDataFrame([(4, 4), (5, 5), (6, -6)], "seq bigint, value bigint")
     got = sorted(r.text for r in transforms.connect_numbers(ints, longs).collect())
-    assert got == sorted(["第一1", "第一2", "第一3", "第一null", "第二4", "第二5", "第二-6"])
+    want = ["第一1", "第一2", "第一3", "第一null", "第二4", "第二5", "第二-6"]
+    assert got == sorted(want)
 
 
 def test_shards(spark):

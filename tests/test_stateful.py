@@ -108,7 +108,8 @@ def test_hot_order_is_split_and_exact(spark):
             app_rows.append((seq, oid, "app", ts + jitter))
         else:
             gw_rows.append((seq, oid, "app", rnd.choice(["success", None]), ts + jitter))
-    app = spark.createDataFrame(app_rows, "seq bigint, order_id string, source string, ts_ms bigint")
+    app = spark.createDataFrame(app_rows,
+                                "seq bigint, order_id string, source string, ts_ms bigint")
     gw = spark.createDataFrame(gw_rows, "seq bigint, order_id string, source string, "
                                         "status string, ts_ms bigint")
     got = _norm([tuple(r) for r in reconcile_stateful(app, gw, rows_per_bucket=200).collect()])
