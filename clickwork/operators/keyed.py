@@ -29,6 +29,7 @@ from clickwork.plans.running import (
     DEFAULT_ROWS_PER_BUCKET,
     Measure,
     first_position_reaching,
+    plan_buckets,
     running,
 )
 
@@ -195,6 +196,7 @@ def independent_segments(events: DataFrame, key: str, timeout_ms: int,
     over many tasks; only the records between two cut points run in order.
     """
     t = events.withColumn("_due", F.col("ts_ms") + F.lit(timeout_ms))
+    plan = plan_buckets(t, "seq", rows_per_bucket)  # shared by the seq-ordered passes
     reach = first_position_reaching(
         t.select(key, "seq", "watermark_ms"), "seq", "watermark_ms",
         t.select(key, "seq", "_due"), "_due", out="_reach",
@@ -202,29 +204,37 @@ def independent_segments(events: DataFrame, key: str, timeout_ms: int,
     # The key's next record after each record.
     nxt = running(t.select(key, "seq").withColumn("_neg", -F.col("seq")), "_neg",
                   [Measure("_next", "min", F.col("seq"))], partition_by=[key],
-                  inclusive=False, rows_per_bucket=rows_per_bucket)
+                  inclusive=False, bucket_plan=plan)
     deadline = (reach.join(nxt.select(key, "seq", "_next"), on=[key, "seq"])
                 .select(key, "seq", F.when(F.col("_reach").isNull(), F.lit(_NEVER))
                         .when(F.col("_reach") > F.col("seq"), F.col("_reach"))
                         .otherwise(F.coalesce(F.col("_next"), F.lit(_NEVER)))
                         .alias("_deadline")))
     with_deadline = t.join(deadline, on=[key, "seq"])
-    latest = running(with_deadline, "seq", [Measure("_prior_deadline", "max", F.col("_deadline"))],
-                     partition_by=[key], inclusive=False, rows_per_bucket=rows_per_bucket)
+    latest = running(with_deadline, "seq",
+                     [Measure("_prior_deadline", "max", F.col("_deadline"))],
+                     partition_by=[key], inclusive=False, bucket_plan=plan)
     cut = F.when(F.col("_prior_deadline") == F.col("seq"), 1).otherwise(0).cast("bigint")
     return (running(latest.withColumn("_cut", cut), "seq",
                     [Measure("segment", "sum", F.col("_cut"))], partition_by=[key],
-                    rows_per_bucket=rows_per_bucket)
+                    bucket_plan=plan)
             .drop("_due", "_deadline", "_prior_deadline", "_cut"))
 
 
+# An order id with more records than this is split into independent segments
+# before the replay; below it, a key's replay is one task's comfortable work.
+HOT_KEY_EVENTS = 1 << 20
+
+
 def reconcile_stateful(app: DataFrame, gateway: DataFrame, timeout_ms: int = 5000,
-                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                       hot_key_events: int = HOT_KEY_EVENTS) -> DataFrame:
     """Exact replay of the keyed two-input matching state machine.
 
     Both feeds are taken together in seq order.  Each side's watermark is its
-    greatest time so far minus 1; the merged watermark is the smaller.  Each
-    order's history is cut into independent segments
+    greatest time so far minus 1; the merged watermark is the smaller.  When
+    some order id has more than ``hot_key_events`` records, every order's
+    history is first cut into independent segments
     (:func:`independent_segments`) that are replayed in parallel.
     """
     from clickwork.operators.reconcile import tagged_payments
@@ -233,6 +243,12 @@ def reconcile_stateful(app: DataFrame, gateway: DataFrame, timeout_ms: int = 500
         "side", "seq", "order_id", "ts_ms"), {"app": 0, "gateway": 0}, "side",
         rows_per_bucket=rows_per_bucket)
     events = materialize(events, "payment_events")
-    segmented = independent_segments(events, "order_id", timeout_ms, rows_per_bucket)
-    return keyed_process(segmented, ["order_id", "segment"],
-                         lambda: PaymentMatcher(timeout_ms), STATEFUL_OUTCOME_SCHEMA)
+    busiest = events.groupBy("order_id").count().agg(F.max("count")).first()[0] or 0
+    def factory():
+        return PaymentMatcher(timeout_ms)
+
+    if busiest <= hot_key_events:
+        return keyed_process(events, "order_id", factory, STATEFUL_OUTCOME_SCHEMA)
+    segmented = materialize(independent_segments(events, "order_id", timeout_ms,
+                                                 rows_per_bucket), "payment_segments")
+    return keyed_process(segmented, ["order_id", "segment"], factory, STATEFUL_OUTCOME_SCHEMA)

@@ -58,9 +58,11 @@ def _norm(rows):
 def test_reconcile_stateful_matches_simulation(spark, odd_dir, sf001):
     for base in (odd_dir, sf001):
         app, gw = read_payments(spark, base)
-        got = _norm([tuple(r) for r in reconcile_stateful(app, gw, rows_per_bucket=97).collect()])
         want = _norm(simulate_reconcile(app.toPandas(), gw.toPandas()))
-        assert got == want
+        for hot in (0, 1 << 20):   # with and without segmenting every history
+            got = _norm([tuple(r) for r in reconcile_stateful(
+                app, gw, rows_per_bucket=97, hot_key_events=hot).collect()])
+            assert got == want
 
 
 def simulate_timers(clicks: pd.DataFrame, delay=10_000, lag=2001):
@@ -112,7 +114,8 @@ def test_hot_order_is_split_and_exact(spark):
                                 "seq bigint, order_id string, source string, ts_ms bigint")
     gw = spark.createDataFrame(gw_rows, "seq bigint, order_id string, source string, "
                                         "status string, ts_ms bigint")
-    got = _norm([tuple(r) for r in reconcile_stateful(app, gw, rows_per_bucket=200).collect()])
+    got = _norm([tuple(r) for r in reconcile_stateful(app, gw, rows_per_bucket=200,
+                                                      hot_key_events=100).collect()])
     want = _norm(simulate_reconcile(app.toPandas(), gw.toPandas()))
     assert got == want
     events = with_watermark_before(tagged_payments(app, gw).select("side", "seq", "order_id",
