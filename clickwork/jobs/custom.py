@@ -141,6 +141,22 @@ class FollowUp(keyed.KeyedProcessor):
         ctx.emit(kind="timer", user_name=ctx.key, seq=None, time_ms=time_ms)
 
 
+class WallClockFollowUp(keyed.KeyedProcessor):
+    """Per-user logic on a live stream: an arrival row per click stamped with
+    the wall clock, and a follow-up row a fixed delay later by the wall
+    clock (one pending follow-up per user and time)."""
+
+    def __init__(self, delay_ms: int = 10_000):
+        self.delay_ms = delay_ms
+
+    def on_event(self, event, ctx):
+        ctx.emit(kind="arrival", user_name=ctx.key, seq=event["seq"], time_ms=ctx.now)
+        ctx.register_timer(ctx.now + self.delay_ms)
+
+    def on_timer(self, time_ms, ctx):
+        ctx.emit(kind="timer", user_name=ctx.key, seq=None, time_ms=time_ms)
+
+
 def custom_keyed_process(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-user state and event-time timers (2 s disorder) over the clicks."""
     clicks = read_clicks(spark, base_dir, "user_name", "ts_ms").select("seq", "user_name", "ts_ms")

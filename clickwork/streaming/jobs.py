@@ -463,3 +463,19 @@ def stream_reconcile_stateful(spark: SparkSession, base_dir: str) -> DataFrame:
         .withColumn("event_ts", F.timestamp_millis("ts_ms"))
     reconcile_stateful_stream(tagged, f"{work}/out", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/out").where(F.col("order_id") != END_MARKER_ID)
+
+
+def processing_time_timers_stream(clicks: DataFrame, out: str, checkpoint: str,
+                                  delay_ms: int = 10_000, trigger: str = "1 second"):
+    """Arrival rows and wall-clock follow-ups ``delay_ms`` later, per user, on
+    a live click stream.  The query keeps running (timers need the clock to
+    move); the caller stops it."""
+    from clickwork.jobs.custom import WallClockFollowUp
+    from clickwork.streaming.keyed import keyed_process_stream
+
+    rows = keyed_process_stream(dedupe_by_arrival(clicks).select("seq", "user_name"),
+                                "user_name", lambda: WallClockFollowUp(delay_ms),
+                                "kind STRING, user_name STRING, seq BIGINT, time_ms BIGINT",
+                                time_mode="ProcessingTime")
+    return (rows.writeStream.outputMode("append").format("parquet").option("path", out)
+            .option("checkpointLocation", checkpoint).trigger(processingTime=trigger).start())

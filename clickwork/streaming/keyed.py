@@ -30,10 +30,11 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 class _StreamContext:
     """The processor-facing context backed by Spark state and timers."""
 
-    def __init__(self, key, state: dict, handle, watermark):
+    def __init__(self, key, state: dict, handle, watermark, now):
         self.key = key
         self.state = state
         self.watermark = watermark
+        self.now = now
         self.rows: list[dict] = []
         self._handle = handle
 
@@ -63,13 +64,18 @@ class _Adapter(StatefulProcessor):
     def _save(self, proc, state) -> None:
         self.blob.update((pickle.dumps((proc, state)),))
 
+    def _context(self, key, state, timer_values) -> _StreamContext:
+        return _StreamContext(key[0], state, self.handle,
+                              timer_values.getCurrentWatermarkInMs(),
+                              timer_values.getCurrentProcessingTimeInMs())
+
     def _frame(self, rows: list[dict]) -> Iterator[pd.DataFrame]:
         if rows:
             yield pd.DataFrame(rows, columns=self.columns)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         proc, state = self._load()
-        ctx = _StreamContext(key[0], state, self.handle, timerValues.getCurrentWatermarkInMs())
+        ctx = self._context(key, state, timerValues)
         batch = pd.concat(list(rows), ignore_index=True).sort_values(self.order, kind="stable")
         for event in records(batch):
             proc.on_event(event, ctx)
@@ -78,7 +84,7 @@ class _Adapter(StatefulProcessor):
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         proc, state = self._load()
-        ctx = _StreamContext(key[0], state, self.handle, timerValues.getCurrentWatermarkInMs())
+        ctx = self._context(key, state, timerValues)
         proc.on_timer(expiredTimerInfo.getExpiryTimeInMs(), ctx)
         self._save(proc, ctx.state)
         yield from self._frame(ctx.rows)
@@ -89,11 +95,14 @@ class _Adapter(StatefulProcessor):
 
 def keyed_process_stream(stream: DataFrame, key: str, factory: Callable, out_schema: str,
                          event_time_col: str = "event_ts", delay: str | None = "0 seconds",
-                         order: str = "seq") -> DataFrame:
-    """Run a keyed processor over a stream with event-time timers.
-
-    ``delay`` sets the watermark on ``event_time_col``; pass None when the
-    stream already carries one (for example after de-duplication).
+                         order: str = "seq", time_mode: str = "EventTime") -> DataFrame:
+    """Run a keyed processor over a stream with timers.
+
+    In ``EventTime`` mode timers fire as the watermark passes them; ``delay``
+    sets the watermark on ``event_time_col`` (pass None when the stream
+    already carries one, for example after de-duplication).  In
+    ``ProcessingTime`` mode timers fire by the wall clock (``ctx.now``) and
+    no watermark is needed.
     """
     columns = [f.name for f in stream.sparkSession.createDataFrame([], out_schema).schema.fields]
     spark = stream.sparkSession
@@ -101,8 +110,8 @@ def keyed_process_stream(stream: DataFrame, key: str, factory: Callable, out_sch
     # Keyed state with timers needs a state store with column families.
     if "RocksDB" not in (spark.conf.get(_PROVIDER_KEY, "") or ""):
         spark.conf.set(_PROVIDER_KEY, _ROCKSDB)
-    if delay is not None:
+    if delay is not None and time_mode == "EventTime":
         stream = stream.withWatermark(event_time_col, delay)
     return (stream.groupBy(key)
             .transformWithStateInPandas(_Adapter(factory, order, columns), out_schema,
-                                        "Append", "EventTime"))
+                                        "Append", time_mode))

@@ -150,3 +150,30 @@ def test_stream_stateful_reconcile_laws(spark, sf0001):
     for side in ("app_seq", "gateway_seq"):
         pairs = rows.where(F.col(side).isNotNull()).select(F.col(side).alias("seq"), "order_id")
         assert pairs.join(known, ["seq", "order_id"], "left_anti").count() == 0
+
+
+def test_wall_clock_timers_fire(spark, parts, tmp_path):
+    import time
+
+    live = str(tmp_path / "live")
+    _publish(parts, 0, live)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    schema = "kind STRING, user_name STRING, seq BIGINT, time_ms BIGINT"
+    query = sj.processing_time_timers_stream(_stream_dir(spark, live), out, ck, delay_ms=2000)
+    try:
+        deadline = time.time() + 90
+        while time.time() < deadline:
+            time.sleep(3)
+            if spark.read.schema(schema).parquet(out).where("kind = 'timer'").count() > 0:
+                break
+    finally:
+        query.stop()
+    rows = spark.read.schema(schema).parquet(out)
+    arrivals = rows.where("kind = 'arrival'")
+    timers = rows.where("kind = 'timer'")
+    assert arrivals.count() > 0 and timers.count() > 0
+    # Each follow-up is due delay_ms after a click of the same user.
+    joined = timers.alias("t").join(
+        arrivals.alias("a"), F.col("t.user_name").eqNullSafe(F.col("a.user_name"))).where(
+        F.col("t.time_ms") == F.col("a.time_ms") + 2000)
+    assert joined.select("t.user_name", "t.time_ms").distinct().count() == timers.count()
