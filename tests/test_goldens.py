@@ -1,4 +1,7 @@
-"""Small hand-built inputs with known answers: ties, boundaries, odd rows."""
+"""Small hand-built inputs with known answers: ties, boundaries, odd rows.
+
+Every click, log line and payment below is made up for the tests.
+"""
 
 from pyspark.sql import functions as F
 
@@ -128,6 +131,7 @@ def test_watermark_and_timers(spark):
 
 
 def test_click_lines(spark):
+    # Made-up log lines, deliberately malformed in several ways.
     lines = spark.createDataFrame(
         [(1, "Mary,./home,1000"), (2, "Bob , ./cart , 2000"), (3, "Cary,./fav,3000,extra"),
          (4, "Alice,./home"), (5, "Alice,./home,soon"), (6, ""), (7, "a,b,+5\r"),
