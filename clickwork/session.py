@@ -93,4 +93,8 @@ def ship_package(spark: SparkSession) -> None:
                     path = os.path.join(folder, name)
                     zf.write(path, os.path.relpath(path, root))
     sc.addPyFile(archive)
+    # Driver-side Python helpers of stateful streams get the worker
+    # environment but not the shipped files: point them at the archive too.
+    paths = [archive, sc.environment.get("PYTHONPATH", "")]
+    sc.environment["PYTHONPATH"] = os.pathsep.join(p for p in paths if p)
     _SHIPPED.add(id(sc))
