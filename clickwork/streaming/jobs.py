@@ -20,7 +20,7 @@ from clickwork.plans.running import Measure, running
 from clickwork.session import new_work_dir
 from clickwork.sources import sinks
 from clickwork.sources.queue import RECORD_KEY, decode_clicks
-from clickwork.sources.tables import read_clicks, read_stream, read_table
+from clickwork.sources.tables import read_clicks, read_stream, read_table, table_path
 from clickwork.streaming.streams import (
     END_MARKER_ID,
     END_OF_INPUT_MS,
@@ -29,9 +29,15 @@ from clickwork.streaming.streams import (
     dedupe_by_arrival,
     end_marker,
     run_available,
+    state_partitions_for,
 )
 
 
+def _sized(spark: SparkSession, base_dir: str, *tables: str) -> int:
+    """State partitions for a replay of ``tables``, sized to their bytes."""
+    return state_partitions_for(spark, [table_path(base_dir, t) for t in tables])
+
+
 def _ms(col):
     return F.unix_millis(F.col(col))
 
@@ -41,7 +47,8 @@ def _ms(col):
 # --------------------------------------------------------------------------
 
 def url_view_count_stream(clicks: DataFrame, out: str, checkpoint: str,
-                          size_ms: int = 10_000, disorder_ms: int = 2_000):
+                          size_ms: int = 10_000, disorder_ms: int = 2_000,
+                          state_partitions: int | None = None):
     """Append each (url, window) count once its window closes.
 
     Copies are dropped within the watermark; the watermark delay covers the
@@ -55,19 +62,22 @@ def url_view_count_stream(clicks: DataFrame, out: str, checkpoint: str,
               .select("url", "cnt", _ms("window.start").alias("window_start_ms"),
                       _ms("window.end").alias("window_end_ms")))
     return run_available(counts.writeStream.outputMode("append").format("parquet")
-                         .option("path", out).option("checkpointLocation", checkpoint))
+                         .option("path", out).option("checkpointLocation", checkpoint),
+                         state_partitions=state_partitions)
 
 
 def stream_url_view_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Page views per URL per 10-second window, on the click stream."""
     work = new_work_dir(spark, "stream_url_views")
     clicks = click_stream(spark, base_dir).unionByName(click_end_marker(spark, f"{work}/end"))
-    url_view_count_stream(clicks, f"{work}/out", f"{work}/checkpoint")
+    url_view_count_stream(clicks, f"{work}/out", f"{work}/checkpoint",
+                          state_partitions=_sized(spark, base_dir, "click_events"))
     return spark.read.parquet(f"{work}/out")
 
 
 def top_urls_stream(clicks: DataFrame, out: str, checkpoint: str, n: int = 2,
-                    size_ms: int = 10_000, slide_ms: int = 5_000, disorder_ms: int = 2_000):
+                    size_ms: int = 10_000, slide_ms: int = 5_000, disorder_ms: int = 2_000,
+                    state_partitions: int | None = None):
     """Per sliding window, its top n URLs, emitted once when it closes.
 
     Counts per (window, url) are kept in append mode, so all counts of a
@@ -92,20 +102,23 @@ def top_urls_stream(clicks: DataFrame, out: str, checkpoint: str, n: int = 2,
                           f"{out}/batch_id={batch_id}")
 
     return run_available(counts.writeStream.outputMode("append").foreachBatch(rank)
-                         .option("checkpointLocation", checkpoint))
+                         .option("checkpointLocation", checkpoint),
+                         state_partitions=state_partitions)
 
 
 def stream_top_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top two URLs per sliding window, on the click stream."""
     work = new_work_dir(spark, "stream_top_urls")
     clicks = click_stream(spark, base_dir).unionByName(click_end_marker(spark, f"{work}/end"))
-    top_urls_stream(clicks, f"{work}/out", f"{work}/checkpoint")
+    top_urls_stream(clicks, f"{work}/out", f"{work}/checkpoint",
+                    state_partitions=_sized(spark, base_dir, "click_events"))
     return spark.read.parquet(f"{work}/out").select(
         "window_start_ms", "window_end_ms", "rank", "url", "cnt")
 
 
 def window_uv_stream(clicks: DataFrame, out: str, checkpoint: str, size_ms: int = 10_000,
-                     disorder_ms: int = 2_000):
+                     disorder_ms: int = 2_000,
+                     state_partitions: int | None = None):
     """Exact distinct users per window: distinct (window, user) pairs first,
     then a count per window, both in append mode."""
     stream = (clicks.withWatermark("event_ts", f"{size_ms + disorder_ms} milliseconds")
@@ -116,14 +129,16 @@ def window_uv_stream(clicks: DataFrame, out: str, checkpoint: str, size_ms: int
           .select(_ms("w.start").alias("window_start_ms"), _ms("w.end").alias("window_end_ms"),
                   "uv"))
     return run_available(uv.writeStream.outputMode("append").format("parquet")
-                         .option("path", out).option("checkpointLocation", checkpoint))
+                         .option("path", out).option("checkpointLocation", checkpoint),
+                         state_partitions=state_partitions)
 
 
 def stream_window_uv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact unique visitors per 10-second window, on the click stream."""
     work = new_work_dir(spark, "stream_window_uv")
     clicks = click_stream(spark, base_dir).unionByName(click_end_marker(spark, f"{work}/end"))
-    window_uv_stream(clicks, f"{work}/out", f"{work}/checkpoint")
+    window_uv_stream(clicks, f"{work}/out", f"{work}/checkpoint",
+                     state_partitions=_sized(spark, base_dir, "click_events"))
     return spark.read.parquet(f"{work}/out")
 
 
@@ -131,7 +146,8 @@ def stream_window_uv(spark: SparkSession, base_dir: str) -> DataFrame:
 # Running per-user counts, routing and text files
 # --------------------------------------------------------------------------
 
-def user_click_count_stream(clicks: DataFrame, out: str, checkpoint: str):
+def user_click_count_stream(clicks: DataFrame, out: str, checkpoint: str,
+                            state_partitions: int | None = None):
     """Keep clicks per user up to date; each micro-batch replaces the table
     with the current totals (a rerun of a batch writes the same totals)."""
     counts = dedupe_by_arrival(clicks).groupBy("user_name").agg(F.count(F.lit(1)).alias("cnt"))
@@ -140,38 +156,45 @@ def user_click_count_stream(clicks: DataFrame, out: str, checkpoint: str):
         sinks.write_table(batch.select("user_name", "cnt"), out)
 
     return run_available(counts.writeStream.outputMode("complete").foreachBatch(publish)
-                         .option("checkpointLocation", checkpoint))
+                         .option("checkpointLocation", checkpoint),
+                         state_partitions=state_partitions)
 
 
 def stream_user_click_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running clicks per user from the click stream."""
     work = new_work_dir(spark, "stream_user_counts")
-    user_click_count_stream(click_stream(spark, base_dir), f"{work}/out", f"{work}/checkpoint")
+    user_click_count_stream(click_stream(spark, base_dir), f"{work}/out", f"{work}/checkpoint",
+                            state_partitions=_sized(spark, base_dir, "click_events"))
     return spark.read.parquet(f"{work}/out")
 
 
-def split_routes_stream(clicks: DataFrame, route_users: DataFrame, out: str, checkpoint: str):
+def split_routes_stream(clicks: DataFrame, route_users: DataFrame, out: str, checkpoint: str,
+                        state_partitions: int | None = None):
     """Route the click stream into one folder per route."""
     routed = route_clicks(dedupe_by_arrival(clicks), route_users)
     return run_available(routed.select("seq", "route", "user_name", "url", "ts_ms")
                          .writeStream.format("parquet").partitionBy("route")
-                         .option("path", out).option("checkpointLocation", checkpoint))
+                         .option("path", out).option("checkpointLocation", checkpoint),
+                         state_partitions=state_partitions)
 
 
 def stream_split_routes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Continuously route clicks into one sink per route group."""
     work = new_work_dir(spark, "stream_routes")
     split_routes_stream(click_stream(spark, base_dir), read_table(spark, base_dir, "route_users"),
-                        f"{work}/out", f"{work}/checkpoint")
+                        f"{work}/out", f"{work}/checkpoint",
+                        state_partitions=_sized(spark, base_dir, "click_events"))
     return spark.read.parquet(f"{work}/out").select("seq", "route", "user_name", "url", "ts_ms")
 
 
-def text_stream(clicks: DataFrame, out: str, checkpoint: str, records_per_file: int):
+def text_stream(clicks: DataFrame, out: str, checkpoint: str, records_per_file: int,
+                state_partitions: int | None = None):
     """Each click as an event-text line in hourly folders, rolling files."""
     lines = text_lines(dedupe_by_arrival(clicks))
     return run_available(lines.select("bucket", "line").writeStream.format("text")
                          .partitionBy("bucket").option("maxRecordsPerFile", records_per_file)
-                         .option("path", out).option("checkpointLocation", checkpoint))
+                         .option("path", out).option("checkpointLocation", checkpoint),
+                         state_partitions=state_partitions)
 
 
 def write_text_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -180,7 +203,8 @@ def write_text_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     work = new_work_dir(spark, "click_text")
     expected = text_lines(read_clicks(spark, base_dir, "user_name", "url", "ts_ms"))
     per_file = sinks.records_per_file(expected, "line")
-    text_stream(click_stream(spark, base_dir), f"{work}/out", f"{work}/checkpoint", per_file)
+    text_stream(click_stream(spark, base_dir), f"{work}/out", f"{work}/checkpoint", per_file,
+                state_partitions=_sized(spark, base_dir, "click_events"))
     return expected
 
 
@@ -189,7 +213,8 @@ def write_text_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def late_url_counts_stream(clicks: DataFrame, out: str, checkpoint: str, size_ms: int = 10_000,
-                           disorder_ms: int = 2_000, lateness_ms: int = 60_000):
+                           disorder_ms: int = 2_000, lateness_ms: int = 60_000,
+                           state_partitions: int | None = None):
     """Per-URL window counts with allowed lateness and a too-late side output.
 
     Every micro-batch routes its clicks with the exact rule: the greatest
@@ -240,14 +265,16 @@ def late_url_counts_stream(clicks: DataFrame, out: str, checkpoint: str, size_ms
         rows.unpersist()
 
     return run_available(deduped.writeStream.foreachBatch(process)
-                         .option("checkpointLocation", checkpoint))
+                         .option("checkpointLocation", checkpoint),
+                         state_partitions=state_partitions)
 
 
 def stream_late_url_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Late-data URL counts on the click stream; too-late clicks are written
     to their own output (``too_late``) beside the counts."""
     work = new_work_dir(spark, "stream_late_counts")
-    late_url_counts_stream(click_stream(spark, base_dir), f"{work}/out", f"{work}/checkpoint")
+    late_url_counts_stream(click_stream(spark, base_dir), f"{work}/out", f"{work}/checkpoint",
+                           state_partitions=_sized(spark, base_dir, "click_events"))
     return (spark.read.parquet(f"{work}/out/deltas")
             .groupBy("url", "window_start_ms", "window_end_ms").agg(F.sum("cnt").alias("cnt")))
 
@@ -257,7 +284,8 @@ def stream_late_url_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def reconcile_stream(app: DataFrame, gateway: DataFrame, out: str, checkpoint: str,
-                     tolerance_ms: int = 5000):
+                     tolerance_ms: int = 5000,
+                     state_partitions: int | None = None):
     """Match the two payment streams within the tolerance.
 
     A stream-stream full outer join on order id and a time range: matches are
@@ -284,7 +312,8 @@ def reconcile_stream(app: DataFrame, gateway: DataFrame, out: str, checkpoint: s
                          F.coalesce("a_order", "g_order").alias("order_id"),
                          "app_seq", "gateway_seq", "app_ts_ms", "gateway_ts_ms")
     return run_available(rows.writeStream.outputMode("append").format("parquet")
-                         .option("path", out).option("checkpointLocation", checkpoint))
+                         .option("path", out).option("checkpointLocation", checkpoint),
+                         state_partitions=state_partitions)
 
 
 def _payment_marker(spark, folder, table):
@@ -299,7 +328,8 @@ def stream_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
         _payment_marker(spark, f"{work}/end_app", "app_payments"))
     gw = read_stream(spark, base_dir, "gateway_payments").unionByName(
         _payment_marker(spark, f"{work}/end_gateway", "gateway_payments"))
-    reconcile_stream(app, gw, f"{work}/out", f"{work}/checkpoint")
+    reconcile_stream(app, gw, f"{work}/out", f"{work}/checkpoint",
+                     state_partitions=_sized(spark, base_dir, "app_payments", "gateway_payments"))
     return (spark.read.parquet(f"{work}/out").where(F.col("order_id") != END_MARKER_ID)
             .select("outcome", "order_id", "app_seq", "gateway_seq", "app_ts_ms",
                     "gateway_ts_ms"))
@@ -309,7 +339,8 @@ def stream_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
 # Queue ingestion and the latest-click table
 # --------------------------------------------------------------------------
 
-def queue_ingest_stream(records: DataFrame, out: str, checkpoint: str):
+def queue_ingest_stream(records: DataFrame, out: str, checkpoint: str,
+                        state_partitions: int | None = None):
     """Decode queue records into ``clicks`` and a ``quarantine`` with reasons.
 
     Copies of a record (same topic, partition and offset) are dropped with
@@ -328,14 +359,16 @@ def queue_ingest_stream(records: DataFrame, out: str, checkpoint: str):
                           f"{out}/quarantine/{part}")
 
     return run_available(decoded.writeStream.foreachBatch(land)
-                         .option("checkpointLocation", checkpoint))
+                         .option("checkpointLocation", checkpoint),
+                         state_partitions=state_partitions)
 
 
 def queue_click_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Queue records read as a stream, decoded, landed once each."""
     work = new_work_dir(spark, "queue_ingest")
     queue_ingest_stream(read_stream(spark, base_dir, "click_messages"), f"{work}/out",
-                        f"{work}/checkpoint")
+                        f"{work}/checkpoint",
+                        state_partitions=_sized(spark, base_dir, "click_messages"))
     ok = spark.read.parquet(f"{work}/out/clicks").withColumn("status", F.lit("ok"))
     bad = spark.read.parquet(f"{work}/out/quarantine").select(
         *RECORD_KEY, F.lit(None).cast("string").alias("user_name"),
@@ -380,7 +413,8 @@ def latest_table_version(spark: SparkSession, table: str, before: int | None = N
     return f"{table}/v={max(versions)}" if versions else None
 
 
-def upsert_latest_stream(clicks: DataFrame, table: str, checkpoint: str):
+def upsert_latest_stream(clicks: DataFrame, table: str, checkpoint: str,
+                         state_partitions: int | None = None):
     """Merge each micro-batch into a versioned latest-click table.
 
     Batch ``n`` writes version ``v=n`` from the newest complete earlier
@@ -394,14 +428,16 @@ def upsert_latest_stream(clicks: DataFrame, table: str, checkpoint: str):
         sinks.write_table(merge_latest(target, batch), f"{table}/v={batch_id}")
 
     return run_available(clicks.writeStream.foreachBatch(merge)
-                         .option("checkpointLocation", checkpoint))
+                         .option("checkpointLocation", checkpoint),
+                         state_partitions=state_partitions)
 
 
 def latest_user_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each user's latest click, maintained by merging arrivals batch by batch."""
     work = new_work_dir(spark, "latest_users")
     upsert_latest_stream(read_stream(spark, base_dir, "click_events"), f"{work}/table",
-                         f"{work}/checkpoint")
+                         f"{work}/checkpoint",
+                         state_partitions=_sized(spark, base_dir, "click_events"))
     return spark.read.parquet(latest_table_version(spark, f"{work}/table"))
 
 
@@ -410,7 +446,8 @@ def latest_user_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def event_time_timers_stream(clicks: DataFrame, out: str, checkpoint: str,
-                             delay_ms: int = 10_000, disorder_ms: int = 2_000):
+                             delay_ms: int = 10_000, disorder_ms: int = 2_000,
+                             state_partitions: int | None = None):
     """Arrival rows and follow-ups once the watermark passes click time plus
     the delay, per user, on the click stream."""
     from clickwork.jobs.custom import FollowUp
@@ -423,7 +460,8 @@ def event_time_timers_stream(clicks: DataFrame, out: str, checkpoint: str,
                                 "kind STRING, user_name STRING, seq BIGINT, time_ms BIGINT",
                                 delay=None)
     return run_available(rows.writeStream.outputMode("append").format("parquet")
-                         .option("path", out).option("checkpointLocation", checkpoint))
+                         .option("path", out).option("checkpointLocation", checkpoint),
+                         state_partitions=state_partitions)
 
 
 def stream_event_time_timers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -431,14 +469,16 @@ def stream_event_time_timers(spark: SparkSession, base_dir: str) -> DataFrame:
     stream (the last timers fire once the input has ended)."""
     work = new_work_dir(spark, "stream_timers")
     clicks = click_stream(spark, base_dir).unionByName(click_end_marker(spark, f"{work}/end"))
-    event_time_timers_stream(clicks, f"{work}/out", f"{work}/checkpoint")
+    event_time_timers_stream(clicks, f"{work}/out", f"{work}/checkpoint",
+                             state_partitions=_sized(spark, base_dir, "click_events"))
     # The closing marker's own arrival row is not a click.
     return (spark.read.parquet(f"{work}/out")
             .where(~((F.col("kind") == "arrival") & (F.col("seq") < 0))))
 
 
 def reconcile_stateful_stream(payments: DataFrame, out: str, checkpoint: str,
-                              timeout_ms: int = 5000):
+                              timeout_ms: int = 5000,
+                              state_partitions: int | None = None):
     """The one-waiting-record matching state machine on the tagged payment
     stream, with its timers as event-time timers."""
     from clickwork.operators.keyed import STATEFUL_OUTCOME_SCHEMA, PaymentMatcher
@@ -447,7 +487,8 @@ def reconcile_stateful_stream(payments: DataFrame, out: str, checkpoint: str,
     rows = keyed_process_stream(payments, "order_id", lambda: PaymentMatcher(timeout_ms),
                                 STATEFUL_OUTCOME_SCHEMA, delay="1 millisecond")
     return run_available(rows.writeStream.outputMode("append").format("parquet")
-                         .option("path", out).option("checkpointLocation", checkpoint))
+                         .option("path", out).option("checkpointLocation", checkpoint),
+                         state_partitions=state_partitions)
 
 
 def stream_reconcile_stateful(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -461,7 +502,9 @@ def stream_reconcile_stateful(spark: SparkSession, base_dir: str) -> DataFrame:
         _payment_marker(spark, f"{work}/end_gateway", "gateway_payments"))
     tagged = tagged_payments(app, gw).select("side", "seq", "order_id", "ts_ms") \
         .withColumn("event_ts", F.timestamp_millis("ts_ms"))
-    reconcile_stateful_stream(tagged, f"{work}/out", f"{work}/checkpoint")
+    reconcile_stateful_stream(tagged, f"{work}/out", f"{work}/checkpoint",
+                              state_partitions=_sized(spark, base_dir, "app_payments",
+                                                      "gateway_payments"))
     return spark.read.parquet(f"{work}/out").where(F.col("order_id") != END_MARKER_ID)
 
 

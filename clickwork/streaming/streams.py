@@ -54,9 +54,48 @@ def click_end_marker(spark: SparkSession, folder: str) -> DataFrame:
         "ts_ms": END_OF_INPUT_MS, "arrival_ms": END_OF_INPUT_MS, "channel": "end"})
 
 
-def run_available(writer, timeout_s: float = 900.0):
-    """Start a stream writer with an available-now trigger and wait for it."""
-    query = writer.trigger(availableNow=True).start()
+# Bytes of input per state partition when a job sizes its own state.
+BYTES_PER_STATE_PARTITION = 32 << 20
+MAX_STATE_PARTITIONS = 4096
+
+
+def input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total size of the files under ``paths`` (Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            total += fs.getContentSummary(path).getLength()
+    return total
+
+
+def state_partitions_for(spark: SparkSession, paths: list[str]) -> int:
+    """State partitions sized to the input: about one per 32 MB, at least the
+    default parallelism and at most 4096."""
+    floor = spark.sparkContext.defaultParallelism
+    wanted = input_bytes(spark, paths) // BYTES_PER_STATE_PARTITION
+    return int(max(floor, min(MAX_STATE_PARTITIONS, wanted)))
+
+
+def run_available(writer, timeout_s: float = 900.0, state_partitions: int | None = None):
+    """Start a stream writer with an available-now trigger and wait for it.
+
+    ``state_partitions`` fixes the stream's shuffle and state partitions when
+    it starts for the first time (a restart keeps the checkpoint's value); the
+    session setting is left as it was.
+    """
+    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+    previous = spark.conf.get("spark.sql.shuffle.partitions") if state_partitions else None
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        if state_partitions:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
     finished = query.awaitTermination(timeout_s)
     if not finished:
         query.stop()
