@@ -68,18 +68,18 @@ def test_latest_counts_and_leaders(spark):
 
 def test_windows(spark):
     c = clicks_df(spark, EIGHT)
-    a4 = {(r.window_start_ms, r.user_name): r.cnt for r in windows.window_user_count(c).collect()}
-    assert a4 == {(0, "Mary"): 2, (0, "Bob"): 1, (0, "Alice"): 1, (5000, "Bob"): 2,
+    per_user = {(r.window_start_ms, r.user_name): r.cnt for r in windows.window_user_count(c).collect()}
+    assert per_user == {(0, "Mary"): 2, (0, "Bob"): 1, (0, "Alice"): 1, (5000, "Bob"): 2,
                   (5000, "Cary"): 1, (10000, "Mary"): 1}
-    a5 = {(r.window_start_ms, r.user_name): r.mean_ts_ms
+    mean_time = {(r.window_start_ms, r.user_name): r.mean_ts_ms
           for r in windows.window_mean_time(c).collect()}
-    assert a5 == {(0, "Mary"): 2000, (0, "Alice"): 4000, (0, "Bob"): 4666, (0, "Cary"): 9999,
+    assert mean_time == {(0, "Mary"): 2000, (0, "Alice"): 4000, (0, "Bob"): 4666, (0, "Cary"): 9999,
                   (10000, "Mary"): 10000}
-    a6 = {(r.window_start_ms, r.url): r.cnt for r in windows.url_view_count(c).collect()}
-    assert a6 == {(0, "./cart"): 3, (0, "./home"): 2, (0, "./fav"): 1, (0, "./prod?id=1"): 1,
+    url_views = {(r.window_start_ms, r.url): r.cnt for r in windows.url_view_count(c).collect()}
+    assert url_views == {(0, "./cart"): 3, (0, "./home"): 2, (0, "./fav"): 1, (0, "./prod?id=1"): 1,
                   (10000, "./home"): 1}
-    a9 = {r.window_start_ms: (r.pv, r.uv, r.ratio) for r in windows.window_pv_per_uv(c).collect()}
-    assert a9 == {0: (7, 4, 1.75), 10000: (1, 1, 1.0)}
+    pv_uv = {r.window_start_ms: (r.pv, r.uv, r.ratio) for r in windows.window_pv_per_uv(c).collect()}
+    assert pv_uv == {0: (7, 4, 1.75), 10000: (1, 1, 1.0)}
 
 
 def test_top_urls_ties_and_short_windows(spark):
