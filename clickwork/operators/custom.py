@@ -69,9 +69,8 @@ def partition_map(df: DataFrame, fn: Callable[[pd.DataFrame, Any, int], pd.DataF
     return df.mapInPandas(run, schema)
 
 
-def _seq_bucket(df: DataFrame, order: str, rows_per_bucket: int) -> Column:
-    plan = plan_buckets(df, order, rows_per_bucket)
-    return F.floor(F.col(order) / F.lit(plan.width)).cast("long")
+def _with_seq_bucket(df: DataFrame, order: str, rows_per_bucket: int, out: str) -> DataFrame:
+    return plan_buckets(df, order, rows_per_bucket).column(df, order, out)
 
 
 def fold_by_key(df: DataFrame, keys: list[str], combine: Callable[[dict, dict], dict],
@@ -85,7 +84,7 @@ def fold_by_key(df: DataFrame, keys: list[str], combine: Callable[[dict, dict],
     """
     names = df.sparkSession.createDataFrame([], schema).schema.fieldNames()
     value_fields = [f for f in names if f not in keys]
-    bucketed = df.withColumn("_fb", _seq_bucket(df, order, rows_per_bucket))
+    bucketed = _with_seq_bucket(df, order, rows_per_bucket, "_fb")
 
     def start(key):
         return {"key": key, "acc": None}
@@ -140,7 +139,7 @@ def aggregate_windows(df: DataFrame, keys: list[str], size: int, agg: Aggregator
     (key, window) in range order.
     """
     group = [*keys, "window_start_ms", "window_end_ms"]
-    x = _windowed(df, size, ts).withColumn("_ab", _seq_bucket(df, order, rows_per_bucket))
+    x = _with_seq_bucket(_windowed(df, size, ts), order, rows_per_bucket, "_ab")
     acc_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}"
                            for f in x.select(*group).schema.fields) + ", _ab BIGINT, _acc BINARY"
 

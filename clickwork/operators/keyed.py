@@ -204,7 +204,7 @@ def independent_segments(events: DataFrame, key: str, timeout_ms: int,
     # The key's next record after each record.
     nxt = running(t.select(key, "seq").withColumn("_neg", -F.col("seq")), "_neg",
                   [Measure("_next", "min", F.col("seq"))], partition_by=[key],
-                  inclusive=False, bucket_plan=plan)
+                  inclusive=False, bucket_plan=plan.mirrored())
     deadline = (reach.join(nxt.select(key, "seq", "_next"), on=[key, "seq"])
                 .select(key, "seq", F.when(F.col("_reach").isNull(), F.lit(_NEVER))
                         .when(F.col("_reach") > F.col("seq"), F.col("_reach"))

@@ -7,7 +7,10 @@ and ``Window.partitionBy(user).orderBy(seq)`` moves a hot user's rows (which
 may be a third of the table) into one task.
 
 Here the order column is cut into contiguous ranges ("buckets") of about
-``rows_per_bucket`` rows.  The plan is:
+``rows_per_bucket`` rows each.  The range boundaries are equal-depth: they
+come from a seeded sample of the order column (a bounded number of values
+reaches the driver) and are applied with a binary search in the JVM, so a
+dense burst of order values is split like any other stretch.  The plan is:
 
 1. hash-partition the rows once by (key, bucket), so a hot key is spread
    over all its buckets;
@@ -46,17 +49,46 @@ class Measure:
     expr: Column
 
 
+# Equal-depth boundaries are drawn from about this many sampled values per
+# range, for at most MAX_SPLIT_BUCKETS ranges (so at most ~1.6M values reach
+# the driver); beyond that the ranges fall back to equal width.
+SAMPLES_PER_BUCKET = 16
+MAX_SPLIT_BUCKETS = 100_000
+
+
 @dataclass(frozen=True)
 class BucketPlan:
+    """How an order column is cut into ranges: interior ``splits`` (sorted)
+    when equal-depth, else ranges of equal ``width``."""
+
     width: float
     buckets: int
+    splits: tuple = ()
+
+    def mirrored(self) -> "BucketPlan":
+        """The same ranges for the negated order column."""
+        return BucketPlan(self.width, self.buckets, tuple(sorted(-v for v in self.splits)))
+
+    def column(self, df: DataFrame, order_col: str, out: str) -> DataFrame:
+        """Add the range number of ``order_col`` as ``out`` (monotone in it)."""
+        if not self.splits:
+            return df.withColumn(out, F.floor(F.col(order_col) / F.lit(self.width)).cast("long"))
+        from pyspark.ml.feature import Bucketizer
+
+        tmp = f"{out}_value"
+        cut = Bucketizer(splits=[-math.inf, *self.splits, math.inf], inputCol=tmp,
+                         outputCol=f"{out}_index", handleInvalid="keep")
+        placed = cut.transform(df.withColumn(tmp, F.col(order_col).cast("double")))
+        return placed.withColumn(out, F.col(f"{out}_index").cast("long")).drop(tmp, f"{out}_index")
 
 
 def plan_buckets(df: DataFrame, order_col: str,
                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> BucketPlan:
-    """Choose a bucket width from the range and row count of ``order_col``.
+    """Choose ranges of about ``rows_per_bucket`` rows for ``order_col``.
 
-    One small aggregate job (three numbers reach the driver).
+    One aggregate job (three numbers reach the driver) and, when more than
+    one range is needed, one sampling job (a bounded sample reaches the
+    driver) for equal-depth boundaries.
     """
     row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
                  F.count(F.lit(1)).alias("n")).first()
@@ -66,7 +98,17 @@ def plan_buckets(df: DataFrame, order_col: str,
     target = max(1, math.ceil(n / max(1, rows_per_bucket)))
     width = max(1.0, (hi - lo + 1) / target)
     buckets = math.floor(hi / width) - math.floor(lo / width) + 1
-    return BucketPlan(width, buckets)
+    if target <= 1 or target > MAX_SPLIT_BUCKETS:
+        return BucketPlan(width, buckets)
+    fraction = min(1.0, target * SAMPLES_PER_BUCKET / n)
+    sample = sorted(r[0] for r in df.select(F.col(order_col).cast("double"))
+                    .sample(fraction=fraction, seed=17).collect() if r[0] is not None)
+    if len(sample) < 2:
+        return BucketPlan(width, buckets)
+    step = len(sample) / target
+    picks = (int(i * step) for i in range(1, target))
+    splits = sorted({sample[k] for k in picks if k < len(sample)})
+    return BucketPlan(width, len(splits) + 1, tuple(splits))
 
 
 def _combine(kind: str, carry: Column, local: Column) -> Column:
@@ -99,7 +141,7 @@ def running(df: DataFrame, order_by: str | list[str], measures: list[Measure],
             raise ValueError(f"unsupported running aggregate: {m.kind}")
     plan = bucket_plan or plan_buckets(df, order_by[0], rows_per_bucket)
 
-    x = df.withColumn("_rb", F.floor(F.col(order_by[0]) / F.lit(plan.width)).cast("long"))
+    x = plan.column(df, order_by[0], "_rb")
     if pcols:
         # A struct key keeps null keys as one group and joins them by equality.
         x = x.withColumn("_pk", F.struct(*[F.col(c) for c in pcols]))

@@ -49,3 +49,19 @@ def test_first_position_reaching(spark):
     for j, t in probes:
         want = min((i for i, v in series if v >= t), default=None)
         assert got[j] == want, (j, t)
+
+
+def test_ranges_stay_balanced_when_order_values_bunch_up(spark):
+    """Nine in ten order values fall in a narrow burst; the ranges still hold
+    about the requested number of rows each, and results stay exact."""
+    from clickwork.plans.running import plan_buckets
+
+    wide = [(i * 1_000_000, "k", 1) for i in range(300)]
+    burst = [(10_000_000_000 + i, "k", 1) for i in range(2700)]
+    df = spark.createDataFrame(wide + burst, "seq bigint, k string, v bigint")
+    plan = plan_buckets(df, "seq", rows_per_bucket=100)
+    sizes = [r["count"] for r in plan.column(df, "seq", "_b").groupBy("_b").count().collect()]
+    assert max(sizes) <= 300 and len(sizes) >= 20
+    out = running(df, "seq", [Measure("n", "sum", F.col("v"))], rows_per_bucket=100)
+    got = sorted((r.seq, r.n) for r in out.collect())
+    assert [n for _, n in got] == list(range(1, 3001))
