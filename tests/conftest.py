@@ -17,10 +17,12 @@ def spark(tmp_path_factory):
     from clickwork.session import build_session
 
     spark = build_session("local[8]", 8, app_name="clickwork-tests", conf={
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "8g",
     })
     spark.sparkContext.setLogLevel("ERROR")
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        # A folder of our own only where the environment names none.
+        spark.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
     yield spark
     spark.stop()
 
