@@ -65,3 +65,18 @@ def test_ranges_stay_balanced_when_order_values_bunch_up(spark):
     out = running(df, "seq", [Measure("n", "sum", F.col("v"))], rows_per_bucket=100)
     got = sorted((r.seq, r.n) for r in out.collect())
     assert [n for _, n in got] == list(range(1, 3001))
+
+
+def test_mirrored_ranges_are_monotone_and_balanced(spark):
+    """Ranges planned on seq and applied to -seq are contiguous in reverse
+    seq order and about as full as the forward ones."""
+    from clickwork.plans.running import plan_buckets
+
+    df = spark.createDataFrame([(i * 37 + (i % 5),) for i in range(500)], "seq bigint")
+    plan = plan_buckets(df, "seq", rows_per_bucket=40)
+    assert plan.splits
+    back = plan.mirrored().column(df.withColumn("neg", -F.col("seq")), "neg", "nb")
+    ranges = [r.nb for r in back.orderBy("seq").collect()]
+    assert ranges == sorted(ranges, reverse=True)
+    sizes = [r["count"] for r in back.groupBy("nb").count().collect()]
+    assert max(sizes) <= 80
