@@ -12,8 +12,8 @@ keeps passages that run through the corpus out of the prefixes.
 3. Within each prefix shingle's list, every group is first compared with one
    leader, the group with the fewest rarer shingles.  Most near copies are
    connected then, and only members of different components are still paired.
-4. Size and place in the prefix rule out most pairs; groups are expanded, and
-   the rest is verified on the whole sets.
+4. Size, place in the prefix and small sketches of the sets rule out most pairs;
+   groups are expanded, and the rest is verified on the whole sets.
 
 No link between different texts is lost, and a group of many near copies never
 becomes all its pairs.
@@ -34,6 +34,8 @@ from clickwork.plans.materialize import materialize
 #: Most shingles that the order may put last (8 MB), and the number of
 #: occurrences from which one may be.
 COMMON, COMMON_FROM = 1 << 20, 32
+#: Bits of a set's sketch, each the parity of the shingles that fall on it.
+SKETCH_BITS = 2048
 
 
 def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
@@ -72,7 +74,7 @@ def prefix_size(n: int, percent: int) -> int:
 
 def index_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``doc_id``, ``n`` (shingles), ``set_a`` and ``set_b`` (a 128-bit digest of
-    the set) and ``prefix``."""
+    the set), ``prefix`` and ``sketch`` (32 numbers of 64 parity bits)."""
     common = common_shingles(docs, width).view(np.uint64)
     by_value = np.argsort(common)
     shared = docs.sparkSession.sparkContext.broadcast((common[by_value], by_value))
@@ -84,7 +86,7 @@ def index_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
             flat = np.concatenate([np.zeros(0, np.uint64), *sets])
             place = np.minimum(np.searchsorted(known, flat), max(0, len(known) - 1))
             last = known[place] == flat if len(known) else np.zeros(len(flat), bool)
-            out, at = [], 0
+            out, bits, at = [], np.zeros((len(sets), SKETCH_BITS), np.uint8), 0
             sums = np.zeros((2, len(sets)), np.int64)
             for d, found in enumerate(sets):
                 here = slice(at, at := at + len(found))
@@ -94,13 +96,14 @@ def index_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     often = np.sort(rank[place[here][last[here]]])[:size - len(prefix)]
                     prefix = np.append(prefix, common[often])
                 out.append(prefix.view(np.int64))
+                bits[d] = np.bincount((found % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
                 sums[0, d] = found.sum(dtype=np.uint64).view(np.int64)
                 sums[1, d] = (found * found ^ found >> np.uint64(32)).sum(dtype=np.uint64).view(np.int64)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"], "n": pa.array(np.array([len(s) for s in sets], np.int64)), "set_a": pa.array(sums[0]), "set_b": pa.array(sums[1]),
-                "prefix": list_column(out, pa.int64())})
+                "prefix": list_column(out, pa.int64()), "sketch": list_column(list(np.packbits(bits, 1).view(np.int64)), pa.int64())})
 
-    return map_text(docs.select("doc_id", "text"), work, "doc_id long, n long, set_a long, set_b long, prefix array<long>")
+    return map_text(docs.select("doc_id", "text"), work, "doc_id long, n long, set_a long, set_b long, prefix array<long>, sketch array<long>")
 
 
 def _may_link(percent: int) -> Column:
@@ -110,7 +113,20 @@ def _may_link(percent: int) -> Column:
     return most * (100 + percent) >= (F.col("n") + F.col("n2")) * percent
 
 
-def verify(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def sketches_allow(pairs: DataFrame, index: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` that their sketches don't rule out.
+
+    Sketches differ in no more bits than the sets differ in shingles.
+    """
+    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    known = materialize(lookup_join(index.select("doc_id", "n", "sketch"), ids, "doc_id", "left_semi"), "sketches")
+    for side in "ab":
+        pairs = pairs.join(known.select(F.col("doc_id").alias(side), F.struct("n", "sketch").alias(f"of_{side}")), side)
+    apart = F.aggregate(F.zip_with("of_a.sketch", "of_b.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+    return pairs.where(apart * (100 + percent) <= (F.col("of_a.n") + F.col("of_b.n")) * (100 - percent)).select("a", "b")
+
+
+def verify(pairs: DataFrame, docs: DataFrame, index: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose whole shingle sets are similar enough."""
 
     def work(batches):
@@ -118,7 +134,7 @@ def verify(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataF
             sets = [s.view(np.int64) for s in shingles(batch["text"], width)]
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "found": list_column(sets, pa.int64())})
 
-    pairs = materialize(pairs, "pairs")
+    pairs = materialize(sketches_allow(materialize(pairs, "pairs"), index, percent), "pairs")
     needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     texts = lookup_join(docs.select("doc_id", "text"), needed, "doc_id", "left_semi")
     sets = materialize(map_text(texts, work, "doc_id long, found array<long>"), "sets")
@@ -160,7 +176,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     led = lists.select("doc", "n", "at", F.col("leader.doc").alias("b"), F.col("leader.n").alias("n2"), F.col("leader.at").alias("at2"))
     led = led.where(F.col("doc") != F.col("b")).where(_may_link(percent)).groupBy("doc", "b").count()
     led = led.groupBy(F.col("doc").alias("a")).agg(F.max(F.struct("count", "b"))["b"].alias("b"))
-    links = verify(led.union(members.where("doc != head").select("doc", "head")), docs, width, percent)
+    links = verify(led.union(members.where("doc != head").select("doc", "head")), docs, index, width, percent)
     found = connected(links)
 
     # All that may link across components.  Members that did not link with
@@ -175,7 +191,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     other = lists.select("shingle", *[F.col(c).alias(f"{c}2") for c in ("doc", "n", "at", "of")])
     pairs = open_lists.where("of != main").join(other, "shingle").where("of != of2").where(_may_link(percent))
     pairs = pairs.select(F.greatest("doc", "doc2").alias("a"), F.least("doc", "doc2").alias("b")).distinct()
-    more = verify(pairs, docs, width, percent)
+    more = verify(pairs, docs, index, width, percent)
     found = connected(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     named = _with_component(classes.select(*keys, "doc"), found, "doc").select(*keys, F.col("of").alias("component_id"))
