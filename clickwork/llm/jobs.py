@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwork.llm import byte_bpe, decontaminate, exact_dedup, language_id, license_scan, ngram_join, token_files
+from clickwork.llm import byte_bpe, chat_format, decontaminate, exact_dedup, html_text, language_id
+from clickwork.llm import license_scan, ngram_join, quality, token_files
 from clickwork.plans.materialize import materialize
 from clickwork.session import new_work_dir
 from clickwork.sources.tables import table_path
@@ -74,3 +75,19 @@ def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     index = exact_dedup.new_index(spark)
     exact_dedup.append_new(rows, index)
     return exact_dedup.decide(rows, index)
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract(_table(spark, base_dir, "pages"))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A quality score for every document, learned from the labelled ones."""
+    docs = _table(spark, base_dir, "documents")
+    return quality.score(docs, quality.train(docs, _table(spark, base_dir, "labels")))
+
+
+def chat_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every conversation that isn't the start of a longer one, as training text."""
+    return chat_format.render(_table(spark, base_dir, "conversations"))
