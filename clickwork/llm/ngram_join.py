@@ -33,23 +33,26 @@ from clickwork.plans.materialize import materialize
 
 #: Most shingles that the order may put last (8 MB), and the number of
 #: occurrences from which one may be.
-COMMON, COMMON_FROM = 1 << 20, 32
+COMMON, COMMON_FROM = 1 << 20, 8
 #: Bits of a set's sketch, each the parity of the shingles that fall on it.
 SKETCH_BITS = 2048
 
 
-def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
+def common_shingles(docs: DataFrame, width: int, percent: int) -> np.ndarray:
     """The most frequent shingles, rarest first, as signed 64-bit integers.
 
-    Tasks report what occurs in several documents of a slice.  The result only
-    decides in which order shingles are compared, so a shingle missed or
+    Tasks report what would be in the prefixes if shingles were in order of
+    their hash, and what occurs in several documents of a slice.  The result
+    only decides in which order shingles are compared, so a shingle missed or
     miscounted costs time, never a link.
     """
 
     def work(batches):
         for batch in slices(batches):
-            found, count = np.unique(np.concatenate([np.zeros(0, np.uint64), *shingles(batch["text"], width)]), return_counts=True)
+            sets = [np.zeros(0, np.uint64), *shingles(batch["text"], width)]
+            found, count = np.unique(np.concatenate(sets), return_counts=True)
             many = count > 1
+            many[np.searchsorted(found, np.concatenate([s[:prefix_size(len(s), percent)] for s in sets]))] = True
             yield pa.RecordBatch.from_pydict({"shingle": pa.array(found[many].view(np.int64)), "n": pa.array(count[many])})
 
     counts = map_text(docs.select("text"), work, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
@@ -75,7 +78,7 @@ def prefix_size(n: int, percent: int) -> int:
 def index_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``doc_id``, ``n`` (shingles), ``set_a`` and ``set_b`` (a 128-bit digest of
     the set), ``prefix`` and ``sketch`` (32 numbers of 64 parity bits)."""
-    common = common_shingles(docs, width).view(np.uint64)
+    common = common_shingles(docs, width, percent).view(np.uint64)
     by_value = np.argsort(common)
     shared = docs.sparkSession.sparkContext.broadcast((common[by_value], by_value))
 
