@@ -84,7 +84,6 @@ JOBS = {
     "queue_click_ingest": streams.queue_click_ingest,
     "latest_user_upsert": streams.latest_user_upsert,
     "stream_event_time_timers": streams.stream_event_time_timers,
-    "stream_reconcile_stateful": streams.stream_reconcile_stateful,
     # caller-supplied logic
     "custom_map": custom.custom_map,
     "custom_flat_map": custom.custom_flat_map,

@@ -51,7 +51,7 @@ class Measure:
 
 # Equal-depth boundaries are drawn from about this many sampled values per
 # range, for at most MAX_SPLIT_BUCKETS ranges (so at most ~1.6M values reach
-# the driver); beyond that the ranges fall back to equal width.
+# the driver).
 SAMPLES_PER_BUCKET = 16
 MAX_SPLIT_BUCKETS = 100_000
 
@@ -95,10 +95,11 @@ def plan_buckets(df: DataFrame, order_col: str,
     if row is None or row["n"] == 0 or row["lo"] is None:
         return BucketPlan(1.0, 1)
     lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
-    target = max(1, math.ceil(n / max(1, rows_per_bucket)))
+    # Beyond MAX_SPLIT_BUCKETS ranges, the ranges grow instead.
+    target = min(MAX_SPLIT_BUCKETS, max(1, math.ceil(n / max(1, rows_per_bucket))))
     width = max(1.0, (hi - lo + 1) / target)
     buckets = math.floor(hi / width) - math.floor(lo / width) + 1
-    if target <= 1 or target > MAX_SPLIT_BUCKETS:
+    if target <= 1:
         return BucketPlan(width, buckets)
     fraction = min(1.0, target * SAMPLES_PER_BUCKET / n)
     sample = sorted(r[0] for r in df.select(F.col(order_col).cast("double"))
@@ -148,11 +149,15 @@ def running(df: DataFrame, order_by: str | list[str], measures: list[Measure],
         keys = ["_pk", "_rb"]
     else:
         keys = ["_rb"]
+    scanned = x
     x = x.repartition(*[F.col(k) for k in keys])
     if drop_copies:
         x = x.distinct()
 
-    totals = x.groupBy(*keys).agg(*[_AGG[m.kind](m.expr).alias(m.name) for m in measures])
+    # Copies don't change a maximum or minimum, so their totals come from the
+    # scan: one row per range and task is shuffled, not the rows again.
+    source = x if any(m.kind == "sum" for m in measures) else scanned
+    totals = source.groupBy(*keys).agg(*[_AGG[m.kind](m.expr).alias(m.name) for m in measures])
     prior = Window.orderBy("_rb").rowsBetween(Window.unboundedPreceding, -1)
     if pcols:
         prior = Window.partitionBy("_pk").orderBy("_rb").rowsBetween(Window.unboundedPreceding, -1)

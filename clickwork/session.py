@@ -57,6 +57,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="clickwork-")
         spark.conf.set("spark.checkpoint.dir", root)
@@ -70,7 +72,7 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -81,7 +83,7 @@ def ship_package(spark: SparkSession) -> None:
     provide: the package is zipped and added with ``addPyFile``.
     """
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(package_dir)
@@ -97,4 +99,4 @@ def ship_package(spark: SparkSession) -> None:
     # environment but not the shipped files: point them at the archive too.
     paths = [archive, sc.environment.get("PYTHONPATH", "")]
     sc.environment["PYTHONPATH"] = os.pathsep.join(p for p in paths if p)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc.applicationId)

@@ -78,14 +78,17 @@ def read_stream(spark: SparkSession, base_dir: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a stored table as a file stream with its explicit schema.
 
-    The folder is watched and only files named like the table are taken, so a
-    directory holding many tables can be streamed one table at a time.
+    A table stored as a folder is watched for part files.  Of a table stored as
+    one file, the folder around it is watched for that very file name.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base_dir)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return reader.parquet(table_path(base_dir, name))
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
 
 
 def with_event_time(df: DataFrame, ms_col: str = "ts_ms", out: str = "event_ts") -> DataFrame:

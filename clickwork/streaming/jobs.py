@@ -10,7 +10,7 @@ so a caller re-running them with the same folders resumes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwork.functions import floor_to
@@ -26,8 +26,9 @@ from clickwork.streaming.streams import (
     END_OF_INPUT_MS,
     click_end_marker,
     click_stream,
-    dedupe_by_arrival,
-    end_marker,
+    drop_copies,
+    EndMarker,
+    replay,
     run_available,
     state_partitions_for,
 )
@@ -69,9 +70,10 @@ def url_view_count_stream(clicks: DataFrame, out: str, checkpoint: str,
 def stream_url_view_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Page views per URL per 10-second window, on the click stream."""
     work = new_work_dir(spark, "stream_url_views")
-    clicks = click_stream(spark, base_dir).unionByName(click_end_marker(spark, f"{work}/end"))
-    url_view_count_stream(clicks, f"{work}/out", f"{work}/checkpoint",
-                          state_partitions=_sized(spark, base_dir, "click_events"))
+    end = click_end_marker(spark, f"{work}/end")
+    clicks = click_stream(spark, base_dir).unionByName(end.stream)
+    size = _sized(spark, base_dir, "click_events")
+    replay(lambda: url_view_count_stream(clicks, f"{work}/out", f"{work}/checkpoint", state_partitions=size), end)
     return spark.read.parquet(f"{work}/out")
 
 
@@ -88,7 +90,8 @@ def top_urls_stream(clicks: DataFrame, out: str, checkpoint: str, n: int = 2,
     """
     from clickwork.operators.ranking import rank_within
 
-    stream = (clicks.withWatermark("event_ts", f"{disorder_ms} milliseconds")
+    # The delay covers the window, so that no click of an open window is dropped.
+    stream = (clicks.withWatermark("event_ts", f"{size_ms + disorder_ms} milliseconds")
               .dropDuplicatesWithinWatermark(["seq"]))
     counts = (stream.groupBy(F.window("event_ts", f"{size_ms} milliseconds",
                                       f"{slide_ms} milliseconds").alias("w"), "url")
@@ -109,9 +112,10 @@ def top_urls_stream(clicks: DataFrame, out: str, checkpoint: str, n: int = 2,
 def stream_top_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top two URLs per sliding window, on the click stream."""
     work = new_work_dir(spark, "stream_top_urls")
-    clicks = click_stream(spark, base_dir).unionByName(click_end_marker(spark, f"{work}/end"))
-    top_urls_stream(clicks, f"{work}/out", f"{work}/checkpoint",
-                    state_partitions=_sized(spark, base_dir, "click_events"))
+    end = click_end_marker(spark, f"{work}/end")
+    clicks = click_stream(spark, base_dir).unionByName(end.stream)
+    size = _sized(spark, base_dir, "click_events")
+    replay(lambda: top_urls_stream(clicks, f"{work}/out", f"{work}/checkpoint", state_partitions=size), end)
     return spark.read.parquet(f"{work}/out").select(
         "window_start_ms", "window_end_ms", "rank", "url", "cnt")
 
@@ -136,9 +140,10 @@ def window_uv_stream(clicks: DataFrame, out: str, checkpoint: str, size_ms: int
 def stream_window_uv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact unique visitors per 10-second window, on the click stream."""
     work = new_work_dir(spark, "stream_window_uv")
-    clicks = click_stream(spark, base_dir).unionByName(click_end_marker(spark, f"{work}/end"))
-    window_uv_stream(clicks, f"{work}/out", f"{work}/checkpoint",
-                     state_partitions=_sized(spark, base_dir, "click_events"))
+    end = click_end_marker(spark, f"{work}/end")
+    clicks = click_stream(spark, base_dir).unionByName(end.stream)
+    size = _sized(spark, base_dir, "click_events")
+    replay(lambda: window_uv_stream(clicks, f"{work}/out", f"{work}/checkpoint", state_partitions=size), end)
     return spark.read.parquet(f"{work}/out")
 
 
@@ -150,7 +155,7 @@ def user_click_count_stream(clicks: DataFrame, out: str, checkpoint: str,
                             state_partitions: int | None = None):
     """Keep clicks per user up to date; each micro-batch replaces the table
     with the current totals (a rerun of a batch writes the same totals)."""
-    counts = dedupe_by_arrival(clicks).groupBy("user_name").agg(F.count(F.lit(1)).alias("cnt"))
+    counts = drop_copies(clicks).groupBy("user_name").agg(F.count(F.lit(1)).alias("cnt"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         sinks.write_table(batch.select("user_name", "cnt"), out)
@@ -171,7 +176,7 @@ def stream_user_click_count(spark: SparkSession, base_dir: str) -> DataFrame:
 def split_routes_stream(clicks: DataFrame, route_users: DataFrame, out: str, checkpoint: str,
                         state_partitions: int | None = None):
     """Route the click stream into one folder per route."""
-    routed = route_clicks(dedupe_by_arrival(clicks), route_users)
+    routed = route_clicks(drop_copies(clicks), route_users)
     return run_available(routed.select("seq", "route", "user_name", "url", "ts_ms")
                          .writeStream.format("parquet").partitionBy("route")
                          .option("path", out).option("checkpointLocation", checkpoint),
@@ -190,7 +195,7 @@ def stream_split_routes(spark: SparkSession, base_dir: str) -> DataFrame:
 def text_stream(clicks: DataFrame, out: str, checkpoint: str, records_per_file: int,
                 state_partitions: int | None = None):
     """Each click as an event-text line in hourly folders, rolling files."""
-    lines = text_lines(dedupe_by_arrival(clicks))
+    lines = text_lines(drop_copies(clicks))
     return run_available(lines.select("bucket", "line").writeStream.format("text")
                          .partitionBy("bucket").option("maxRecordsPerFile", records_per_file)
                          .option("path", out).option("checkpointLocation", checkpoint),
@@ -199,13 +204,27 @@ def text_stream(clicks: DataFrame, out: str, checkpoint: str, records_per_file:
 
 def write_text_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the click text files through the checkpointed file sink and
-    return the lines written (seq, bucket, line)."""
+    return the clicks whose lines the files hold (seq, bucket, line).
+
+    Equal lines of a bucket are told apart by count: as many clicks are
+    returned, in order of seq, as lines were written.
+    """
     work = new_work_dir(spark, "click_text")
-    expected = text_lines(read_clicks(spark, base_dir, "user_name", "url", "ts_ms"))
-    per_file = sinks.records_per_file(expected, "line")
+    lines = text_lines(read_clicks(spark, base_dir, "user_name", "url", "ts_ms"))
+    per_file = sinks.records_per_file(lines, "line")
     text_stream(click_stream(spark, base_dir), f"{work}/out", f"{work}/checkpoint", per_file,
                 state_partitions=_sized(spark, base_dir, "click_events"))
-    return expected
+    return written_lines(lines, spark.read.text(f"{work}/out"))
+
+
+def written_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows of ``lines`` that ``files`` (value, bucket) hold."""
+    held = (files.groupBy(F.col("bucket").cast("string").alias("_bucket"), F.col("value").alias("_line"))
+            .agg(F.count(F.lit(1)).alias("_held")))
+    nth = F.row_number().over(Window.partitionBy("bucket", "line").orderBy("seq"))
+    ranked = lines.withColumn("_nth", nth)
+    return (ranked.join(held, (F.col("bucket").cast("string") == F.col("_bucket")) & (F.col("line") == F.col("_line")))
+            .where("_nth <= _held").select(lines.columns))
 
 
 # --------------------------------------------------------------------------
@@ -226,7 +245,7 @@ def late_url_counts_stream(clicks: DataFrame, out: str, checkpoint: str, size_ms
     output and nothing is repeated.
     """
     spark = clicks.sparkSession
-    deduped = dedupe_by_arrival(clicks)
+    deduped = drop_copies(clicks)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         prior = None
@@ -318,18 +337,19 @@ def reconcile_stream(app: DataFrame, gateway: DataFrame, out: str, checkpoint: s
 
 def _payment_marker(spark, folder, table):
     values = {"seq": -(2 ** 63), "order_id": END_MARKER_ID, "ts_ms": END_OF_INPUT_MS}
-    return end_marker(spark, folder, table, values).drop("event_ts")
+    marker = EndMarker(spark, folder, table, values)
+    marker.stream = marker.stream.drop("event_ts")
+    return marker
 
 
 def stream_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payment reconciliation on both feeds read as streams."""
     work = new_work_dir(spark, "stream_reconcile")
-    app = read_stream(spark, base_dir, "app_payments").unionByName(
-        _payment_marker(spark, f"{work}/end_app", "app_payments"))
-    gw = read_stream(spark, base_dir, "gateway_payments").unionByName(
-        _payment_marker(spark, f"{work}/end_gateway", "gateway_payments"))
-    reconcile_stream(app, gw, f"{work}/out", f"{work}/checkpoint",
-                     state_partitions=_sized(spark, base_dir, "app_payments", "gateway_payments"))
+    tables = ["app_payments", "gateway_payments"]
+    ends = [_payment_marker(spark, f"{work}/end_{t}", t) for t in tables]
+    app, gw = (read_stream(spark, base_dir, t).unionByName(e.stream) for t, e in zip(tables, ends))
+    size = _sized(spark, base_dir, *tables)
+    replay(lambda: reconcile_stream(app, gw, f"{work}/out", f"{work}/checkpoint", state_partitions=size), *ends)
     return (spark.read.parquet(f"{work}/out").where(F.col("order_id") != END_MARKER_ID)
             .select("outcome", "order_id", "app_seq", "gateway_seq", "app_ts_ms",
                     "gateway_ts_ms"))
@@ -468,9 +488,10 @@ def stream_event_time_timers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-user event-time follow-ups 10 s after each click, on the click
     stream (the last timers fire once the input has ended)."""
     work = new_work_dir(spark, "stream_timers")
-    clicks = click_stream(spark, base_dir).unionByName(click_end_marker(spark, f"{work}/end"))
-    event_time_timers_stream(clicks, f"{work}/out", f"{work}/checkpoint",
-                             state_partitions=_sized(spark, base_dir, "click_events"))
+    end = click_end_marker(spark, f"{work}/end")
+    clicks = click_stream(spark, base_dir).unionByName(end.stream)
+    size = _sized(spark, base_dir, "click_events")
+    replay(lambda: event_time_timers_stream(clicks, f"{work}/out", f"{work}/checkpoint", state_partitions=size), end)
     # The closing marker's own arrival row is not a click.
     return (spark.read.parquet(f"{work}/out")
             .where(~((F.col("kind") == "arrival") & (F.col("seq") < 0))))
@@ -496,15 +517,13 @@ def stream_reconcile_stateful(spark: SparkSession, base_dir: str) -> DataFrame:
     from clickwork.operators.reconcile import tagged_payments
 
     work = new_work_dir(spark, "stream_stateful")
-    app = read_stream(spark, base_dir, "app_payments").unionByName(
-        _payment_marker(spark, f"{work}/end_app", "app_payments"))
-    gw = read_stream(spark, base_dir, "gateway_payments").unionByName(
-        _payment_marker(spark, f"{work}/end_gateway", "gateway_payments"))
+    tables = ["app_payments", "gateway_payments"]
+    ends = [_payment_marker(spark, f"{work}/end_{t}", t) for t in tables]
+    app, gw = (read_stream(spark, base_dir, t).unionByName(e.stream) for t, e in zip(tables, ends))
     tagged = tagged_payments(app, gw).select("side", "seq", "order_id", "ts_ms") \
         .withColumn("event_ts", F.timestamp_millis("ts_ms"))
-    reconcile_stateful_stream(tagged, f"{work}/out", f"{work}/checkpoint",
-                              state_partitions=_sized(spark, base_dir, "app_payments",
-                                                      "gateway_payments"))
+    size = _sized(spark, base_dir, *tables)
+    replay(lambda: reconcile_stateful_stream(tagged, f"{work}/out", f"{work}/checkpoint", state_partitions=size), *ends)
     return spark.read.parquet(f"{work}/out").where(F.col("order_id") != END_MARKER_ID)
 
 
@@ -516,7 +535,7 @@ def processing_time_timers_stream(clicks: DataFrame, out: str, checkpoint: str,
     from clickwork.jobs.custom import WallClockFollowUp
     from clickwork.streaming.keyed import keyed_process_stream
 
-    rows = keyed_process_stream(dedupe_by_arrival(clicks).select("seq", "user_name"),
+    rows = keyed_process_stream(drop_copies(clicks).select("seq", "user_name"),
                                 "user_name", lambda: WallClockFollowUp(delay_ms),
                                 "kind STRING, user_name STRING, seq BIGINT, time_ms BIGINT",
                                 time_mode="ProcessingTime")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,36 +29,52 @@ def _with_times(df: DataFrame) -> DataFrame:
     return out
 
 
-def dedupe_by_arrival(stream: DataFrame, key: str | list[str] = "seq",
-                      delay: str = "10 minutes") -> DataFrame:
+def drop_copies(stream: DataFrame, key: str | list[str] = "seq") -> DataFrame:
     """Drop replayed copies of a delivery across micro-batches and restarts.
 
-    Copies repeat the original's arrival time, and arrival time never
-    decreases along the stream, so a watermark on arrival time bounds the
-    state: a copy is caught by the state while its original is recent, and
-    is dropped as late after that.  Original deliveries are never late.
+    Files may be read in any order, so no delivery is ever too old: the keys
+    seen stay in the state store.
     """
-    keys = [key] if isinstance(key, str) else list(key)
-    return stream.withWatermark("arrival_ts", delay).dropDuplicatesWithinWatermark(keys)
+    return stream.dropDuplicates([key] if isinstance(key, str) else list(key))
+
 
+class EndMarker:
+    """Closes a bounded replay of ``table`` once all its rows were read.
+
+    ``stream`` is to be unioned with the table's stream.  It is empty until
+    :meth:`write`, whose row moves the watermark past every window; rows that
+    are read later are too late.
+    """
 
-def end_marker(spark: SparkSession, folder: str, table: str, values: dict) -> DataFrame:
-    """A one-row stream that closes a bounded replay of ``table``."""
-    schema = spark.createDataFrame([], SCHEMAS[table]).schema
-    row = {f.name: values.get(f.name) for f in schema.fields}
-    spark.createDataFrame([row], schema).coalesce(1).write.mode("overwrite").parquet(folder)
-    return _with_times(spark.readStream.schema(schema).parquet(folder))
+    def __init__(self, spark: SparkSession, folder: str, table: str, values: dict) -> None:
+        self.spark, self.folder = spark, folder
+        self.schema = spark.createDataFrame([], SCHEMAS[table]).schema
+        self.row = {f.name: values.get(f.name) for f in self.schema.fields}
+        spark.createDataFrame([], self.schema).write.parquet(folder)
+        self.stream = _with_times(spark.readStream.schema(self.schema).parquet(folder))
 
+    def write(self) -> None:
+        rows = self.spark.createDataFrame([self.row], self.schema)
+        rows.coalesce(1).write.mode("append").parquet(self.folder)
 
-def click_end_marker(spark: SparkSession, folder: str) -> DataFrame:
-    return end_marker(spark, folder, "click_events", {
+
+def click_end_marker(spark: SparkSession, folder: str) -> EndMarker:
+    return EndMarker(spark, folder, "click_events", {
         "seq": -(2 ** 63), "user_name": None, "url": END_MARKER_ID,
         "ts_ms": END_OF_INPUT_MS, "arrival_ms": END_OF_INPUT_MS, "channel": "end"})
 
 
+def replay(run: Callable[[], object], *markers: EndMarker) -> None:
+    """Read all that is available with ``run``, then close the input and run
+    once more on the same checkpoint for what was still open."""
+    run()
+    for marker in markers:
+        marker.write()
+    run()
+
+
 # Bytes of input per state partition when a job sizes its own state.
 BYTES_PER_STATE_PARTITION = 32 << 20
-MAX_STATE_PARTITIONS = 4096
 
 
 def input_bytes(spark: SparkSession, paths: list[str]) -> int:
@@ -73,15 +91,16 @@ def input_bytes(spark: SparkSession, paths: list[str]) -> int:
 
 
 def state_partitions_for(spark: SparkSession, paths: list[str]) -> int:
-    """State partitions sized to the input: about one per 32 MB, at least the
-    default parallelism and at most 4096."""
+    """State partitions sized to the input: about one per 32 MB, and at least
+    the default parallelism."""
     floor = spark.sparkContext.defaultParallelism
     wanted = input_bytes(spark, paths) // BYTES_PER_STATE_PARTITION
-    return int(max(floor, min(MAX_STATE_PARTITIONS, wanted)))
+    return int(max(floor, wanted))
 
 
-def run_available(writer, timeout_s: float = 900.0, state_partitions: int | None = None):
-    """Start a stream writer with an available-now trigger and wait for it.
+def run_available(writer, timeout_s: float | None = None, state_partitions: int | None = None):
+    """Start a stream writer with an available-now trigger and wait for it,
+    for ``timeout_s`` seconds at most if given.
 
     ``state_partitions`` fixes the stream's shuffle and state partitions when
     it starts for the first time (a restart keeps the checkpoint's value); the
@@ -97,7 +116,7 @@ def run_available(writer, timeout_s: float = 900.0, state_partitions: int | None
         if state_partitions:
             spark.conf.set("spark.sql.shuffle.partitions", previous)
     finished = query.awaitTermination(timeout_s)
-    if not finished:
+    if timeout_s is not None and not finished:
         query.stop()
         raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_s}s")
     if query.exception() is not None:

@@ -2,12 +2,14 @@
 
 import glob
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from clickwork.jobs import clicks, users
 from clickwork.operators import lateness, metrics
-from clickwork.sources.tables import CLICK_EVENTS, read_clicks, read_table
+from clickwork.sources.tables import CLICK_EVENTS, SCHEMAS, read_clicks, read_table
 from clickwork.streaming import jobs as sj
 from clickwork.streaming.streams import _with_times
 from tests.helpers import spark_rows
@@ -71,14 +73,15 @@ def test_late_counts_stream_is_exact_across_batches(spark, parts, tmp_path, sf00
 
 
 def test_windows_emitted_once_after_restart(spark, parts, tmp_path, sf0001):
-    from clickwork.streaming.streams import click_end_marker
+    from clickwork.streaming.streams import click_end_marker, replay
 
     live = str(tmp_path / "live")
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     for i in range(4):
         _publish(parts, i, live)
-    stream = _stream_dir(spark, live).unionByName(click_end_marker(spark, str(tmp_path / "end")))
-    sj.url_view_count_stream(stream, out, ck)
+    end = click_end_marker(spark, str(tmp_path / "end"))
+    stream = _stream_dir(spark, live).unionByName(end.stream)
+    replay(lambda: sj.url_view_count_stream(stream, out, ck), end)
     sj.url_view_count_stream(stream, out, ck)  # restart with nothing new: no repeats
     rows = spark.read.parquet(out)
     assert rows.count() == rows.select("url", "window_start_ms").distinct().count()
@@ -86,8 +89,47 @@ def test_windows_emitted_once_after_restart(spark, parts, tmp_path, sf0001):
             read_clicks(spark, sf0001).transform(
                 lambda d: d.groupBy("url", (F.col("ts_ms") - F.pmod("ts_ms", F.lit(10000)))
                                     .alias("window_start_ms")).count()).collect()}
-    for r in rows.collect():
-        assert 0 < r.cnt <= full[(r.url, r.window_start_ms)]
+    # Every click counts that is not behind the watermark of the clicks before it.
+    newest, due = 0, Counter()
+    for r in read_clicks(spark, sf0001, "url", "ts_ms").orderBy("seq").collect():
+        due[r.url, r.ts_ms - r.ts_ms % 10000] += r.ts_ms >= newest - 12_000
+        newest = max(newest, r.ts_ms)
+    got = {(r.url, r.window_start_ms): r.cnt for r in rows.collect()}
+    for window, most in full.items():
+        assert due[window] <= got.get(window, 0) <= most
+
+
+@pytest.fixture(scope="module")
+def folder_tables(spark, sf0001, tmp_path_factory):
+    """Every table as a folder of part files, in no order of arrival."""
+    root = str(tmp_path_factory.mktemp("folders"))
+    for name in SCHEMAS:
+        read_table(spark, sf0001, name).repartition(3).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+@pytest.mark.parametrize("stream, batch", [
+    (sj.stream_user_click_count, users.user_click_count),
+    (sj.stream_split_routes, clicks.split_user_routes),
+    (sj.latest_user_upsert, lambda s, d: users.latest_per_user(s, d).where("user_name IS NOT NULL")),
+    (clicks.click_text_sink, lambda s, d: clicks.text_lines(read_clicks(s, d, "user_name", "url", "ts_ms"))),
+])
+def test_folder_tables_give_the_batch_answer(spark, folder_tables, stream, batch):
+    got, want = stream(spark, folder_tables), batch(spark, folder_tables)
+    columns = [c for c in want.columns if c in got.columns]
+    assert columns and spark_rows(got.select(columns)) == spark_rows(want.select(columns))
+
+
+@pytest.mark.parametrize("stream", [sj.stream_url_view_count, sj.stream_top_urls, sj.stream_window_uv, sj.stream_reconcile, sj.stream_late_url_counts,
+                                    sj.queue_click_ingest])
+def test_folder_tables_are_read(spark, folder_tables, sf0001, stream):
+    assert stream(spark, folder_tables).count() >= 0.9 * stream(spark, sf0001).count() > 0
+
+
+def test_missing_sink_lines_are_not_returned(spark, sf0001):
+    lines = clicks.text_lines(read_clicks(spark, sf0001, "user_name", "url", "ts_ms"))
+    files = lines.where("seq % 10 != 0").select("bucket", F.col("line").alias("value"))
+    assert sj.written_lines(lines, files).count() == files.count() < lines.count()
 
 
 def test_text_sink_lines_once_per_bucket(spark, sf0001, tmp_path):
@@ -119,11 +161,11 @@ def test_queue_ingest_lands_each_record_once(spark, sf0001, tmp_path):
 
 
 def test_latest_merge_is_idempotent_and_split_free(spark, sf0001):
-    clicks = read_clicks(spark, sf0001)
-    a, b = clicks.where(F.pmod("seq", F.lit(3)) == 0), clicks.where(F.pmod("seq", F.lit(3)) != 0)
-    once = sj.merge_latest(None, clicks)
+    rows = read_clicks(spark, sf0001)
+    a, b = rows.where(F.pmod("seq", F.lit(3)) == 0), rows.where(F.pmod("seq", F.lit(3)) != 0)
+    once = sj.merge_latest(None, rows)
     split = sj.merge_latest(sj.merge_latest(None, a), b)
-    again = sj.merge_latest(once, clicks)
+    again = sj.merge_latest(once, rows)
     assert spark_rows(once) == spark_rows(split) == spark_rows(again)
 
 
