@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickwork.session import ship_package
 
-SLICE_BYTES = 4 << 20
-BATCH_BYTES = 16 << 20
+SLICE_BYTES = 2 << 20
+BATCH_BYTES = 8 << 20
 BATCH_ROWS = 4096
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
