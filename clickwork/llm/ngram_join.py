@@ -182,13 +182,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     links = verify(led.union(members.where("doc != head").select("doc", "head")), docs, index, width, percent)
     found = connected(links)
 
-    # All that may link across components.  Members that did not link with
-    # their group's head take part on their own.
-    apart = _with_component(members.where("doc != head"), found, "doc").withColumnRenamed("of", "own")
-    apart = _with_component(apart, found, "head").where("own != of").select("doc", "head")
+    # All that may link across components.  Groups are expanded: a member can be
+    # similar to a document that its group's head isn't similar to.
+    apart = members.where("doc != head").select("doc", "head")
     lists = lists.drop("leader")
-    loose = lists.withColumnRenamed("doc", "head").join(apart, "head").select(*lists.columns)
-    lists = materialize(_with_component(lists.union(loose), found, "doc"), "prefix-lists")
+    expanded = lists.withColumnRenamed("doc", "head").join(apart, "head").select(*lists.columns)
+    lists = materialize(_with_component(lists.union(expanded), found, "doc"), "prefix-lists")
     sizes = lists.groupBy("shingle", "of").count().groupBy("shingle").agg(F.max(F.struct("count", "of"))["of"].alias("main"), F.count("of").alias("parts"))
     open_lists = lists.join(sizes.where("parts > 1"), "shingle").drop("parts")
     other = lists.select("shingle", *[F.col(c).alias(f"{c}2") for c in ("doc", "n", "at", "of")])
