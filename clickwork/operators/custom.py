@@ -24,11 +24,6 @@ from clickwork.plans.grouped import scan_groups, scan_keys
 from clickwork.plans.running import DEFAULT_ROWS_PER_BUCKET, plan_buckets
 
 
-def map_columns(df: DataFrame, fn: Callable[[DataFrame], list[Column]]) -> DataFrame:
-    """One row out per row, with columns built by ``fn`` (JVM-side)."""
-    return df.select(*fn(df))
-
-
 def map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """One row out per row, computed by a pandas function on Arrow batches."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

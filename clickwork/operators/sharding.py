@@ -1,8 +1,7 @@
 """Shard assignment: by key, pseudo-random, round robin, replicated, single.
 
-Each operator adds a ``shard`` column; :func:`partition_by_shard` then puts
-each shard's rows in one Spark partition, and a ``partitionBy("shard")``
-write gives one folder per shard.
+Each operator adds a ``shard`` column; a ``partitionBy("shard")`` write gives
+one folder per shard.
 """
 
 from __future__ import annotations
@@ -41,8 +40,3 @@ def shard_replicate(df: DataFrame, n: int = 8) -> DataFrame:
 def shard_single(df: DataFrame) -> DataFrame:
     """Every row on the first shard."""
     return df.withColumn("shard", F.lit(0))
-
-
-def partition_by_shard(df: DataFrame, n: int) -> DataFrame:
-    """Hash-partition by shard so each shard's rows share one partition."""
-    return df.repartition(n, "shard")

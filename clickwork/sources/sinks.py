@@ -24,15 +24,6 @@ def records_per_file(df: DataFrame, line_col: str = "line", max_bytes: int = ONE
     return max(1, max_bytes // (int(longest) + 1))
 
 
-def write_text_lines(df: DataFrame, path: str, bucket_col: str = "bucket",
-                     line_col: str = "line", max_bytes: int = ONE_GIB) -> None:
-    """Write UTF-8 lines into one folder per bucket, rolling files so that no
-    file passes ``max_bytes``."""
-    per_file = records_per_file(df, line_col, max_bytes)
-    (df.select(bucket_col, line_col).write.mode("overwrite").partitionBy(bucket_col)
-     .option("maxRecordsPerFile", per_file).text(path))
-
-
 def write_routes(df: DataFrame, path: str, route_col: str = "route") -> None:
     """One output folder per route."""
     write_table(df, path, partition_by=[route_col])

@@ -89,8 +89,3 @@ def read_stream(spark: SparkSession, base_dir: str, name: str,
     if files.getFileStatus(path).isDirectory():
         return reader.parquet(table_path(base_dir, name))
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
-
-
-def with_event_time(df: DataFrame, ms_col: str = "ts_ms", out: str = "event_ts") -> DataFrame:
-    """Add the event time as a TIMESTAMP (millisecond precision, UTC)."""
-    return df.withColumn(out, F.timestamp_millis(F.col(ms_col)))

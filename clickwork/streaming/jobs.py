@@ -153,24 +153,32 @@ def stream_window_uv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def user_click_count_stream(clicks: DataFrame, out: str, checkpoint: str,
                             state_partitions: int | None = None):
-    """Keep clicks per user up to date; each micro-batch replaces the table
-    with the current totals (a rerun of a batch writes the same totals)."""
+    """Keep clicks per user up to date: each micro-batch lands the counts that
+    it changed (a rerun of a batch replaces them); :func:`newest_rows` reads
+    the table."""
     counts = drop_copies(clicks).groupBy("user_name").agg(F.count(F.lit(1)).alias("cnt"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_table(batch.select("user_name", "cnt"), out)
+        sinks.write_table(batch.select("user_name", "cnt"), f"{out}/batch_id={batch_id}")
 
-    return run_available(counts.writeStream.outputMode("complete").foreachBatch(publish)
+    return run_available(counts.writeStream.outputMode("update").foreachBatch(publish)
                          .option("checkpointLocation", checkpoint),
                          state_partitions=state_partitions)
 
 
+def newest_rows(changes: DataFrame, key: str) -> DataFrame:
+    """An upsert table from the changes of each micro-batch (``batch_id``): per
+    ``key`` the row that landed last."""
+    rest = F.struct(*[c for c in changes.columns if c not in (key, "batch_id")])
+    return changes.groupBy(key).agg(F.max_by(rest, "batch_id").alias("row")).select(key, "row.*")
+
+
 def stream_user_click_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running clicks per user from the click stream."""
     work = new_work_dir(spark, "stream_user_counts")
     user_click_count_stream(click_stream(spark, base_dir), f"{work}/out", f"{work}/checkpoint",
                             state_partitions=_sized(spark, base_dir, "click_events"))
-    return spark.read.parquet(f"{work}/out")
+    return newest_rows(spark.read.parquet(f"{work}/out"), "user_name")
 
 
 def split_routes_stream(clicks: DataFrame, route_users: DataFrame, out: str, checkpoint: str,
@@ -240,7 +248,8 @@ def late_url_counts_stream(clicks: DataFrame, out: str, checkpoint: str, size_ms
     event time of all earlier clicks (earlier batches, kept in ``progress``,
     and earlier clicks of the batch) against the window's close plus the
     lateness.  Accepted clicks add to ``deltas``; touched windows get their
-    corrected totals in ``updates``; too-late clicks go to ``too_late``.
+    corrected totals in ``updates``, from those earlier deltas alone whose
+    windows can still be open; too-late clicks go to ``too_late``.
     Each output is written per batch id, so a re-run batch replaces its own
     output and nothing is repeated.
     """
@@ -248,14 +257,12 @@ def late_url_counts_stream(clicks: DataFrame, out: str, checkpoint: str, size_ms
     deduped = drop_copies(clicks)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        prior = None
-        try:
-            prog = spark.read.parquet(f"{out}/progress").where(F.col("batch_id") < batch_id)
-            prior = prog.agg(F.max("max_ts")).first()[0]
-        except Exception as err:
-            # No progress folder yet: this is the first batch.
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
+        prior, since = None, batch_id
+        if batch_id:
+            earlier = spark.read.parquet(f"{out}/progress").where(F.col("batch_id") < batch_id)
+            prior = earlier.agg(F.max("max_ts")).first()[0]
+            still_open = F.col("max_ts") >= F.lit(prior) - (size_ms + disorder_ms + lateness_ms)
+            since = earlier.where(still_open).agg(F.min("batch_id")).first()[0] or 0
         rows = batch.select("seq", "user_name", "url", "ts_ms").persist()
         scanned = running(rows, "seq", [Measure("_m", "max", F.col("ts_ms"))], inclusive=False)
         m = F.greatest(F.col("_m"), F.lit(prior).cast("bigint"))
@@ -274,7 +281,7 @@ def late_url_counts_stream(clicks: DataFrame, out: str, checkpoint: str, size_ms
         sinks.write_table(delta, f"{out}/deltas/{part}")
         sinks.write_table(rows.agg(F.max("ts_ms").alias("max_ts")), f"{out}/progress/{part}")
         key = F.struct("url", "window_start_ms")
-        current = (spark.read.parquet(f"{out}/deltas").where(F.col("batch_id") <= batch_id)
+        current = (spark.read.parquet(f"{out}/deltas").where(F.col("batch_id").between(since, batch_id))
                    .withColumn("_k", key)
                    .join(spark.read.parquet(f"{out}/deltas/{part}").select(key.alias("_k")),
                          on="_k", how="left_semi")
@@ -398,54 +405,27 @@ def queue_click_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return ok.select(*cols).unionByName(bad.select(*cols))
 
 
-def merge_latest(target: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch of clicks into a latest-click-per-user table.
+def latest_clicks(clicks: DataFrame) -> DataFrame:
+    """Per user, the click with the greatest ts_ms (smaller seq on ties).
 
-    The result keeps, per user, the click with the greatest ts_ms (smaller
-    seq on ties).  Taking a maximum is idempotent, so merging a batch again
-    changes nothing and any batch split gives the same table.
+    Taking a maximum is idempotent: the latest clicks of several batches give
+    the same table whatever the split, also when a batch is merged again.
     """
     best = F.struct(F.col("ts_ms"), (-F.col("seq")).alias("neg_seq"), F.col("url"))
-    rows = batch.where(F.col("user_name").isNotNull()).select("user_name", "url", "ts_ms", "seq")
-    if target is not None:
-        rows = rows.unionByName(target.select("user_name", "url", "ts_ms", "seq"))
-    return (rows.groupBy("user_name").agg(F.max(best).alias("b"))
+    return (clicks.where(F.col("user_name").isNotNull()).groupBy("user_name").agg(F.max(best).alias("b"))
             .select("user_name", F.col("b.url").alias("url"), F.col("b.ts_ms").alias("ts_ms"),
-                     (-F.col("b.neg_seq")).alias("seq")))
-
-
-def latest_table_version(spark: SparkSession, table: str, before: int | None = None) -> str | None:
-    """Path of the newest complete version of a versioned table."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return None
-    versions = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
-                status.getPath(), "_SUCCESS")):
-            v = int(name[2:])
-            if before is None or v < before:
-                versions.append(v)
-    return f"{table}/v={max(versions)}" if versions else None
+                    (-F.col("b.neg_seq")).alias("seq")))
 
 
 def upsert_latest_stream(clicks: DataFrame, table: str, checkpoint: str,
                          state_partitions: int | None = None):
-    """Merge each micro-batch into a versioned latest-click table.
+    """Land each micro-batch's latest click per user in ``table``.
 
-    Batch ``n`` writes version ``v=n`` from the newest complete earlier
-    version; a re-run of batch ``n`` rewrites the same version.
+    A re-run of a batch replaces its own rows, and a batch never rewrites those
+    of others; :func:`latest_clicks` merges them when the table is read.
     """
-    spark = clicks.sparkSession
-
     def merge(batch: DataFrame, batch_id: int) -> None:
-        prev = latest_table_version(spark, table, before=batch_id)
-        target = spark.read.parquet(prev) if prev else None
-        sinks.write_table(merge_latest(target, batch), f"{table}/v={batch_id}")
+        sinks.write_table(latest_clicks(batch), f"{table}/batch_id={batch_id}")
 
     return run_available(clicks.writeStream.foreachBatch(merge)
                          .option("checkpointLocation", checkpoint),
@@ -458,7 +438,7 @@ def latest_user_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     upsert_latest_stream(read_stream(spark, base_dir, "click_events"), f"{work}/table",
                          f"{work}/checkpoint",
                          state_partitions=_sized(spark, base_dir, "click_events"))
-    return spark.read.parquet(latest_table_version(spark, f"{work}/table"))
+    return latest_clicks(spark.read.parquet(f"{work}/table"))
 
 
 # --------------------------------------------------------------------------
@@ -469,13 +449,16 @@ def event_time_timers_stream(clicks: DataFrame, out: str, checkpoint: str,
                              delay_ms: int = 10_000, disorder_ms: int = 2_000,
                              state_partitions: int | None = None):
     """Arrival rows and follow-ups once the watermark passes click time plus
-    the delay, per user, on the click stream."""
+    the delay, per user, on the click stream.
+
+    Clicks behind the watermark count as well: the keyed step doesn't get the
+    time column by which Spark would drop them.
+    """
     from clickwork.jobs.custom import FollowUp
     from clickwork.streaming.keyed import keyed_process_stream
 
-    deduped = (clicks.withWatermark("event_ts", f"{disorder_ms} milliseconds")
-               .dropDuplicatesWithinWatermark(["seq"]))
-    rows = keyed_process_stream(deduped.select("seq", "user_name", "ts_ms", "event_ts"),
+    deduped = drop_copies(clicks).withWatermark("event_ts", f"{disorder_ms} milliseconds")
+    rows = keyed_process_stream(deduped.select("seq", "user_name", "ts_ms"),
                                 "user_name", lambda: FollowUp(delay_ms),
                                 "kind STRING, user_name STRING, seq BIGINT, time_ms BIGINT",
                                 delay=None)
@@ -497,36 +480,6 @@ def stream_event_time_timers(spark: SparkSession, base_dir: str) -> DataFrame:
             .where(~((F.col("kind") == "arrival") & (F.col("seq") < 0))))
 
 
-def reconcile_stateful_stream(payments: DataFrame, out: str, checkpoint: str,
-                              timeout_ms: int = 5000,
-                              state_partitions: int | None = None):
-    """The one-waiting-record matching state machine on the tagged payment
-    stream, with its timers as event-time timers."""
-    from clickwork.operators.keyed import STATEFUL_OUTCOME_SCHEMA, PaymentMatcher
-    from clickwork.streaming.keyed import keyed_process_stream
-
-    rows = keyed_process_stream(payments, "order_id", lambda: PaymentMatcher(timeout_ms),
-                                STATEFUL_OUTCOME_SCHEMA, delay="1 millisecond")
-    return run_available(rows.writeStream.outputMode("append").format("parquet")
-                         .option("path", out).option("checkpointLocation", checkpoint),
-                         state_partitions=state_partitions)
-
-
-def stream_reconcile_stateful(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stateful payment matching with both feeds read as streams."""
-    from clickwork.operators.reconcile import tagged_payments
-
-    work = new_work_dir(spark, "stream_stateful")
-    tables = ["app_payments", "gateway_payments"]
-    ends = [_payment_marker(spark, f"{work}/end_{t}", t) for t in tables]
-    app, gw = (read_stream(spark, base_dir, t).unionByName(e.stream) for t, e in zip(tables, ends))
-    tagged = tagged_payments(app, gw).select("side", "seq", "order_id", "ts_ms") \
-        .withColumn("event_ts", F.timestamp_millis("ts_ms"))
-    size = _sized(spark, base_dir, *tables)
-    replay(lambda: reconcile_stateful_stream(tagged, f"{work}/out", f"{work}/checkpoint", state_partitions=size), *ends)
-    return spark.read.parquet(f"{work}/out").where(F.col("order_id") != END_MARKER_ID)
-
-
 def processing_time_timers_stream(clicks: DataFrame, out: str, checkpoint: str,
                                   delay_ms: int = 10_000, trigger: str = "1 second"):
     """Arrival rows and wall-clock follow-ups ``delay_ms`` later, per user, on

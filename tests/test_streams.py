@@ -51,7 +51,7 @@ def test_user_counts_survive_restart_and_late_copies(spark, parts, tmp_path, sf0
     for i in (2, 3):
         _publish(parts, i, live)
     sj.user_click_count_stream(_stream_dir(spark, live), out, ck)   # restart
-    got = spark_rows(spark.read.parquet(out))
+    got = spark_rows(sj.newest_rows(spark.read.parquet(out), "user_name"))
     want = spark_rows(metrics.user_click_count(read_clicks(spark, sf0001)))
     assert got == want
 
@@ -70,6 +70,9 @@ def test_late_counts_stream_is_exact_across_batches(spark, parts, tmp_path, sf00
     assert spark_rows(side) == spark_rows(lateness.late_side_output(routed).select("seq"))
     batches = spark.read.parquet(f"{out}/progress").select("batch_id").distinct().count()
     assert batches == 4
+    # The last correction of each window is its count.
+    updates = spark.read.parquet(f"{out}/updates").groupBy("url", "window_start_ms", "window_end_ms")
+    assert got == spark_rows(updates.agg(F.max_by("cnt", "batch_id")))
 
 
 def test_windows_emitted_once_after_restart(spark, parts, tmp_path, sf0001):
@@ -163,9 +166,9 @@ def test_queue_ingest_lands_each_record_once(spark, sf0001, tmp_path):
 def test_latest_merge_is_idempotent_and_split_free(spark, sf0001):
     rows = read_clicks(spark, sf0001)
     a, b = rows.where(F.pmod("seq", F.lit(3)) == 0), rows.where(F.pmod("seq", F.lit(3)) != 0)
-    once = sj.merge_latest(None, rows)
-    split = sj.merge_latest(sj.merge_latest(None, a), b)
-    again = sj.merge_latest(once, rows)
+    once = sj.latest_clicks(rows)
+    split = sj.latest_clicks(sj.latest_clicks(a).unionByName(sj.latest_clicks(b)))
+    again = sj.latest_clicks(once.unionByName(rows.select(once.columns)))
     assert spark_rows(once) == spark_rows(split) == spark_rows(again)
 
 
@@ -180,18 +183,13 @@ def test_stream_timers_fire_every_batch_timer(spark, sf0001):
     assert rows.where("kind = 'arrival'").count() == read_clicks(spark, sf0001, "seq").count()
 
 
-def test_stream_stateful_reconcile_laws(spark, sf0001):
-    from clickwork.sources.tables import read_payments
-
-    rows = sj.stream_reconcile_stateful(spark, sf0001)
-    app, gw = read_payments(spark, sf0001)
-    seqs = rows.select(F.explode(F.array("app_seq", "gateway_seq")).alias("seq")) \
-        .where("seq IS NOT NULL")
-    assert seqs.count() == seqs.distinct().count()          # a record is reported once
-    known = app.select("seq", "order_id").unionByName(gw.select("seq", "order_id"))
-    for side in ("app_seq", "gateway_seq"):
-        pairs = rows.where(F.col(side).isNotNull()).select(F.col(side).alias("seq"), "order_id")
-        assert pairs.join(known, ["seq", "order_id"], "left_anti").count() == 0
+def test_stream_timers_keep_clicks_behind_the_watermark(spark, parts, tmp_path, sf0001):
+    live, out, ck = (str(tmp_path / name) for name in ("live", "out", "ck"))
+    for i in (2, 0, 1):  # the newest clicks first
+        _publish(parts, i, live)
+        sj.event_time_timers_stream(_stream_dir(spark, live), out, ck)
+    arrivals = spark.read.parquet(out).where("kind = 'arrival'").select("seq")
+    assert spark_rows(arrivals) == spark_rows(read_clicks(spark, sf0001, "seq").select("seq"))
 
 
 def test_wall_clock_timers_fire(spark, parts, tmp_path):
