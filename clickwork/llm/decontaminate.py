@@ -162,10 +162,13 @@ def _marker(shared: Broadcast, keep_text: bool):
 def _remover(shared: Broadcast):
     def work(batches):
         for whole in batches:
+            start = 0
             for batch in slices([whole]):
                 words, first = hash_words(batch["text"], ALPHANUMERIC)
                 hit = np.searchsorted(np.sort(match(words, first, shared.value)[0]), first)
-                yield batch.filter(pa.array(np.diff(hit) == 0))
+                # Filter the rows as they came: a null text stays null.
+                yield whole.slice(start, len(batch)).filter(pa.array(np.diff(hit) == 0))
+                start += len(batch)
 
     return work
 

@@ -83,8 +83,8 @@ def test_benchmark_passages(spark, docs, monkeypatch, block_words):
         assert row["n_items"] == len(ids.split(",")) * bool(ids)
     longest = {r["doc_id"]: r["longest"] for r in found.collect()}
     assert longest[7 * 3] == 11 and longest[9 * 3] == 10 and longest[0] == 0
-    clean = {r["doc_id"] for r in decontaminate.remove_contaminated(docs.withColumn("items", F.lit(1)), bench).collect()}
-    assert clean == {i for i, r in got.items() if not r["contaminated"]}
+    clean = {r["doc_id"]: r["text"] for r in decontaminate.remove_contaminated(docs.withColumn("items", F.lit(1)), bench).collect()}
+    assert clean == {i: TEXTS[i // 3] for i, r in got.items() if not r["contaminated"]}
     nothing = decontaminate.report(decontaminate.find_passages(docs, bench.limit(0)))
     assert nothing.where("contaminated").count() == 0 and nothing.count() == len(TEXTS)
 
