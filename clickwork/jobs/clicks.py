@@ -91,16 +91,20 @@ def queue_values(clicks: DataFrame) -> DataFrame:
                                          F.col("ts_ms").cast("string")).alias("value"))
 
 
-def click_queue_sink(spark: SparkSession, base_dir: str, bootstrap_servers: str | None = None,
-                     topic: str = "clicks_out") -> DataFrame:
+def click_queue_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """Queue messages ``user-millis`` with no key, one per distinct click.
 
-    With ``bootstrap_servers`` the messages are also published to ``topic``.
+    They are published when the session names brokers, a topic and a lasting
+    checkpoint folder in ``spark.clickwork.queue.servers``, ``.topic`` and
+    ``.checkpoint``; a later run then sends only clicks that are new.
     """
-    messages = queue_values(read_clicks(spark, base_dir, "user_name", "ts_ms"))
-    if bootstrap_servers:
-        sinks.publish_batch(messages, bootstrap_servers, topic)
-    return messages
+    from clickwork.streaming.jobs import publish_clicks
+    from clickwork.streaming.streams import click_stream
+
+    if servers := spark.conf.get("spark.clickwork.queue.servers", None):
+        topic, checkpoint = (spark.conf.get(f"spark.clickwork.queue.{name}") for name in ("topic", "checkpoint"))
+        publish_clicks(click_stream(spark, base_dir), servers, topic, checkpoint)
+    return queue_values(read_clicks(spark, base_dir, "user_name", "ts_ms"))
 
 
 def queue_replay_audit(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -35,15 +35,9 @@ def queue_messages(df: DataFrame, value: str = "value") -> DataFrame:
                      F.encode(F.col(value), "UTF-8").alias("value"))
 
 
-def publish_batch(df: DataFrame, bootstrap_servers: str, topic: str) -> None:
-    """Publish a batch of rows to a queue topic (at least once)."""
-    (queue_messages(df).write.format("kafka")
-     .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save())
-
-
-def publish_stream(df: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str):
-    """Publish a stream to a queue topic; the checkpoint resumes after a restart
-    without losing messages (a failed batch may be sent again)."""
+def queue_writer(df: DataFrame, servers: str, topic: str, checkpoint: str):
+    """A writer of a stream's ``value`` to a queue topic; the checkpoint resumes
+    after a restart without losing messages (a failed batch may be sent again)."""
     return (queue_messages(df).writeStream.format("kafka")
-            .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic)
-            .option("checkpointLocation", checkpoint).start())
+            .option("kafka.bootstrap.servers", servers).option("topic", topic)
+            .option("checkpointLocation", checkpoint))

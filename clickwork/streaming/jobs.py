@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwork.functions import floor_to
-from clickwork.jobs.clicks import text_lines
+from clickwork.jobs.clicks import queue_values, text_lines
 from clickwork.operators.transforms import route_clicks
 from clickwork.plans.running import Measure, running
 from clickwork.session import new_work_dir
 from clickwork.sources import sinks
-from clickwork.sources.queue import RECORD_KEY, decode_clicks
+from clickwork.sources.queue import RECORD_KEY, decode_clicks, read_kafka_stream
 from clickwork.sources.tables import read_clicks, read_stream, read_table, table_path
 from clickwork.streaming.streams import (
     END_MARKER_ID,
@@ -390,6 +390,17 @@ def queue_ingest_stream(records: DataFrame, out: str, checkpoint: str,
                          state_partitions=state_partitions)
 
 
+def ingest_queue(spark: SparkSession, servers: str, topics: str, out: str, checkpoint: str):
+    """Land what has arrived in ``topics`` since the checkpoint (at first, what
+    arrives from now on)."""
+    return queue_ingest_stream(read_kafka_stream(spark, servers, topics), out, checkpoint)
+
+
+def publish_clicks(clicks: DataFrame, servers: str, topic: str, checkpoint: str):
+    """Send each click of the stream to a queue topic as ``user-millis``."""
+    return run_available(sinks.queue_writer(queue_values(drop_copies(clicks)), servers, topic, checkpoint))
+
+
 def queue_click_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Queue records read as a stream, decoded, landed once each."""
     work = new_work_dir(spark, "queue_ingest")

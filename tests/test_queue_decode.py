@@ -57,3 +57,12 @@ def test_decode_matches_rules(spark, folder):
             for r in records.collect()}
     assert got == want
     assert {s for *_, s in got.values()} >= {"ok", "undecodable"}
+
+
+def test_published_records_have_text_values_and_no_key(spark):
+    from clickwork.jobs.clicks import queue_values
+    from clickwork.sources.sinks import queue_messages
+
+    clicks = spark.createDataFrame([(1, "zoë", 1000), (2, None, -5)], "seq long, user_name string, ts_ms long")
+    rows = queue_messages(queue_values(clicks)).collect()
+    assert {(r.key, bytes(r.value)) for r in rows} == {(None, "zoë-1000".encode()), (None, b"null--5")}
