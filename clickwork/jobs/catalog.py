@@ -49,6 +49,8 @@ JOBS = {
     "most_active_user": users.most_active_user,
     "most_active_user_running": users.most_active_user_running,
     "user_activity_summary": users.user_activity_summary,
+    "user_sessions": users.user_sessions,
+    "page_transitions": users.page_transitions,
     "shard_by_key": users.shard_by_key,
     "shard_random": users.shard_random,
     "shard_round_robin": users.shard_round_robin,
@@ -71,6 +73,7 @@ JOBS = {
     "reconcile_outcomes": payments.reconcile_outcomes,
     "reconcile_stateful": payments.reconcile_stateful,
     "reconcile_daily_summary": payments.reconcile_daily_summary,
+    "missing_payment_followup": payments.missing_payment_followup,
     "duplicate_payment_report": payments.duplicate_payment_report,
     "gateway_status_audit": payments.gateway_status_audit,
     # streams

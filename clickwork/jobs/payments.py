@@ -39,6 +39,13 @@ def reconcile_stateful(spark: SparkSession, base_dir: str) -> DataFrame:
     return keyed.reconcile_stateful(app, gw, 5000)
 
 
+def missing_payment_followup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each record without a partner, the other side's nearest such record
+    of the same order, however far apart."""
+    app, gw = read_payments(spark, base_dir)
+    return reconcile.nearest_unmatched(reconcile.unmatched(app, gw, reconcile.matched_pairs(app, gw)))
+
+
 def duplicate_payment_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order ids repeated on one side."""
     app, gw = read_payments(spark, base_dir)

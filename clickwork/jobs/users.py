@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickwork.operators import metrics, sharding
+from clickwork.operators import metrics, sharding, visits
 from clickwork.sources.tables import read_clicks, read_deliveries
 
 
@@ -46,6 +46,16 @@ def user_activity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.user_activity_summary(clicks)
 
 
+def user_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's visits, parted by half an hour without a click."""
+    return visits.user_sessions(read_deliveries(spark, base_dir, "user_name", "url", "ts_ms"))
+
+
+def page_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often one page follows another within a visit."""
+    return visits.page_transitions(read_deliveries(spark, base_dir, "user_name", "url", "ts_ms"))
+
+
 def shard_by_key(spark: SparkSession, base_dir: str, n: int = 64) -> DataFrame:
     """Shard clicks so that one user's clicks share a shard."""
     return sharding.shard_by_key(read_clicks(spark, base_dir, "user_name"), "user_name", n)\

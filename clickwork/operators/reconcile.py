@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clickwork.functions import day_start
 from clickwork.plans.materialize import materialize
+from clickwork.plans.running import DEFAULT_ROWS_PER_BUCKET, Measure, running
 
 TOLERANCE_MS = 5000
 
@@ -53,6 +54,31 @@ def unmatched(app: DataFrame, gateway: DataFrame, pairs: DataFrame,
     return a.unionByName(g).withColumn("due_ms", F.col("ts_ms") + F.lit(tolerance_ms))
 
 
+def nearest_unmatched(lone: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Each row of :func:`unmatched` with the nearest one of the other side and
+    the same order (of two equally near the earlier, then the smaller seq).
+
+    The nearest record before and after are running values in order of time, so
+    an order id that recurs all day forms no pairs.
+    """
+    columns = ["side", "seq", "order_id", "ts_ms"]
+    rows = materialize(lone.select(*columns, (-F.col("ts_ms")).alias("back_ms")), "unmatched")
+
+    def last_of_other_side(rows: DataFrame, order: str, out: str) -> DataFrame:
+        place = F.struct(order, (-F.col("seq")).alias("back_seq"))
+        sides = [Measure(f"_{side}", "max", F.when(F.col("side") == side, place)) for side in ("app", "gateway")]
+        found = running(rows, [order, "side", "seq"], sides, ["order_id"], rows_per_bucket=rows_per_bucket)
+        return found.withColumn(out, F.when(F.col("side") == "app", F.col("_gateway")).otherwise(F.col("_app"))).drop("_app", "_gateway")
+
+    found = materialize(last_of_other_side(rows, "ts_ms", "earlier"), "unmatched")
+    found = last_of_other_side(found, "back_ms", "later")
+    before, after = F.col("earlier.ts_ms") - F.col("ts_ms"), -F.col("later.back_ms") - F.col("ts_ms")
+    first = after.isNull() | (-before <= after)
+    gap = F.when(first, before).otherwise(after)
+    return found.select(*columns, F.when(first, -F.col("earlier.back_seq")).otherwise(-F.col("later.back_seq")).alias("partner_seq"),
+                        (F.col("ts_ms") + gap).alias("partner_ts_ms"), gap.alias("gap_ms"))
+
+
 def outcomes(app: DataFrame, gateway: DataFrame,
              tolerance_ms: int = TOLERANCE_MS) -> DataFrame:
     """Every matched pair and every record left without a partner."""
