@@ -85,6 +85,7 @@ JOBS = {
     "stream_reconcile": streams.stream_reconcile,
     "stream_split_routes": streams.stream_split_routes,
     "queue_click_ingest": streams.queue_click_ingest,
+    "queue_page_view_feed": streams.queue_page_view_feed,
     "latest_user_upsert": streams.latest_user_upsert,
     "stream_event_time_timers": streams.stream_event_time_timers,
     # caller-supplied logic

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickwork.functions import floor_to
+from clickwork.functions import floor_to, java_timestamp_text
 from clickwork.jobs.clicks import queue_values, text_lines
 from clickwork.operators.transforms import route_clicks
 from clickwork.plans.running import Measure, running
@@ -166,11 +166,11 @@ def user_click_count_stream(clicks: DataFrame, out: str, checkpoint: str,
                          state_partitions=state_partitions)
 
 
-def newest_rows(changes: DataFrame, key: str) -> DataFrame:
+def newest_rows(changes: DataFrame, *keys: str) -> DataFrame:
     """An upsert table from the changes of each micro-batch (``batch_id``): per
-    ``key`` the row that landed last."""
-    rest = F.struct(*[c for c in changes.columns if c not in (key, "batch_id")])
-    return changes.groupBy(key).agg(F.max_by(rest, "batch_id").alias("row")).select(key, "row.*")
+    ``keys`` the row that landed last."""
+    rest = F.struct(*[c for c in changes.columns if c not in (*keys, "batch_id")])
+    return changes.groupBy(*keys).agg(F.max_by(rest, "batch_id").alias("row")).select(*keys, "row.*")
 
 
 def stream_user_click_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -416,6 +416,53 @@ def queue_click_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return ok.select(*cols).unionByName(bad.select(*cols))
 
 
+def page_view_feed_stream(records: DataFrame, out: str, checkpoint: str, servers: str | None = None, topic: str | None = None,
+                          size_ms: int = 10_000, state_partitions: int | None = None):
+    """Count page views per url and window from queue records, however late.
+
+    Each micro-batch lands the counts that it changed, with the message for
+    each, in ``out`` (:func:`newest_rows` reads the table), and sends the
+    messages to ``topic`` if one is given.  A batch that runs again sends the
+    same messages again.
+    """
+    spark = records.sparkSession
+    clicks = decode_clicks(records.where("topic = 'clicks'").dropDuplicates(RECORD_KEY)).where("status = 'ok'")
+    start = floor_to("ts_ms", size_ms)
+    counts = (clicks.groupBy("url", start.alias("window_start_ms"), (start + size_ms).alias("window_end_ms"))
+              .agg(F.count(F.lit(1)).alias("cnt")))
+    message = F.concat(F.lit("UrlViewCount{url='"), "url", F.lit("', count="), F.col("cnt").cast("string"),
+                       F.lit(", windowStart="), java_timestamp_text("window_start_ms"),
+                       F.lit(", windowEnd="), java_timestamp_text("window_end_ms"), F.lit("}"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        path = f"{out}/batch_id={batch_id}"
+        sinks.write_table(batch.withColumn("value", message), path)
+        if topic:
+            (sinks.queue_messages(spark.read.parquet(path)).write.format("kafka")
+             .option("kafka.bootstrap.servers", servers).option("topic", topic).save())
+
+    return run_available(counts.writeStream.outputMode("update").foreachBatch(publish)
+                         .option("checkpointLocation", checkpoint),
+                         state_partitions=state_partitions)
+
+
+def feed_page_views(spark: SparkSession, servers: str, topic: str, out_topic: str, out: str, checkpoint: str):
+    """Turn what arrived in the queue's ``topic`` since the checkpoint (at first,
+    what arrives from now on) into page-view messages in ``out_topic``."""
+    records = read_kafka_stream(spark, servers, topic).withColumn("topic", F.lit("clicks"))
+    return page_view_feed_stream(records, out, checkpoint, servers, out_topic)
+
+
+def queue_page_view_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Page views per URL and window from the stored queue records, with the
+    last message for each."""
+    work = new_work_dir(spark, "page_view_feed")
+    page_view_feed_stream(read_stream(spark, base_dir, "click_messages"), f"{work}/out", f"{work}/checkpoint",
+                          state_partitions=_sized(spark, base_dir, "click_messages"))
+    newest = newest_rows(spark.read.parquet(f"{work}/out"), "url", "window_start_ms")
+    return newest.select("url", "window_start_ms", "window_end_ms", "cnt", "value")
+
+
 def latest_clicks(clicks: DataFrame) -> DataFrame:
     """Per user, the click with the greatest ts_ms (smaller seq on ties).
 
