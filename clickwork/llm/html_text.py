@@ -5,13 +5,14 @@ Each block passes points for its length and commas to its container, and half
 of them to the next one out; points are discounted by the share of link text.
 The container with most points is the article, together with siblings that
 score well.  What is marked as a menu, advert, form, comment section and the
-like never becomes a block.
+like is left out, unless it is a container that holds the article.
 """
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -22,16 +23,36 @@ from clickwork.llm.arrow_text import map_text, slices
 #: Elements whose content is never part of an article.
 DROPPED = frozenset("head script style noscript template svg math canvas iframe object audio video nav header footer aside form "
                     "button select textarea input dialog menu".split())
-#: Words in class, id or role that mark such content.
+#: Names in class, id or role that mark such content.
 MARKED = frozenset("ad ads adbox advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr "
                    "notice notices alert popup modal overlay paywall nav navbar navigation menu breadcrumb breadcrumbs sidebar aside "
                    "complementary contentinfo header masthead footer comment comments respond replies disqus share sharing social related "
                    "recommended newsletter subscribe subscription signup login search pagination pager widget toolbar skip".split())
+#: What such names are combined with, as in "site-footer" or "comment-list".
+PLACES = frozenset("site area list box bar container wrapper wrap inner outer buttons icons links posts left right top bottom".split())
 CONTAINERS = frozenset("html body main article section div td th table tbody thead tfoot tr ul ol dl blockquote figure details fieldset center".split())
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre address figcaption caption summary hr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: A start of the first kind ends an open element of the second kind.
-ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+#: Elements whose start ends an open paragraph.
+BLOCKS = CONTAINERS | PARAGRAPHS | frozenset("nav header footer aside form menu dialog".split())
+ROWS = frozenset("tbody thead tfoot tr td th".split())
+#: A start of the first kind ends open elements of the second kind.
+ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th", "caption"}} | dict.fromkeys(("tbody", "thead", "tfoot"), ROWS | {"caption"})
+#: What may stand in a head; anything else ends it.
+IN_HEAD = frozenset("title meta link style script noscript base template".split())
+#: An end tag in one of these doesn't end an element around it, unless it is one of a table or of the whole page or article.
+CLOSED = frozenset("table td th caption template object select".split())
+THROUGH = ROWS | frozenset("table caption html body main article".split())
+#: Never dropped for their names.
+KEPT = frozenset("html body main article h1 h2 h3 h4 h5 h6 th caption".split())
+
+
+@lru_cache(1 << 14)
+def _is_mark(name: str) -> bool:
+    """Whether all of a class or id says that it is no part of an article:
+    "sidebar" and "sidebar-left" do, "has-sidebar" and "related-work" don't."""
+    parts = {part for part in re.split(r"[\W\d_]+", name) if len(part) > 1}
+    return bool(parts & MARKED) and parts <= MARKED | PLACES
 
 
 @dataclass
@@ -39,6 +60,8 @@ class Container:
     tag: str
     parent: int
     first: int
+    marked: bool = False
+    within: str = ""  # "article" in or at such an element, else "main" in or at one
     stop: int = -1
     points: float = 0.0
     length: int = 0
@@ -51,92 +74,105 @@ class _Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[str] = []
+        self.places: list[tuple[int, int]] = []  # each block's container and length of link text
         self.containers = [Container("page", -1, 0)]
-        self.open = [("page", 0)]  # tag, and the container that it opened or lies in
-        self.dropped: list[str] = []  # open elements from a dropped one on
+        # Tag, the container that it opened or lies in, and whether its text is left out.
+        self.open = [("page", 0, False)]
         self.text: list[str] = []
         self.linked = 0
         self.in_link = False
 
     def flush(self) -> None:
-        """End the current block and pass its points on."""
+        """End the current block."""
         text = " ".join("".join(self.text).split())
         if text:
-            at = self.open[-1][1]
-            points = 1 + text.count(",") + min(len(text) / 100, 3)
-            for share in (1, 0.5):
-                if at >= 0:
-                    self.containers[at].points += share * points
-                    at = self.containers[at].parent
-            at = self.open[-1][1]
-            while at >= 0:
-                self.containers[at].length += len(text)
-                self.containers[at].links += min(self.linked, len(text))
-                at = self.containers[at].parent
+            self.places.append((self.open[-1][1], min(self.linked, len(text))))
             self.blocks.append(text)
         self.text, self.linked, self.in_link = [], 0, False
 
     def close_to(self, depth: int) -> None:
         self.flush()
         while len(self.open) > depth:
-            tag, at = self.open.pop()
-            if tag in CONTAINERS:
-                self.containers[at].stop = len(self.blocks)
+            # The last element to close in a container is the container.
+            self.containers[self.open.pop()[1]].stop = len(self.blocks)
+
+    def end_implied(self, tag: str) -> None:
+        """Close what the start of ``tag`` ends without an end tag."""
+        if tag == "body" or self.open[-1][0] == "head" and tag not in IN_HEAD:
+            for depth, (above, _, _) in enumerate(self.open):
+                if above == "head":
+                    self.close_to(depth)
+                    break
+        if tag not in BLOCKS:
+            return
+        for depth in range(len(self.open) - 1, 0, -1):
+            above = self.open[depth][0]
+            if above == "p" or above in ENDS.get(tag, ()):
+                self.close_to(depth)
+                if tag not in ENDS:
+                    break
+            elif above in BLOCKS or above in DROPPED:
+                break
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.dropped:
+        self.end_implied(tag)
+        _, at, left_out = self.open[-1]
+        if left_out:
             if tag not in VOID:
-                self.dropped.append(tag)
+                self.open.append((tag, at, True))
             return
         if tag in ("br", "wbr", "img"):
             self.text.append(" " if tag != "wbr" else "")
             return
         named = dict(attrs)
-        words = set(re.split(r"[^a-z]+", " ".join(filter(None, map(named.get, ("class", "id", "role")))).lower()))
-        out = tag in DROPPED or words & MARKED and tag not in ("html", "body", "main", "article") or "hidden" in named or named.get("aria-hidden") == "true"
+        names = " ".join(filter(None, map(named.get, ("class", "id", "role")))).lower().split()
+        marked = tag not in KEPT and any(map(_is_mark, names)) or tag not in ("html", "body") and ("hidden" in named or named.get("aria-hidden") == "true")
+        within = self.containers[at].within
         block = tag in CONTAINERS or tag in PARAGRAPHS
         if block or tag in DROPPED:
             self.flush()
-            for depth in range(len(self.open) - 1, 0, -1):
-                above = self.open[depth][0]
-                if above in ENDS.get(tag, ()) or above in PARAGRAPHS - {"li", "dt", "dd"}:
-                    self.close_to(depth)
-                    break
-                if above in CONTAINERS - {"td", "th", "tr"} or tag not in ENDS:
-                    break
-        if out:
-            if tag not in VOID:
-                self.dropped.append(tag)
+        if tag in VOID:
+            return
+        if tag == "form" or tag == "header" and within or block and (marked or tag in CONTAINERS):
+            # Whether a marked element holds the article shows at the page's end.
+            self.containers.append(Container(tag, at, len(self.blocks), marked or tag == "form", tag if tag == "article" or tag == "main" and not within else within))
+            self.open.append((tag, len(self.containers) - 1, False))
+        elif marked or tag in DROPPED:
+            self.open.append((tag, at, True))
         elif tag == "a":
             self.in_link = True
-        elif tag in CONTAINERS:
-            self.containers.append(Container(tag, self.open[-1][1], len(self.blocks)))
-            self.open.append((tag, len(self.containers) - 1))
-        elif block and tag not in VOID:
-            self.open.append((tag, self.open[-1][1]))
+        elif block:
+            self.open.append((tag, at, False))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
+        # Only drawings and formulas, and elements in them, can end themselves.
+        if tag not in ("svg", "math") and not (self.open[-1][2] and any(above in ("svg", "math") for above, _, _ in self.open)):
+            self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.dropped:
-            if tag in self.dropped:
-                while self.dropped.pop() != tag:
-                    pass
-            elif tag in ("body", "html", "article", "main"):
-                # The dropped element was never closed.
-                self.dropped.clear()
-                self.handle_endtag(tag)
-        elif tag == "a":
-            self.in_link = False
-        elif tag in CONTAINERS or tag in PARAGRAPHS:
-            for depth in range(len(self.open) - 1, 0, -1):
-                if self.open[depth][0] == tag:
-                    return self.close_to(depth)
-            self.flush()
+        block = tag in BLOCKS or tag in DROPPED
+        for depth in range(len(self.open) - 1, 0, -1):
+            above = self.open[depth][0]
+            if above == tag:
+                if block:
+                    self.close_to(depth)
+                else:
+                    del self.open[depth:]
+                return
+            if above in BLOCKS if not block else above in CLOSED and tag not in THROUGH:
+                break
+        if tag in ("html", "body"):
+            self.close_to(1)
+        elif not self.open[-1][2]:
+            if tag == "a":
+                self.in_link = False
+            elif block:
+                self.flush()
 
     def handle_data(self, data: str) -> None:
-        if not self.dropped:
+        if self.open[-1][0] == "head" and data.strip():
+            self.close_to(len(self.open) - 1)
+        if not self.open[-1][2]:
             self.text.append(data)
             if self.in_link:
                 self.linked += len(data.strip())
@@ -144,7 +180,42 @@ class _Page(HTMLParser):
     def finish(self) -> None:
         self.close()
         self.close_to(0)
-        self.containers[0].stop = len(self.blocks)
+        self.drop_marked()
+        for text, (at, linked) in zip(self.blocks, self.places, strict=True):
+            if text:
+                every = self.containers
+                every[at].length += len(text)
+                every[at].links += linked
+                points = 1 + text.count(",") + min(len(text) / 100, 3)
+                every[at].points += points
+                if at:
+                    every[every[at].parent].points += points / 2
+        for x in self.containers[:0:-1]:
+            self.containers[x.parent].length += x.length
+            self.containers[x.parent].links += x.links
+
+    def drop_marked(self) -> None:
+        """Empty the blocks of marked containers, but not of those around the
+        page's article: the article or main element with most text, if that is
+        more than all text outside of marked containers.  An article in another
+        one is a comment or a teaser."""
+        every = self.containers
+        if not any(x.marked for x in every):
+            return
+        own = [0] * len(every)
+        for text, (at, linked) in zip(self.blocks, self.places, strict=True):
+            own[at] += len(text) - linked
+        for k in range(len(every) - 1, 0, -1):
+            if not every[k].marked:
+                own[every[k].parent] += own[k]
+        found = max((k for k, x in enumerate(every) if x.tag in ("article", "main") and not x.marked and every[x.parent].within != "article"), key=own.__getitem__, default=0)
+        at = found if own[found] > own[0] else 0
+        while at > 0:
+            every[at].marked = False
+            at = every[at].parent
+        for x in every[1:]:
+            x.marked |= every[x.parent].marked
+        self.blocks = ["" if every[at].marked else text for text, (at, _) in zip(self.blocks, self.places, strict=True)]
 
 
 def _score(x: Container) -> float:
@@ -178,7 +249,7 @@ def main_text(html: str | None) -> str:
     if every[best].tag not in ("article", "main"):
         least = max(10.0, 0.2 * _score(every[best]))
         kept += [(x.first, x.stop) for k, x in enumerate(every) if k and k != best and x.parent == every[best].parent and _score(x) >= least]
-    return "\n\n".join(block for first, stop in sorted(kept) for block in page.blocks[first:stop])
+    return "\n\n".join(block for first, stop in sorted(kept) for block in page.blocks[first:stop] if block)
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -32,6 +32,20 @@ def test_odd_pages(page, text):
     assert html_text.main_text(page) == text
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<div class="content has-sidebar"><h2 id="related-work">A</h2><section id="search-algorithms"><p>b</section></div>', "A\n\nb"),
+    ('<div class="wide sidebar"><article><h2 class=related>A</h2><p>b</article></div><div class="sidebar-left"><p>c</div>', "A\n\nb"),
+    ("<form id=page><main><p>a<form><p>b</form></main></form>", "a"), ("<article><header><h1>A</h1></header><p>b</article>", "A\n\nb"),
+    ("<html><head><title>T</title><body><p>a", "a"), ("<head><meta charset=utf-8><p>a", "a"), ("<head><title>T</title>a", "a"),
+    ("<article><p class=notice>a<p>b</article>", "b"), ("<article><div><p class=notice>a</div>b</article>", "b"), ("<article><p><span class=ad>a<p>b</article>", "b"),
+    ("<article><ul><li class=ad><p>a<li>b</ul><table><tr class=ad><td>c<tr><td>d</table></article>", "b\n\nd"), ("<article><div><aside>a</div><p>b</article>", "b"),
+    ("<article><p>a <span class=ad>b <span>c</span> d</span> e<svg/></p><svg><path/></svg>f</article>", "a e\n\nf"),
+    ("<article><p>a</p><section class=comments><article><p>b, b, b, b</article></section></article>", "a"),
+])
+def test_only_what_is_marked_as_a_whole_is_dropped(page, text):
+    assert html_text.main_text(page) == text
+
+
 def test_pages_as_a_table(spark):
     rows = [(1, "u", PAGE), (2, None, None), (2, "v", "<p>😀</p>")]
     got = html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
