@@ -3,8 +3,8 @@
 The page is read once into blocks of text and the containers around them.
 Each block passes points for its length and commas to its container, and half
 of them to the next one out; points are discounted by the share of link text.
-The container with most points is the article, together with siblings that
-score well.  What is marked as a menu, advert, form, comment section and the
+The container with most points is the article, together with the blocks and
+containers beside it that score well or are no lists of links.  What is marked as a menu, advert, form, comment section and the
 like is left out, unless it is a container that holds the article.
 """
 
@@ -43,6 +43,8 @@ IN_HEAD = frozenset("title meta link style script noscript base template".split(
 #: An end tag in one of these doesn't end an element around it, unless it is one of a table or of the whole page or article.
 CLOSED = frozenset("table td th caption template object select".split())
 THROUGH = ROWS | frozenset("table caption html body main article".split())
+#: Share of link text up to which what stands beside the best container is part of the article.
+MOST_LINKS = 0.25
 #: Never dropped for their names.
 KEPT = frozenset("html body main article h1 h2 h3 h4 h5 h6 th caption".split())
 
@@ -245,11 +247,17 @@ def main_text(html: str | None) -> str:
         if every[at].tag in ("article", "main"):
             best = at
         at = every[at].parent
-    kept = [(every[best].first, every[best].stop)]
-    if every[best].tag not in ("article", "main"):
-        least = max(10.0, 0.2 * _score(every[best]))
-        kept += [(x.first, x.stop) for k, x in enumerate(every) if k and k != best and x.parent == every[best].parent and _score(x) >= least]
-    return "\n\n".join(block for first, stop in sorted(kept) for block in page.blocks[first:stop] if block)
+    kept = set(range(every[best].first, every[best].stop))
+    if best and every[best].tag not in ("article", "main"):
+        # Containers that add only links are passed: what stands beside the outermost counts.
+        inner, least = best, max(10.0, 0.2 * _score(every[best]))
+        while (beside := every[inner].parent) > 0 and every[beside].length - every[beside].links == every[inner].length - every[inner].links:
+            inner = beside
+        for k, x in enumerate(every):
+            if k != inner and x.parent == beside and (_score(x) >= least or x.links <= MOST_LINKS * x.length):
+                kept.update(range(x.first, x.stop))
+        kept.update(k for k, (at, linked) in enumerate(page.places) if at == beside and linked <= MOST_LINKS * len(page.blocks[k]))
+    return "\n\n".join(page.blocks[k] for k in sorted(kept) if page.blocks[k])
 
 
 def extract(pages: DataFrame) -> DataFrame:

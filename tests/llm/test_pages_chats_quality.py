@@ -46,6 +46,16 @@ def test_only_what_is_marked_as_a_whole_is_dropped(page, text):
     assert html_text.main_text(page) == text
 
 
+@pytest.mark.parametrize("before, after", [
+    ("<div><h1>A</h1><p>b</p>", "<p>c</p></div>"), ("<div><div><h1>A</h1></div><div>b</div>", "<div><p>c</div></div>"),
+    ("<div><div class=top><h1>A</h1><p>b</div><div><div>", "</div></div><p>c</div>"), ("<table><tr><td><h1>A</h1><p>b<tr><td>", "<tr><td>c</table>"),
+])
+def test_title_and_short_parts_beside_the_text(before, after):
+    long = "long, long text " * 40
+    page = f"<body><div><a href=/>Home</a> <a href=/x>More</a></div>{before}<div class=text><p>{long}</p><p>{long}</p></div><p><a href=/y>Next page</a></p>{after}"
+    assert html_text.main_text(page) == "\n\n".join(["A", "b", long.strip(), long.strip(), "c"])
+
+
 def test_pages_as_a_table(spark):
     rows = [(1, "u", PAGE), (2, None, None), (2, "v", "<p>😀</p>")]
     got = html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
