@@ -19,13 +19,19 @@ from pyspark.sql import functions as F
 
 from clickwork.llm.arrow_text import map_text, slices
 
-DIMENSIONS = 512
+#: Cosines of unrelated texts are random, with a standard deviation of one by
+#: the root of this: 0.0055.
+DIMENSIONS = 32768
+#: Dimensions of a profile that are summed up in one row.
+PART = 512
 #: Letters are told apart by 6 bits of a hash of their lower case; 0 is what
 #: stands between words.
 SYMBOLS = 64
 UNKNOWN = "und"
-#: Profiles multiplied at once.
+#: Run vectors made at once.
 BLOCK = 128
+#: Texts with fewer different runs have lower cosines, whatever their language.
+FEW_RUNS = 20
 
 
 @lru_cache(1)
@@ -41,14 +47,19 @@ def _symbols() -> np.ndarray:
 
 
 @lru_cache(1)
-def _letter_vectors() -> np.ndarray:
-    return np.random.default_rng(7).choice(np.array([-1, 1], np.float32), (SYMBOLS, DIMENSIONS))
+def _letter_vectors() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The letters' vectors at each of the three places of a run."""
+    letters = np.random.default_rng(7).choice(np.array([-1, 1], np.float32), (SYMBOLS, DIMENSIONS))
+    return np.roll(letters, 2, 1), np.roll(letters, 1, 1), letters
 
 
 def run_vectors(runs: np.ndarray) -> np.ndarray:
     """The bound vector of each run of three symbols (as one number)."""
-    letters = _letter_vectors()
-    return np.roll(letters, 2, 1)[runs >> 12] * np.roll(letters, 1, 1)[runs >> 6 & 63] * letters[runs & 63]
+    first, second, third = _letter_vectors()
+    out = first[runs >> 12]
+    out *= second[runs >> 6 & 63]
+    out *= third[runs & 63]
+    return out
 
 
 def count_runs(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -75,67 +86,91 @@ def train(docs: DataFrame) -> dict[str, np.ndarray]:
     and one per language reaches the driver."""
 
     def work(batches):
-        sums: dict[str, np.ndarray] = {}
+        weights: dict[str, np.ndarray] = {}
         for batch in slices(batches):
             owner, runs, count, letters = count_runs(batch["text"])
-            known, of = np.unique(runs, return_inverse=True)
             names, lang = np.unique(np.array(batch["lang"].to_pylist(), object).astype(str), return_inverse=True)
             # Every text has the same weight, whatever its length.
-            weight = np.zeros((len(names), len(known)), np.float32)
-            np.add.at(weight, (lang[owner], of), count / letters[owner])
-            for name, total in zip(names.tolist(), weight @ run_vectors(known), strict=True):
-                sums[name] = sums.get(name, 0) + total.astype(np.float64)
-        yield pa.RecordBatch.from_pydict({"lang": pa.array(list(sums), pa.string()), "total": pa.array([v.tolist() for v in sums.values()], pa.list_(pa.float64()))})
+            share = count / letters[owner]
+            for k, name in enumerate(names.tolist()):
+                of = lang[owner] == k
+                total = weights.setdefault(name, np.zeros(SYMBOLS**3, np.float32))
+                total += np.bincount(runs[of], share[of], SYMBOLS**3)
+        for name, weight in weights.items():
+            known = np.flatnonzero(weight)
+            total = np.zeros(DIMENSIONS)
+            for k in range(0, len(known), BLOCK):
+                total += weight[known[k:k + BLOCK]] @ run_vectors(known[k:k + BLOCK])
+            parts = total.reshape(-1, PART)
+            yield pa.RecordBatch.from_pydict({"lang": pa.array([name] * len(parts), pa.string()), "part": pa.array(range(len(parts)), pa.int32()), "total": pa.array(parts.tolist(), pa.list_(pa.float64()))})
 
     rows = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    parts = map_text(rows, work, "lang string, total array<double>")
-    total = F.array(*[F.sum(F.col("total")[k]) for k in range(DIMENSIONS)])
-    found = {r["lang"]: np.array(r["total"]) for r in parts.groupBy("lang").agg(total.alias("total")).collect()}
-    return {k: v / np.linalg.norm(v) for k, v in sorted(found.items()) if v.any()}
-
-
-def classify(text: pa.Array, names: list[str], prototypes: np.ndarray) -> tuple[list[str], np.ndarray]:
-    """The language of each text and its cosine with the prototype."""
-    owner, runs, count, letters = count_runs(text)
-    known, of = np.unique(runs, return_inverse=True)
-    vectors = run_vectors(known)
-    likeness = np.zeros((len(text), max(1, len(names))), np.float32)
-    bounds = np.searchsorted(owner, np.arange(0, len(text) + BLOCK, BLOCK))
-    for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-        weight = np.zeros((min(BLOCK, len(text) - k * BLOCK), len(known)), np.float32)
-        weight[owner[a:b] - k * BLOCK, of[a:b]] = count[a:b]
-        profile = weight @ vectors
-        size = np.maximum(np.linalg.norm(profile, axis=1, keepdims=True), 1e-9)
-        if names:
-            likeness[k * BLOCK:k * BLOCK + len(profile)] = profile @ prototypes.T / size
-    best = likeness.argmax(1)
-    some = (letters > 0) & bool(names)
-    return [names[b] if ok else UNKNOWN for b, ok in zip(best.tolist(), some.tolist(), strict=True)], np.where(some, likeness.max(1).clip(0, 1), 0.0).astype(np.float64)
+    parts = map_text(rows, work, "lang string, part int, total array<double>")
+    total = F.array(*[F.sum(F.col("total")[k]) for k in range(PART)])
+    found: dict[str, np.ndarray] = {}
+    for r in parts.groupBy("lang", "part").agg(total.alias("total")).collect():
+        found.setdefault(r["lang"], np.zeros((DIMENSIONS // PART, PART)))[r["part"]] = r["total"]
+    return {k: v.ravel() / np.linalg.norm(v) for k, v in sorted(found.items()) if v.any()}
+
+
+class Classifier:
+    """The language of texts by learned prototypes.
+
+    A profile's product with a prototype is the sum of its runs' products, so
+    each run is multiplied once.  Run vectors are all but orthogonal, so a
+    profile is as long as the counts of its runs say.
+    """
+
+    def __init__(self, prototypes: dict[str, np.ndarray]) -> None:
+        self.names = list(prototypes)
+        self.prototypes = np.array(list(prototypes.values()), np.float32)
+        self.place = np.full(SYMBOLS**3, -1, np.int32)  # of each run in products
+        self.products = np.zeros((0, len(self.names)), np.float32)
+
+    def __call__(self, text: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The language of each text, its cosine with the prototype, and the
+        text's number of different runs."""
+        owner, runs, count, letters = count_runs(text)
+        if not self.names:
+            return [UNKNOWN] * len(text), np.zeros(len(text)), np.bincount(owner, minlength=len(text))
+        new = np.unique(runs[self.place[runs] < 0])
+        self.place[new] = np.arange(len(self.products), len(self.products) + len(new))
+        self.products = np.concatenate([self.products, *(run_vectors(new[k:k + BLOCK]) @ self.prototypes.T for k in range(0, len(new), BLOCK))])
+        size = np.sqrt(DIMENSIONS * np.bincount(owner, count.astype(np.float64)**2, len(text))).clip(1)
+        best, likeness = np.zeros(len(text), np.int64), np.full(len(text), -np.inf)
+        for k in range(len(self.names)):
+            cosine = np.bincount(owner, count * self.products[self.place[runs], k], len(text)) / size
+            best[cosine > likeness] = k
+            likeness = np.maximum(likeness, cosine)
+        some = letters > 0
+        return [self.names[b] if ok else UNKNOWN for b, ok in zip(best.tolist(), some.tolist(), strict=True)], np.where(some, likeness.clip(0, 1), 0.0), np.bincount(owner, minlength=len(text))
 
 
 def predict(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` (cosine, 0 to 1) per document.
     Texts that are null or hold no letter, and all texts where nothing was
     learned, are ``und`` with score 0."""
-    names, matrix = list(prototypes), np.array(list(prototypes.values()), np.float32)
 
     def work(batches):
+        classify = Classifier(prototypes)
         for batch in slices(batches):
-            lang, score = classify(batch["text"], names, matrix)
+            lang, score, _ = classify(batch["text"])
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "lang_pred": pa.array(lang, pa.string()), "score": pa.array(score)})
 
     return map_text(docs.select("doc_id", "text"), work, "doc_id long, lang_pred string, score double")
 
 
-def keep_known(docs: DataFrame, prototypes: dict[str, np.ndarray], least: float) -> DataFrame:
+def keep_known(docs: DataFrame, prototypes: dict[str, np.ndarray], least: float, least_few: float | None = None) -> DataFrame:
     """The rows of ``docs`` whose text is in a learned language: not ``und``,
-    with a cosine of at least ``least``."""
-    names, matrix = list(prototypes), np.array(list(prototypes.values()), np.float32)
+    with a cosine of at least ``least``, or ``least_few`` if it has fewer than
+    FEW_RUNS different runs."""
 
     def work(batches):
+        classify = Classifier(prototypes)
         for batch in slices(batches):
-            lang, score = classify(batch["text"], names, matrix)
-            yield batch.filter(pa.array((np.array(lang, object) != UNKNOWN) & (score >= least)))
+            lang, score, runs = classify(batch["text"])
+            enough = score >= np.where(runs < FEW_RUNS, least if least_few is None else least_few, least)
+            yield batch.filter(pa.array((np.array(lang, object) != UNKNOWN) & enough))
 
     return map_text(docs, work, docs.schema)
 

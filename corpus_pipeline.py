@@ -14,13 +14,17 @@ from clickwork.llm import byte_bpe, decontaminate, exact_dedup, language_id, ngr
 from clickwork.plans.materialize import materialize
 from clickwork.sources.tables import table_path
 
-#: Cosine below which a text resembles no learned language.
-LEAST_LIKENESS = 0.01
+#: Cosine below which a text resembles no learned language.  Of labelled texts
+#: kept from training, those with 20 different letter runs or more have at least
+#: 0.2, and shorter ones 0.046; encoded strings seldom exceed 0.12, and words in
+#: unknown letters 0.02.
+LEAST_LIKENESS = 0.12
+LEAST_LIKENESS_FEW_RUNS = 0.02
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters and texts that resemble no known language."""
-    return language_id.keep_known(docs, language_id.train(docs), LEAST_LIKENESS)
+    return language_id.keep_known(docs, language_id.train(docs), LEAST_LIKENESS, LEAST_LIKENESS_FEW_RUNS)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,5 +1,10 @@
 """The corpus pipeline on made-up documents."""
 
+import base64
+import random
+
+import duckdb
+
 import corpus_pipeline
 
 
@@ -22,3 +27,16 @@ def test_stages_take_effect(spark, tmp_path):
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars", "items", "n"]
     assert left == [[1, 2, 3, 7, 8], [2, 3, 7, 8], [2, 7, 8], [2, 8]]
     assert sorted(r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()) == [2, 8]
+
+
+def test_only_known_languages_stay(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    r = random.Random(5)
+    # Made-up texts without a language: encoded bytes, and words in letters that no document has.
+    texts = [base64.b64encode(r.randbytes(r.randint(60, 3000))).decode() for _ in range(50)]
+    texts += [" ".join("".join(chr(r.randint(*of)) for _ in range(r.randint(2, 9))) for _ in range(r.randint(1, 99))) for of in ((0x430, 0x44f), (0x3b1, 0x3c9), (0x4e00, 0x9000)) for _ in range(50)]
+    more = spark.createDataFrame([(-1 - i, text, None, None, len(text)) for i, text in enumerate(texts)], docs.schema)
+    kept = [r["doc_id"] for r in corpus_pipeline.known_languages(spark, docs.unionByName(more), "").select("doc_id").collect()]
+    lettered = duckdb.sql(f"SELECT count(*) FROM '{sf001}/documents.parquet' WHERE regexp_matches(text, '\\pL')").fetchall()[0][0]
+    assert sum(i >= 0 for i in kept) == lettered
+    assert sum(i < 0 for i in kept) <= 2
