@@ -153,3 +153,13 @@ def list_column(parts: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
     ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
     flat = np.concatenate(parts) if parts else np.zeros(0)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.astype(kind.to_pandas_dtype()), kind))
+
+
+def _cased() -> np.ndarray:
+    values = np.random.default_rng(21).integers(1, 1 << 63, 256).astype(np.uint64) | np.uint64(1)
+    values[list(b" \t\n\v\f\r")] = 0
+    return values
+
+
+#: Words parted by ASCII white space, with A-Z apart from a-z.
+CASED = _cased()

@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwork.llm import byte_bpe, chat_format, decontaminate, exact_dedup, html_text, language_id
-from clickwork.llm import license_scan, ngram_join, quality, token_files
+from clickwork.llm import byte_bpe, chat_format, decontaminate, exact_dedup, filter_audit, html_text, language_id
+from clickwork.llm import license_scan, ngram_join, quality, token_counts, token_files
 from clickwork.plans.materialize import materialize
 from clickwork.session import new_work_dir
 from clickwork.sources.tables import table_path
@@ -91,3 +91,16 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def chat_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every conversation that isn't the start of a longer one, as training text."""
     return chat_format.render(_table(spark, base_dir, "conversations"))
+
+
+def document_token_counts(spark: SparkSession, base_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How many tokens every document has, and whether it exceeds a context of 4,096."""
+    with open(_vocabulary("piece_bpe_32k.model", tokenizers), "rb") as file:
+        model = file.read()
+    return token_counts.count_tokens(_table(spark, base_dir, "documents"), model)
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each of five filters removes from every source, in every order of them."""
+    failed = filter_audit.failures(_table(spark, base_dir, "documents"))
+    return filter_audit.audit(filter_audit.survivors(failed, _table(spark, base_dir, "labels")))
