@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from clickwork.jobs import clicks, custom, lateness, payments, users, windows
+from clickwork.streaming import exact
 from clickwork.streaming import jobs as streams
 
 JOBS = {
@@ -82,7 +83,10 @@ JOBS = {
     "stream_window_uv": streams.stream_window_uv,
     "stream_user_click_count": streams.stream_user_click_count,
     "stream_late_url_counts": streams.stream_late_url_counts,
+    "stream_late_window_updates": exact.stream_late_window_updates,
     "stream_reconcile": streams.stream_reconcile,
+    "stream_reconcile_stateful": exact.stream_reconcile_stateful,
+    "stream_custom_aggregate": exact.stream_custom_aggregate,
     "stream_split_routes": streams.stream_split_routes,
     "queue_click_ingest": streams.queue_click_ingest,
     "queue_page_view_feed": streams.queue_page_view_feed,

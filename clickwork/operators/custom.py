@@ -108,6 +108,10 @@ def fold_by_key(df: DataFrame, keys: list[str], combine: Callable[[dict, dict],
     return scan_keys(partial, keys, ["_fb"], schema, start, step_partials, finish)
 
 
+#: Comes before every seq range.
+_EARLIER = -2**63
+
+
 @dataclass
 class Aggregator:
     """An incremental aggregate: ``create() -> acc``, ``add(acc, row) -> acc``,
@@ -134,23 +138,34 @@ def aggregate_windows(df: DataFrame, keys: list[str], size: int, agg: Aggregator
     (key, window) in range order.
     """
     group = [*keys, "window_start_ms", "window_end_ms"]
+    return window_results(window_accumulators(df, keys, size, agg, ts, order, rows_per_bucket), group, agg, result_schema)
+
+
+def window_accumulators(df: DataFrame, keys: list[str], size: int, agg: Aggregator, ts: str = "ts_ms", order: str = "seq",
+                        rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Per key, window and seq range (``_ab``) the pickled accumulator ``_acc``
+    of its rows."""
+    group = [*keys, "window_start_ms", "window_end_ms"]
     x = _with_seq_bucket(_windowed(df, size, ts), order, rows_per_bucket, "_ab")
-    acc_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}"
-                           for f in x.select(*group).schema.fields) + ", _ab BIGINT, _acc BINARY"
 
-    def start_add(key):
+    def start(key):
         return {"key": key, "acc": agg.create()}
 
     def add(st, row):
         st["acc"] = agg.add(st["acc"], row)
 
-    def finish_partial(st):
-        out = dict(zip(group, st["key"][:-1]))
-        out["_ab"] = st["key"][-1]
-        out["_acc"] = pickle.dumps(st["acc"])
-        yield out
+    def finish(st):
+        yield dict(zip([*group, "_ab"], st["key"])) | {"_acc": pickle.dumps(st["acc"])}
+
+    return scan_keys(x, [*group, "_ab"], [order], _accumulator_schema(x, group), start, add, finish)
 
-    def start_merge(key):
+
+def _accumulator_schema(df: DataFrame, group: list[str]) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.select(*group).schema.fields) + ", _ab BIGINT, _acc BINARY"
+
+
+def _merged(parts: DataFrame, group: list[str], agg: Aggregator, schema: str, result: Callable[[Any], dict]) -> DataFrame:
+    def start(key):
         return {"key": key, "acc": None}
 
     def merge(st, row):
@@ -158,12 +173,19 @@ def aggregate_windows(df: DataFrame, keys: list[str], size: int, agg: Aggregator
         st["acc"] = acc if st["acc"] is None else agg.merge(st["acc"], acc)
 
     def finish(st):
-        out = dict(zip(group, st["key"]))
-        out.update(agg.result(st["acc"]))
-        yield out
+        yield dict(zip(group, st["key"])) | result(st["acc"])
+
+    return scan_keys(parts, group, ["_ab"], schema, start, merge, finish)
+
+
+def window_results(parts: DataFrame, group: list[str], agg: Aggregator, result_schema: str) -> DataFrame:
+    """One result per ``group`` from its accumulators, merged in order of ``_ab``."""
+    return _merged(parts, group, agg, result_schema, agg.result)
+
 
-    partial = scan_keys(x, [*group, "_ab"], [order], acc_schema, start_add, add, finish_partial)
-    return scan_keys(partial, group, ["_ab"], result_schema, start_merge, merge, finish)
+def merge_accumulators(parts: DataFrame, group: list[str], agg: Aggregator) -> DataFrame:
+    """One accumulator per ``group``, ahead of any that are added to it later."""
+    return _merged(parts, group, agg, _accumulator_schema(parts, group), lambda acc: {"_ab": _EARLIER, "_acc": pickle.dumps(acc)})
 
 
 def process_windows(df: DataFrame, keys: list[str], size: int,

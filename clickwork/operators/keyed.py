@@ -18,6 +18,7 @@ through a key-sorted partition.
 from __future__ import annotations
 
 import heapq
+import pickle
 from typing import Any, Callable
 
 from pyspark.sql import DataFrame
@@ -115,19 +116,71 @@ def keyed_process(events: DataFrame, key: str | list[str],
     return scan_keys(events, keys, [order], out_schema, start, step, finish)
 
 
+def resume_keyed_process(events: DataFrame, carried: DataFrame, key: str, factory: Callable[[], KeyedProcessor],
+                         out_schema: str, reached: int | None, ends: bool = False, order: str = "seq",
+                         watermark_col: str = "watermark_ms") -> DataFrame:
+    """Continue a keyed process with the ``events`` that came since.
+
+    ``carried`` has ``key`` and ``_carried``, what the run before left of each
+    key.  The result has its rows, whose ``_carried`` is null, and one row with
+    ``_carried`` for each key that still has state or timers.  ``reached`` is
+    the watermark after the last event; when the input ``ends``, all timers
+    fire.
+    """
+    def start(k):
+        return [factory(), KeyContext(k[0])]
+
+    def fire_due(st, watermark):
+        while (t := st[1]._due(watermark)) is not None:
+            st[0].on_timer(t, st[1])
+
+    def rows_of(st):
+        rows, st[1].rows = st[1].rows, []
+        return rows
+
+    def step(st, event):
+        if event["_carried"] is not None:
+            st[0], st[1].state, timers = pickle.loads(event["_carried"])
+            for t in timers:
+                st[1].register_timer(t)
+            return ()
+        if event[watermark_col] is not None:
+            st[1].watermark = int(event[watermark_col])
+            fire_due(st, st[1].watermark)
+        st[0].on_event(event, st[1])
+        return rows_of(st)
+
+    def finish(st):
+        if ends or reached is not None:
+            fire_due(st, None if ends else reached)
+        rows = rows_of(st)
+        if not ends and (st[1]._pending or any(v is not None for v in st[1].state.values())):
+            left = pickle.dumps((st[0], st[1].state, sorted(st[1]._pending)))
+            rows = [*rows, {key: st[1].key, "_carried": left}]
+        return rows
+
+    rows = carried.select(key, "_carried").unionByName(events, allowMissingColumns=True)
+    return scan_keys(rows, [key], [order], out_schema + ", _carried BINARY", start, step, finish)
+
+
 def with_watermark_before(events: DataFrame, delays: dict[str, int], input_col: str,
                           lag_ms: int = 1, out: str = "watermark_ms",
-                          rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                          rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                          reached: dict[str, int] | None = None) -> DataFrame:
     """Add the merged watermark left by the previous record of the input.
 
     Each input's watermark is its greatest event time so far minus its delay
     minus ``lag_ms``; the merged one is the smallest, null until every input
-    has a record.
+    has a record.  ``reached`` has the greatest event time of each input before
+    ``events``, if there was one.
     """
     names = sorted(delays)
     measures = [Measure(f"_wm{i}", "max", F.when(F.col(input_col) == n, F.col("ts_ms")))
                 for i, n in enumerate(names)]
     x = running(events, "seq", measures, inclusive=False, rows_per_bucket=rows_per_bucket)
+    for i, n in enumerate(names):
+        if (reached or {}).get(n) is not None:
+            x = x.withColumn(f"_wm{i}", F.greatest(f"_wm{i}", F.lit(reached[n]).cast("bigint")))
     parts = [F.col(f"_wm{i}") - F.lit(delays[n] + lag_ms) for i, n in enumerate(names)]
     seen = F.lit(True)
     for i in range(len(names)):

@@ -86,7 +86,11 @@ def route_late(clicks: DataFrame, size: int = 10_000, delay_ms: int = 2000,
                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
                copies: bool = False) -> DataFrame:
     """Tag each click with its window and its late-data route."""
-    x = with_prior_max(clicks, rows_per_bucket=rows_per_bucket, copies=copies)
+    return add_route(with_prior_max(clicks, rows_per_bucket=rows_per_bucket, copies=copies), size, delay_ms, lateness_ms)
+
+
+def add_route(x: DataFrame, size: int = 10_000, delay_ms: int = 2000, lateness_ms: int = 60_000) -> DataFrame:
+    """The window and route of clicks that have their ``prior_max_ts``."""
     start = floor_to("ts_ms", size)
     x = (x.withColumn("window_start_ms", start)
          .withColumn("window_end_ms", F.col("window_start_ms") + F.lit(size)))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ONE_GIB = 1 << 30
@@ -41,3 +43,30 @@ def queue_writer(df: DataFrame, servers: str, topic: str, checkpoint: str):
     return (queue_messages(df).writeStream.format("kafka")
             .option("kafka.bootstrap.servers", servers).option("topic", topic)
             .option("checkpointLocation", checkpoint))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+
+
+def send_to_queue(servers: str, topic: str) -> Callable[[DataFrame], None]:
+    """Sends the ``value`` of a stored table's rows to a queue topic."""
+    def send(rows: DataFrame) -> None:
+        (queue_messages(rows).write.format("kafka").option("kafka.bootstrap.servers", servers)
+         .option("topic", topic).save())
+
+    return send
+
+
+def send_outbox(spark: SparkSession, out: str, batch_id: int, send: Callable[[DataFrame], None]) -> None:
+    """Send what micro-batch ``batch_id`` stored in ``out``, then mark it as sent.
+
+    A batch that runs again sends nothing if it is marked.  If it failed after
+    sending and before the mark, the same messages go out once more; none is
+    ever lost.
+    """
+    mark = f"{out}_sent/batch_id={batch_id}"
+    if not path_exists(spark, f"{mark}/_SUCCESS"):
+        send(spark.read.parquet(f"{out}/batch_id={batch_id}"))
+        write_table(spark.range(0), mark)

@@ -10,6 +10,8 @@ so a caller re-running them with the same folders resumes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ from clickwork.session import new_work_dir
 from clickwork.sources import sinks
 from clickwork.sources.queue import RECORD_KEY, decode_clicks, read_kafka_stream
 from clickwork.sources.tables import read_clicks, read_stream, read_table, table_path
+from clickwork.streaming.exact import late_window_step
+from clickwork.streaming.ordered import read_output, replay_in_order
+from clickwork.streaming.seen import drop_seen
 from clickwork.streaming.streams import (
     END_MARKER_ID,
     END_OF_INPUT_MS,
@@ -156,7 +161,7 @@ def user_click_count_stream(clicks: DataFrame, out: str, checkpoint: str,
     """Keep clicks per user up to date: each micro-batch lands the counts that
     it changed (a rerun of a batch replaces them); :func:`newest_rows` reads
     the table."""
-    counts = drop_copies(clicks).groupBy("user_name").agg(F.count(F.lit(1)).alias("cnt"))
+    counts = drop_copies(clicks, "Update").groupBy("user_name").agg(F.count(F.lit(1)).alias("cnt"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         sinks.write_table(batch.select("user_name", "cnt"), f"{out}/batch_id={batch_id}")
@@ -242,7 +247,8 @@ def written_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
 def late_url_counts_stream(clicks: DataFrame, out: str, checkpoint: str, size_ms: int = 10_000,
                            disorder_ms: int = 2_000, lateness_ms: int = 60_000,
                            state_partitions: int | None = None):
-    """Per-URL window counts with allowed lateness and a too-late side output.
+    """Per-URL window counts with allowed lateness and a too-late side output,
+    for a stream whose micro-batches come in order of arrival.
 
     Every micro-batch routes its clicks with the exact rule: the greatest
     event time of all earlier clicks (earlier batches, kept in ``progress``,
@@ -296,13 +302,11 @@ def late_url_counts_stream(clicks: DataFrame, out: str, checkpoint: str, size_ms
 
 
 def stream_late_url_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Late-data URL counts on the click stream; too-late clicks are written
-    to their own output (``too_late``) beside the counts."""
+    """Late-data URL counts on the click stream in order of arrival; too-late
+    clicks are written to their own output (``too_late``) beside the counts."""
     work = new_work_dir(spark, "stream_late_counts")
-    late_url_counts_stream(click_stream(spark, base_dir), f"{work}/out", f"{work}/checkpoint",
-                           state_partitions=_sized(spark, base_dir, "click_events"))
-    return (spark.read.parquet(f"{work}/out/deltas")
-            .groupBy("url", "window_start_ms", "window_end_ms").agg(F.sum("cnt").alias("cnt")))
+    replay_in_order(spark, base_dir, ["click_events"], work, late_window_step)
+    return read_output(spark, work, "counts")
 
 
 # --------------------------------------------------------------------------
@@ -370,12 +374,11 @@ def queue_ingest_stream(records: DataFrame, out: str, checkpoint: str,
                         state_partitions: int | None = None):
     """Decode queue records into ``clicks`` and a ``quarantine`` with reasons.
 
-    Copies of a record (same topic, partition and offset) are dropped with
-    streaming state keyed by the record; each micro-batch writes its own
-    output folders, so a re-run batch replaces them and no record lands
-    twice.
+    Copies of a record (same topic, partition and offset) are known by the
+    intervals of offsets that were read; each micro-batch writes its own output
+    folders, so a re-run batch replaces them and no record lands twice.
     """
-    decoded = decode_clicks(records.dropDuplicates(RECORD_KEY))
+    decoded = decode_clicks(drop_seen(records.select(*RECORD_KEY, "msg_value"), "msg_offset", *RECORD_KEY[:2]))
 
     def land(batch: DataFrame, batch_id: int) -> None:
         part = f"batch_id={batch_id}"
@@ -416,17 +419,16 @@ def queue_click_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return ok.select(*cols).unionByName(bad.select(*cols))
 
 
-def page_view_feed_stream(records: DataFrame, out: str, checkpoint: str, servers: str | None = None, topic: str | None = None,
+def page_view_feed_stream(records: DataFrame, out: str, checkpoint: str, send: Callable[[DataFrame], None] | None = None,
                           size_ms: int = 10_000, state_partitions: int | None = None):
     """Count page views per url and window from queue records, however late.
 
     Each micro-batch lands the counts that it changed, with the message for
-    each, in ``out`` (:func:`newest_rows` reads the table), and sends the
-    messages to ``topic`` if one is given.  A batch that runs again sends the
-    same messages again.
+    each, in ``out`` (:func:`newest_rows` reads the table), from where ``send``
+    publishes them (:func:`clickwork.sources.sinks.send_outbox`).
     """
     spark = records.sparkSession
-    clicks = decode_clicks(records.where("topic = 'clicks'").dropDuplicates(RECORD_KEY)).where("status = 'ok'")
+    clicks = decode_clicks(drop_seen(records.where("topic = 'clicks'").select(*RECORD_KEY, "msg_value"), "msg_offset", *RECORD_KEY[:2], mode="Update")).where("status = 'ok'")
     start = floor_to("ts_ms", size_ms)
     counts = (clicks.groupBy("url", start.alias("window_start_ms"), (start + size_ms).alias("window_end_ms"))
               .agg(F.count(F.lit(1)).alias("cnt")))
@@ -435,11 +437,9 @@ def page_view_feed_stream(records: DataFrame, out: str, checkpoint: str, servers
                        F.lit(", windowEnd="), java_timestamp_text("window_end_ms"), F.lit("}"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        path = f"{out}/batch_id={batch_id}"
-        sinks.write_table(batch.withColumn("value", message), path)
-        if topic:
-            (sinks.queue_messages(spark.read.parquet(path)).write.format("kafka")
-             .option("kafka.bootstrap.servers", servers).option("topic", topic).save())
+        sinks.write_table(batch.withColumn("value", message), f"{out}/batch_id={batch_id}")
+        if send:
+            sinks.send_outbox(spark, out, batch_id, send)
 
     return run_available(counts.writeStream.outputMode("update").foreachBatch(publish)
                          .option("checkpointLocation", checkpoint),
@@ -450,14 +450,22 @@ def feed_page_views(spark: SparkSession, servers: str, topic: str, out_topic: st
     """Turn what arrived in the queue's ``topic`` since the checkpoint (at first,
     what arrives from now on) into page-view messages in ``out_topic``."""
     records = read_kafka_stream(spark, servers, topic).withColumn("topic", F.lit("clicks"))
-    return page_view_feed_stream(records, out, checkpoint, servers, out_topic)
+    return page_view_feed_stream(records, out, checkpoint, sinks.send_to_queue(servers, out_topic))
 
 
 def queue_page_view_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Page views per URL and window from the stored queue records, with the
-    last message for each."""
-    work = new_work_dir(spark, "page_view_feed")
-    page_view_feed_stream(read_stream(spark, base_dir, "click_messages"), f"{work}/out", f"{work}/checkpoint",
+    last message for each.
+
+    Messages are published when the session names brokers, a topic and a
+    lasting folder in ``spark.clickwork.queue.servers``, ``.views_topic`` and
+    ``.checkpoint``; a later run then sends only counts that changed.
+    """
+    work, send = new_work_dir(spark, "page_view_feed"), None
+    if topic := spark.conf.get("spark.clickwork.queue.views_topic", None):
+        servers, lasting = (spark.conf.get(f"spark.clickwork.queue.{name}") for name in ("servers", "checkpoint"))
+        work, send = f"{lasting}/page_views", sinks.send_to_queue(servers, topic)
+    page_view_feed_stream(read_stream(spark, base_dir, "click_messages"), f"{work}/out", f"{work}/checkpoint", send,
                           state_partitions=_sized(spark, base_dir, "click_messages"))
     newest = newest_rows(spark.read.parquet(f"{work}/out"), "url", "window_start_ms")
     return newest.select("url", "window_start_ms", "window_end_ms", "cnt", "value")

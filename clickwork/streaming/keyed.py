@@ -16,7 +16,7 @@ import pickle
 from typing import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from clickwork.plans.grouped import records
@@ -27,6 +27,12 @@ _PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def use_rocksdb(spark: SparkSession) -> None:
+    """Select a state store that keyed state and timers can use, if none is set."""
+    if "RocksDB" not in (spark.conf.get(_PROVIDER_KEY, "") or ""):
+        spark.conf.set(_PROVIDER_KEY, _ROCKSDB)
+
+
 class _StreamContext:
     """The processor-facing context backed by Spark state and timers."""
 
@@ -107,9 +113,7 @@ def keyed_process_stream(stream: DataFrame, key: str, factory: Callable, out_sch
     columns = [f.name for f in stream.sparkSession.createDataFrame([], out_schema).schema.fields]
     spark = stream.sparkSession
     ship_package(spark)
-    # Keyed state with timers needs a state store with column families.
-    if "RocksDB" not in (spark.conf.get(_PROVIDER_KEY, "") or ""):
-        spark.conf.set(_PROVIDER_KEY, _ROCKSDB)
+    use_rocksdb(spark)
     if delay is not None and time_mode == "EventTime":
         stream = stream.withWatermark(event_time_col, delay)
     return (stream.groupBy(key)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwork.sources.tables import SCHEMAS, read_stream
+from clickwork.streaming.seen import drop_seen
 
 # Event time of the closing marker: 2200-01-01 00:00:00 UTC (within the
 # range of nanosecond timestamps, so it also passes through pandas).  Once it
@@ -29,13 +30,14 @@ def _with_times(df: DataFrame) -> DataFrame:
     return out
 
 
-def drop_copies(stream: DataFrame, key: str | list[str] = "seq") -> DataFrame:
+def drop_copies(stream: DataFrame, mode: str = "Append") -> DataFrame:
     """Drop replayed copies of a delivery across micro-batches and restarts.
 
-    Files may be read in any order, so no delivery is ever too old: the keys
-    seen stay in the state store.
+    Files may be read in any order, so no delivery is ever too old.  The state
+    holds intervals of the ``seq`` values seen, not each of them.  ``mode`` is
+    the output mode of the stream.
     """
-    return stream.dropDuplicates([key] if isinstance(key, str) else list(key))
+    return drop_seen(stream, "seq", mode=mode)
 
 
 class EndMarker:
