@@ -24,10 +24,10 @@ def _reached(step: Step, rows: DataFrame, by: str = "input") -> tuple[dict, dict
     """The greatest event time of each input before this step and after it;
     the second is stored for the next step."""
     schema = "input STRING, max_ts BIGINT"
-    before = step.state("reached", schema)
-    after = step.keep("reached", before.union(rows.groupBy(F.col(by).alias("input")).agg(F.max("ts_ms").alias("max_ts")))
-                      .groupBy("input").agg(F.max("max_ts").alias("max_ts")))
-    return tuple({r["input"]: r["max_ts"] for r in found.collect()} for found in (before, after))
+    before = dict(map(tuple, step.state("reached", schema).collect()))
+    after = before | {name: max(ts, before.get(name, ts)) for name, ts in rows.groupBy(by).agg(F.max("ts_ms")).collect()}
+    step.keep("reached", step.spark.createDataFrame(list(after.items()), schema).coalesce(1))
+    return before, after
 
 
 def _clicks(step: Step, *columns: str) -> tuple[DataFrame, int | None]:

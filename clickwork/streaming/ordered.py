@@ -37,7 +37,7 @@ _ENTRY = "low BIGINT, high BIGINT, ends BOOLEAN"
 @dataclass(frozen=True)
 class Step:
     """One micro-batch: the rows with ``low <= seq < high`` (a first one has no
-    ``low``).  One that ``ends`` the input has no rows."""
+    ``low``).  After one that ``ends`` the input no more can come."""
 
     spark: SparkSession
     base_dir: str
@@ -51,8 +51,6 @@ class Step:
         """The distinct rows of ``table`` that arrive in this step (``seq`` and
         the named columns)."""
         rows = read_table(self.spark, self.base_dir, table).select("seq", *columns)
-        if self.ends:
-            return rows.where(F.lit(False))
         if self.low is not None:
             rows = rows.where(F.col("seq") >= self.low)
         return rows.where(F.col("seq") < self.high).distinct()
@@ -84,15 +82,14 @@ def _schedule(spark: SparkSession, folder: str) -> list[tuple]:
     if not sinks.path_exists(spark, f"{folder}/schedule"):
         return []
     rows = spark.read.schema(_ENTRY).parquet(f"{folder}/schedule").collect()
-    return sorted(((r["low"], r["high"], r["ends"]) for r in rows), key=lambda r: (r[2], r[0] is not None, r[0] or 0))
+    return sorted(((r["low"], r["high"], r["ends"]) for r in rows), key=lambda r: (r[1], r[2]))
 
 
 def plan(spark: SparkSession, base_dir: str, tables: list[str], folder: str, rows_per_batch: int | None = None, ends: bool = True) -> int:
     """Schedule the rows that arrived since the last call; how many entries are
     there now.
 
-    With ``ends``, an entry for the end of the input follows them, after which
-    none can.
+    With ``ends``, the last entry ends the input, after which none can follow.
     """
     known = _schedule(spark, folder)
     if known and known[-1][2]:
@@ -112,10 +109,11 @@ def plan(spark: SparkSession, base_dir: str, tables: list[str], folder: str, row
         bounds = [low, *[c for c in cuts if c <= last], last + 1]
         entries = [(a, b, False) for a, b in zip(bounds[:-1], bounds[1:])]
     if ends:
-        entries.append((None, None, True))
+        low, high, _ = entries.pop() if entries else (low, low or 0, False)
+        entries.append((low, high, True))
     if entries:
         # One file an entry, as the stream reads one file a micro-batch.
-        rows = spark.createDataFrame(entries, _ENTRY).repartitionByRange(len(entries), F.coalesce("high", F.lit(2**63 - 1)))
+        rows = spark.createDataFrame(entries, _ENTRY).coalesce(1)
         rows.write.option("maxRecordsPerFile", 1).mode("append").parquet(f"{folder}/schedule")
     return len(known) + len(entries)
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwork.sources.tables import SCHEMAS, read_stream
-from clickwork.streaming.seen import drop_seen
 
 # Event time of the closing marker: 2200-01-01 00:00:00 UTC (within the
 # range of nanosecond timestamps, so it also passes through pandas).  Once it
@@ -30,14 +29,15 @@ def _with_times(df: DataFrame) -> DataFrame:
     return out
 
 
-def drop_copies(stream: DataFrame, mode: str = "Append") -> DataFrame:
+def drop_copies(stream: DataFrame) -> DataFrame:
     """Drop replayed copies of a delivery across micro-batches and restarts.
 
-    Files may be read in any order, so no delivery is ever too old.  The state
-    holds intervals of the ``seq`` values seen, not each of them.  ``mode`` is
-    the output mode of the stream.
+    Files may be read in any order, so no delivery is ever too old, and ``seq``
+    has wide gaps, so the values seen stay in the state store one by one.
+    :mod:`clickwork.streaming.ordered` needs no such state, and
+    :func:`clickwork.streaming.seen.drop_seen` holds dense numbers as intervals.
     """
-    return drop_seen(stream, "seq", mode=mode)
+    return stream.dropDuplicates(["seq"])
 
 
 class EndMarker:

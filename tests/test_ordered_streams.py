@@ -77,7 +77,7 @@ def test_rows_that_arrive_later_are_scheduled(spark, sf0001, tmp_path):
     clicks.where(F.col("seq") >= middle).write.mode("append").parquet(f"{base}/click_events.parquet")
     ordered.replay_in_order(spark, base, ["click_events"], folder, note)
     assert [s for _, seqs in steps for s in seqs] == sorted(r.seq for r in clicks.select("seq").distinct().collect())
-    assert len(steps) > 4 and [ends for ends, _ in steps] == [False] * (len(steps) - 1) + [True]
+    assert len(steps) > 3 and [ends for ends, _ in steps] == [False] * (len(steps) - 1) + [True]
 
 
 def test_intervals_of_positions():
