@@ -16,7 +16,7 @@ import pyarrow as pa
 from clickwork.llm.arrow_text import utf8
 
 #: Chunks whose ids a process remembers; beyond that it starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 800_000
 #: Chunks that the library encodes together as one text, parted by a mark.
 JOINED = 64
 
@@ -95,11 +95,14 @@ class ChunkTokenizer:
         starts = chunk_starts(data, offsets)
         chunks = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data)))
         coded = chunks.dictionary_encode()
-        words = coded.dictionary.to_pylist()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        self._learn([w for w in words if w not in self.known])
-        parts = [self.known[w] for w in words]
+        parts = list(map(self.known.get, words))
+        if new := [k for k, part in enumerate(parts) if part is None]:
+            self._learn([words[k] for k in new])
+            for k in new:
+                parts[k] = self.known[words[k]]
         ids = np.frombuffer(b"".join(parts), np.int32)
         sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
         which = coded.indices.to_numpy()
