@@ -29,7 +29,11 @@ MARKED = frozenset("ad ads adbox advert adverts advertisement advertising sponso
                    "complementary contentinfo header masthead footer comment comments respond replies disqus share sharing social related "
                    "recommended newsletter subscribe subscription signup login search pagination pager widget toolbar skip".split())
 #: What such names are combined with, as in "site-footer" or "comment-list".
-PLACES = frozenset("site area list box bar container wrapper wrap inner outer buttons icons links posts left right top bottom".split())
+PLACES = frozenset("site area list box bar container wrapper wrap inner outer buttons icons links posts left right top bottom slot unit".split())
+#: Names that mark an element whatever stands before them, as in "post-comments".
+ENDINGS = frozenset("ad ads advert adverts advertisement comment comments footer nav navbar navigation sidebar breadcrumb breadcrumbs pagination".split())
+#: Beginnings that only say what else the page has, as in "has-sidebar".
+ABOUT = frozenset("has with no without".split())
 CONTAINERS = frozenset("html body main article section div td th table tbody thead tfoot tr ul ol dl blockquote figure details fieldset center".split())
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre address figcaption caption summary hr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -51,10 +55,12 @@ KEPT = frozenset("html body main article h1 h2 h3 h4 h5 h6 th caption".split())
 
 @lru_cache(1 << 14)
 def _is_mark(name: str) -> bool:
-    """Whether all of a class or id says that it is no part of an article:
-    "sidebar" and "sidebar-left" do, "has-sidebar" and "related-work" don't."""
-    parts = {part for part in re.split(r"[\W\d_]+", name) if len(part) > 1}
-    return bool(parts & MARKED) and parts <= MARKED | PLACES
+    """Whether a class or id says that it is no part of an article: "sidebar",
+    "sidebar-left" and "main-sidebar" do, "has-sidebar" and "related-work" don't."""
+    parts = [part for part in re.split(r"[\W\d_]+", name) if len(part) > 1]
+    if not parts or parts[0] in ABOUT:
+        return False
+    return parts[-1] in ENDINGS or not MARKED.isdisjoint(parts) and MARKED.union(PLACES).issuperset(parts)
 
 
 @dataclass

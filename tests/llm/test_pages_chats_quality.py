@@ -99,3 +99,14 @@ def test_quality_of_odd_rows(spark):
         model = quality.train(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
         got = [(r["doc_id"], r["score"]) for r in quality.score(docs, model).collect()]
         assert len(got) == 4 and all(0 <= s <= 1 for _, s in got) and dict(got)[1] == dict(got)[2] == 0
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_elements_named_as_no_part_of_the_article(tag):
+    """Made-up pages with and without an article element."""
+    text = "<p>" + "The tide tables were printed, bound and sent to every harbour. " * 6 + "</p>"
+    left_out = ["post-comments", "user-comments", "ad-slot", "main-nav", "page-footer", "entry-footer"]
+    parts = "".join(f'<div class="{name}"><p>Not this, {name}, nor that.</p></div>' for name in left_out)
+    page = f'<body class="has-sidebar"><{tag}><h1>Tides</h1>{text}{parts}<section id="related-work"><p>Earlier tables, by hand.</p></section></{tag}></body>'
+    found = html_text.main_text(page)
+    assert found.startswith("Tides\n\nThe tide tables") and found.endswith("Earlier tables, by hand.") and "Not this" not in found
