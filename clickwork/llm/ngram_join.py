@@ -116,20 +116,23 @@ def _may_link(percent: int) -> Column:
     return most * (100 + percent) >= (F.col("n") + F.col("n2")) * percent
 
 
-def sketches_allow(pairs: DataFrame, index: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` that their sketches don't rule out.
+def _sketches_allow(percent: int) -> Column:
+    """Whether two sets can be similar by their sketches (``n``, ``sketch`` and
+    ``n2``, ``sketch2``), which differ in no more bits than the sets in shingles."""
+    apart = F.aggregate(F.zip_with("sketch", "sketch2", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+    return apart * (100 + percent) <= (F.col("n") + F.col("n2")) * (100 - percent)
 
-    Sketches differ in no more bits than the sets differ in shingles.
-    """
+
+def sketches_allow(pairs: DataFrame, index: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` that their sketches don't rule out."""
     ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     known = materialize(lookup_join(index.select("doc_id", "n", "sketch"), ids, "doc_id", "left_semi"), "sketches")
-    for side in "ab":
-        pairs = pairs.join(known.select(F.col("doc_id").alias(side), F.struct("n", "sketch").alias(f"of_{side}")), side)
-    apart = F.aggregate(F.zip_with("of_a.sketch", "of_b.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
-    return pairs.where(apart * (100 + percent) <= (F.col("of_a.n") + F.col("of_b.n")) * (100 - percent)).select("a", "b")
+    for side, number in (("a", ""), ("b", "2")):
+        pairs = pairs.join(known.select(F.col("doc_id").alias(side), F.col("n").alias(f"n{number}"), F.col("sketch").alias(f"sketch{number}")), side)
+    return pairs.where(_sketches_allow(percent)).select("a", "b")
 
 
-def verify(pairs: DataFrame, docs: DataFrame, index: DataFrame, width: int, percent: int) -> DataFrame:
+def verify(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose whole shingle sets are similar enough."""
 
     def work(batches):
@@ -137,7 +140,7 @@ def verify(pairs: DataFrame, docs: DataFrame, index: DataFrame, width: int, perc
             sets = [s.view(np.int64) for s in shingles(batch["text"], width)]
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "found": list_column(sets, pa.int64())})
 
-    pairs = materialize(sketches_allow(materialize(pairs, "pairs"), index, percent), "pairs")
+    pairs = materialize(pairs, "pairs")
     needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     texts = lookup_join(docs.select("doc_id", "text"), needed, "doc_id", "left_semi")
     sets = materialize(map_text(texts, work, "doc_id long, found array<long>"), "sets")
@@ -179,7 +182,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     led = lists.select("doc", "n", "at", F.col("leader.doc").alias("b"), F.col("leader.n").alias("n2"), F.col("leader.at").alias("at2"))
     led = led.where(F.col("doc") != F.col("b")).where(_may_link(percent)).groupBy("doc", "b").count()
     led = led.groupBy(F.col("doc").alias("a")).agg(F.max(F.struct("count", "b"))["b"].alias("b"))
-    links = verify(led.union(members.where("doc != head").select("doc", "head")), docs, index, width, percent)
+    led = materialize(led.union(members.where("doc != head").select("doc", "head")), "pairs")
+    links = verify(sketches_allow(led, index, percent), docs, width, percent)
     found = connected(links)
 
     # All that may link across components.  Groups are expanded: a member can be
@@ -190,10 +194,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     lists = materialize(_with_component(lists.union(expanded), found, "doc"), "prefix-lists")
     sizes = lists.groupBy("shingle", "of").count().groupBy("shingle").agg(F.max(F.struct("count", "of"))["of"].alias("main"), F.count("of").alias("parts"))
     open_lists = lists.join(sizes.where("parts > 1"), "shingle").drop("parts")
-    other = lists.select("shingle", *[F.col(c).alias(f"{c}2") for c in ("doc", "n", "at", "of")])
-    pairs = open_lists.where("of != main").join(other, "shingle").where("of != of2").where(_may_link(percent))
+    # Sketches travel with these lists, so that pairs of one origin that have grown apart are never made.
+    ids = materialize(open_lists.select(F.col("doc").alias("doc_id")).distinct(), "open-documents")
+    sketches = materialize(lookup_join(index.select("doc_id", "sketch"), ids, "doc_id", "left_semi"), "sketches")
+    open_lists = materialize(open_lists.join(sketches.withColumnRenamed("doc_id", "doc"), "doc"), "open-lists")
+    other = open_lists.select("shingle", *[F.col(c).alias(f"{c}2") for c in ("doc", "n", "at", "of", "sketch")])
+    pairs = open_lists.where("of != main").join(other, "shingle").where("of != of2").where(_may_link(percent)).where(_sketches_allow(percent))
     pairs = pairs.select(F.greatest("doc", "doc2").alias("a"), F.least("doc", "doc2").alias("b")).distinct()
-    more = verify(pairs, docs, index, width, percent)
+    more = verify(pairs, docs, width, percent)
     found = connected(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     named = _with_component(classes.select(*keys, "doc"), found, "doc").select(*keys, F.col("of").alias("component_id"))
