@@ -67,14 +67,16 @@ def count_runs(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     each text's number of letters."""
     texts = text.to_pylist()
     codes = np.frombuffer(" ".join(["", *texts, ""]).encode("utf-32-le", "replace"), np.uint32)
-    symbols = _symbols()[codes].astype(np.int64)
-    owner = np.repeat(np.arange(len(texts)), [len(t) + 1 for t in texts])
+    symbols = _symbols()[codes].astype(np.int32)
+    owner = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) + 1 for t in texts])
+    del codes
     letters = np.bincount(owner, symbols[1:] > 0, len(texts)) if len(texts) else np.zeros(0)
     # White space, digits and marks between two words count as one gap.
     kept = np.append(True, (symbols[1:] > 0) | (symbols[:-1] > 0))
-    symbols, owner = symbols[kept], np.append(0, owner)[kept]
+    symbols, owner = symbols[kept], np.append(owner[:1], owner)[kept]
     middle = np.flatnonzero(symbols[1:-1]) + 1
     runs = symbols[middle - 1] << 12 | symbols[middle] << 6 | symbols[middle + 1]
+    # Batches have at most 4,096 texts, so text and run fit into 30 bits.
     keys = np.sort(owner[middle] << 18 | runs)
     at = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
     return keys[at] >> 18, keys[at] & (1 << 18) - 1, np.diff(np.append(at, len(keys))), letters
