@@ -118,31 +118,30 @@ def test_late_data_routes_and_updates(spark):
 
 
 def test_watermark_and_timers(spark):
-    rows = [(1, "Mary", "./home", 1000), (2, "Alice", "./home", 11000),
-            (3, "Bob", "./home", 12001)]
+    rows = [(1, "otto", "/start", 5000), (2, "pia", "/map", 16500), (3, "otto", "/map", 14000), (4, "kim", "/start", 40000)]
     c = clicks_df(spark, rows)
     audit = {r.seq: r.watermark_ms for r in lateness.watermark_audit(c).collect()}
-    assert audit == {1: None, 2: -1001, 3: 8999}
+    assert audit == {1: None, 2: 2999, 3: 14499, 4: 14499}
     fired = {(r.user_name, r.time_ms): (r.seq, r.watermark_ms)
              for r in timers.event_time_timers(c).where("kind = 'timer'").collect()}
-    end = timers.END_OF_INPUT_WATERMARK
-    assert fired == {("Mary", 11000): (None, end), ("Alice", 21000): (None, end),
-                     ("Bob", 22001): (None, end)}
+    # The last click moves the watermark past all timers but its own.
+    assert fired == {("otto", 15000): (4, 37999), ("otto", 24000): (4, 37999), ("pia", 26500): (4, 37999),
+                     ("kim", 50000): (None, timers.END_OF_INPUT_WATERMARK)}
 
 
 def test_click_lines(spark):
     # Made-up log lines, deliberately malformed in several ways.
     lines = spark.createDataFrame(
-        [(1, "Mary,./home,1000"), (2, "Bob , ./cart , 2000"), (3, "Cary,./fav,3000,extra"),
-         (4, "Alice,./home"), (5, "Alice,./home,soon"), (6, ""), (7, "a,b,+5\r"),
+        [(1, "otto,/start,1000"), (2, "pia , /map , 2000"), (3, "kim,/faq,3000,extra"),
+         (4, "otto,/start"), (5, "otto,/start,soon"), (6, ""), (7, "a,b,+5\r"),
          (8, "a,b,99999999999999999999"), (9, "﻿a,b,1"), (10, "a,b, ﻿1"),
          (11, ",,7"), (12, "a;b;1"), (13, "a,b,1.77e12"), (14, "a,b,")],
         "line_id bigint, value string")
     got = {r.line_id: (r.user_name, r.url, r.ts_ms, r.status)
            for r in transforms.parse_click_lines(lines).collect()}
-    assert got[1] == ("Mary", "./home", 1000, "ok")
-    assert got[2] == ("Bob", "./cart", 2000, "ok")
-    assert got[3] == ("Cary", "./fav", 3000, "ok")
+    assert got[1] == ("otto", "/start", 1000, "ok")
+    assert got[2] == ("pia", "/map", 2000, "ok")
+    assert got[3] == ("kim", "/faq", 3000, "ok")
     assert got[4][3] == "missing_field" and got[6][3] == "missing_field"
     assert got[12][3] == "missing_field"
     assert got[5] == (None, None, None, "bad_time")
@@ -154,19 +153,16 @@ def test_click_lines(spark):
 
 
 def test_payments(spark):
-    app = spark.createDataFrame([(1, "order-1", "app", 1000), (2, "order-2", "app", 2000),
-                                 (3, "order-3", "app", 3500)],
+    app = spark.createDataFrame([(1, "tea-17", "kiosk", 20_000), (2, "tea-18", "web", 21_500), (3, "tea-20", None, 26_000)],
                                 "seq bigint, order_id string, source string, ts_ms bigint")
-    gw = spark.createDataFrame([(4, "order-1", "app", "success", 3000),
-                                (5, "order-3", "app", "success", 4000)],
+    gw = spark.createDataFrame([(4, "tea-20", "web", "pending", 24_500), (5, "tea-17", "kiosk", "success", 22_200)],
                                "seq bigint, order_id string, source string, status string, "
                                "ts_ms bigint")
     got = {(r.outcome, r.order_id) for r in reconcile.outcomes(app, gw).collect()}
-    assert got == {("matched", "order-1"), ("missing_third_party", "order-2"),
-                   ("matched", "order-3")}
+    assert got == {("matched", "tea-17"), ("missing_third_party", "tea-18"), ("matched", "tea-20")}
     due = {r.order_id: r.due_ms
            for r in reconcile.unmatched(app, gw, reconcile.matched_pairs(app, gw)).collect()}
-    assert due == {"order-2": 7000}
+    assert due == {"tea-18": 26_500}
     stateful = {(r.outcome, r.order_id) for r in reconcile_stateful(app, gw).collect()}
     assert stateful == got
 
