@@ -158,12 +158,17 @@ class WallClockFollowUp(keyed.KeyedProcessor):
 
 
 def custom_keyed_process(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-user state and event-time timers (2 s disorder) over the clicks."""
+    """Per-user state and event-time timers (2 s disorder) over the clicks.
+
+    A follow-up concerns only clicks of its own time, so each minute of a busy
+    user's clicks is replayed on its own.
+    """
     clicks = read_clicks(spark, base_dir, "user_name", "ts_ms").select("seq", "user_name", "ts_ms")
     events = keyed.with_watermark_before(clicks.withColumn("_input", F.lit("clicks")),
                                          {"clicks": 2000}, "_input")
     return keyed.keyed_process(events, "user_name", FollowUp,
-                               "kind STRING, user_name STRING, seq BIGINT, time_ms BIGINT")
+                               "kind STRING, user_name STRING, seq BIGINT, time_ms BIGINT",
+                               part=F.floor(F.col("ts_ms") / 60_000))
 
 
 class SettlementTracker(keyed.KeyedProcessor):
@@ -193,10 +198,14 @@ class SettlementTracker(keyed.KeyedProcessor):
 
 
 def custom_co_process(spark: SparkSession, base_dir: str) -> DataFrame:
-    """App and gateway payments keyed by order through one stateful function."""
+    """App and gateway payments keyed by order through one stateful function.
+
+    Only an order's first record of each side can change its state; the others
+    still move the watermark, but aren't replayed.
+    """
     app, gw = read_payments(spark, base_dir)
     events = keyed.with_watermark_before(
         tagged_payments(app, gw).select("side", "seq", "order_id", "ts_ms"),
         {"app": 0, "gateway": 0}, "side")
-    return keyed.keyed_process(events, "order_id", SettlementTracker,
+    return keyed.keyed_process(keyed.first_records(events, "order_id", "side"), "order_id", SettlementTracker,
                                "kind STRING, order_id STRING, seq BIGINT, detail_ms BIGINT")

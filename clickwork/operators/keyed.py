@@ -12,7 +12,9 @@ each key group can be replayed on its own:
 * two timers of one key and time fire once.
 
 Each key's records are processed by one task, in seq order, streaming
-through a key-sorted partition.
+through a key-sorted partition.  Where the caller's logic allows it, a busy key
+is spread over tasks: by a rule that parts its records (``part``), or by
+keeping only the records that can change its state (:func:`first_records`).
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ import heapq
 import pickle
 from typing import Any, Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwork.plans.grouped import scan_keys
@@ -75,17 +77,23 @@ class KeyedProcessor:
 
 def keyed_process(events: DataFrame, key: str | list[str],
                   factory: Callable[[], KeyedProcessor], out_schema: str, order: str = "seq",
-                  watermark_col: str = "watermark_ms") -> DataFrame:
+                  watermark_col: str = "watermark_ms", part: Column | None = None) -> DataFrame:
     """Replay each key's events, in ``order``, through a fresh processor.
 
     With several key columns the processor's ``ctx.key`` is the first one (the
     others split a key's history into independently replayed parts).
 
+    ``part`` states which of a key's events share state and timers: events with
+    different values never do, so each part is replayed on its own, with fresh
+    state and by any task.  Without it a key is one part.
+
     Events are hash-partitioned by key and sorted within partitions; each
     task streams through its keys one at a time (see
     :func:`clickwork.plans.grouped.scan_keys`).
     """
     keys = [key] if isinstance(key, str) else list(key)
+    if part is not None:
+        events, keys = events.withColumn("_part", part), [*keys, "_part"]
 
     def start(k):
         return factory(), KeyContext(k[0])
@@ -116,6 +124,17 @@ def keyed_process(events: DataFrame, key: str | list[str],
     return scan_keys(events, keys, [order], out_schema, start, step, finish)
 
 
+def first_records(events: DataFrame, *keys: str, order: str = "seq") -> DataFrame:
+    """The first record, in ``order``, of each combination of ``keys``.
+
+    For logic that later records of a combination can't change.  They are
+    dropped before the shuffle, so a busy key costs its replay nothing.
+    """
+    rest = [c for c in events.columns if c not in keys]
+    first = F.min_by(F.struct(*rest), order).alias("_first")
+    return events.groupBy(*keys).agg(first).select(*keys, "_first.*")
+
+
 def resume_keyed_process(events: DataFrame, carried: DataFrame, key: str, factory: Callable[[], KeyedProcessor],
                          out_schema: str, reached: int | None, ends: bool = False, order: str = "seq",
                          watermark_col: str = "watermark_ms") -> DataFrame:

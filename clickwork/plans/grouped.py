@@ -83,23 +83,39 @@ def scan_groups(df: DataFrame, keys: list[str], order: list[str], schema: str,
     columns = None
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry: pd.DataFrame | None = None
+        # Pieces of the key that may go on in the next batch, joined once at its end.
+        pieces: list[pd.DataFrame] = []
+        current: tuple | None = None
         for batch in batches:
-            if carry is not None:
-                batch = pd.concat([carry, batch], ignore_index=True)
             if not len(batch):
                 continue
-            ids = batch[keys].astype(object).where(batch[keys].notna(), None)
-            tuples = list(map(tuple, ids.itertuples(index=False, name=None)))
-            last = tuples[-1]
+            tuples = _tuples(batch)
+            begin = 0
+            if pieces:
+                while begin < len(tuples) and tuples[begin] == current:
+                    begin += 1
+                if begin:
+                    pieces.append(batch.iloc[:begin])
+                if begin == len(tuples):
+                    continue
+                yield from _apply_joined(current, pieces)
+            current = tuples[-1]
             cut = len(tuples)
-            while cut > 0 and tuples[cut - 1] == last:
+            while cut > begin and tuples[cut - 1] == current:
                 cut -= 1
-            done, carry = batch.iloc[:cut], batch.iloc[cut:]
-            yield from _apply(done, tuples[:cut])
-        if carry is not None and len(carry):
-            ids = carry[keys].astype(object).where(carry[keys].notna(), None)
-            yield from _apply(carry, list(map(tuple, ids.itertuples(index=False, name=None))))
+            yield from _apply(batch.iloc[begin:cut], tuples[begin:cut])
+            pieces = [batch.iloc[cut:]]
+        if pieces:
+            yield from _apply_joined(current, pieces)
+
+    def _tuples(batch: pd.DataFrame) -> list[tuple]:
+        ids = batch[keys].astype(object).where(batch[keys].notna(), None)
+        return list(map(tuple, ids.itertuples(index=False, name=None)))
+
+    def _apply_joined(key: tuple, pieces: list[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(pieces, ignore_index=True)
+        pieces.clear()
+        yield from _apply(rows, [key] * len(rows))
 
     def _apply(part: pd.DataFrame, tuples: list[tuple]) -> Iterator[pd.DataFrame]:
         if not len(part):

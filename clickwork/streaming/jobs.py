@@ -23,6 +23,7 @@ from clickwork.session import new_work_dir
 from clickwork.sources import sinks
 from clickwork.sources.queue import RECORD_KEY, decode_clicks, read_kafka_stream
 from clickwork.sources.tables import read_clicks, read_stream, read_table, table_path
+from clickwork.streaming import levels
 from clickwork.streaming.exact import late_window_step
 from clickwork.streaming.ordered import read_output, replay_in_order
 from clickwork.streaming.seen import drop_seen
@@ -485,26 +486,28 @@ def latest_clicks(clicks: DataFrame) -> DataFrame:
 
 def upsert_latest_stream(clicks: DataFrame, table: str, checkpoint: str,
                          state_partitions: int | None = None):
-    """Land each micro-batch's latest click per user in ``table``.
-
-    A re-run of a batch replaces its own rows, and a batch never rewrites those
-    of others; :func:`latest_clicks` merges them when the table is read.
-    """
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_table(latest_clicks(batch), f"{table}/batch_id={batch_id}")
+    """Land each micro-batch's latest click per user in ``table``, whose
+    folders are merged in levels; :func:`latest_users` reads it."""
+    def land(batch: DataFrame, batch_id: int) -> None:
+        levels.land_changes(batch, table, batch_id, latest_clicks)
 
-    return run_available(clicks.writeStream.foreachBatch(merge)
+    return run_available(clicks.writeStream.foreachBatch(land)
                          .option("checkpointLocation", checkpoint),
                          state_partitions=state_partitions)
 
 
+def latest_users(spark: SparkSession, table: str) -> DataFrame:
+    """What :func:`upsert_latest_stream` has landed so far: one row per user."""
+    return levels.read_merged(spark, table, latest_clicks, "user_name STRING, url STRING, ts_ms BIGINT, seq BIGINT")
+
+
 def latest_user_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each user's latest click, maintained by merging arrivals batch by batch."""
     work = new_work_dir(spark, "latest_users")
     upsert_latest_stream(read_stream(spark, base_dir, "click_events"), f"{work}/table",
                          f"{work}/checkpoint",
                          state_partitions=_sized(spark, base_dir, "click_events"))
-    return latest_clicks(spark.read.parquet(f"{work}/table"))
+    return latest_users(spark, f"{work}/table")
 
 
 # --------------------------------------------------------------------------
