@@ -17,6 +17,8 @@ from clickwork.plans.running import Measure, running
 
 #: Turns in one row of rendered text; a longer conversation has several.
 PART_TURNS = 4096
+#: Together 124 bits, so that no two of 10^12 prefixes are likely to agree.
+PREFIX_SUMS = ["sum_a", "sum_b", "sum_c", "sum_d"]
 TURN = "<|im_start|>{role}\n{text}<|im_end|>\n"
 
 
@@ -27,7 +29,7 @@ def _content() -> list:
 
 def prefix_hashes(turns: DataFrame) -> DataFrame:
     """``conv_id``, ``turn``, ``hash_a``, ``hash_b`` (of the turn), ``position``
-    (from 1) and ``sum_a``, ``sum_b``: the rolling hash of the turns so far.
+    (from 1) and PREFIX_SUMS: the rolling hash of the turns so far.
 
     Turns are in order of ``turn`` (null first), those of one number in order
     of their hash; repeated rows are one turn.  A conversation of any length is
@@ -39,13 +41,14 @@ def prefix_hashes(turns: DataFrame) -> DataFrame:
     placed = materialize(running(rows, order, [Measure("position", "sum", F.lit(1).cast("long"))], ["conv_id"]), "turns")
     # 31 bits each, so that no sum can overflow.
     lane = lambda seed: F.shiftrightunsigned(F.xxhash64(F.lit(seed), "position", "hash_a", "hash_b"), 33)
-    return materialize(running(placed, order, [Measure("sum_a", "sum", lane(2)), Measure("sum_b", "sum", lane(3))], ["conv_id"]), "turns")
+    sums = [Measure(name, "sum", lane(seed)) for seed, name in enumerate(PREFIX_SUMS, 2)]
+    return materialize(running(placed, order, sums, ["conv_id"]), "turns")
 
 
 def maximal(hashes: DataFrame) -> DataFrame:
     """``conv_id``, ``n_turns`` and ``copies`` of the conversations that no
     longer one continues, from :func:`prefix_hashes`."""
-    key = ["position", "sum_a", "sum_b"]
+    key = ["position", *PREFIX_SUMS]
     last = hashes.groupBy("conv_id").agg(F.max(F.struct(*key)).alias("last")).select("conv_id", "last.*")
     last = materialize(last, "conversations")
     # A prefix that occurs more often than conversations end with it goes on.

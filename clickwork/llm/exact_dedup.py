@@ -2,9 +2,9 @@
 
 The index is a table bucketed and sorted by digest.  Each delivery of new
 documents is reduced to one candidate per digest, candidates that the index
-already holds are removed by a sort-merge anti-join (the index side is neither
-shuffled nor sorted again), and the rest is appended.  Only digests and ids
-travel; texts are read once and never shuffled.
+already holds are removed by a sort-merge anti-join (the index side is not
+shuffled), and the rest is appended.  Only digests and ids travel; texts are
+read once and never shuffled.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwork.llm.groups import join_groups, salted
+from clickwork.plans.materialize import materialize
 
 
 def text_digest(text: str = "text") -> Column:
@@ -43,14 +44,23 @@ def append_new(rows: DataFrame, index: str) -> None:
     largest ``doc_id`` enters; a text that the index holds keeps its entry.
     """
     spark = rows.sparkSession
-    new, buckets = group_copies(rows), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Stored, as the optimizer would else join every copy before grouping them.
+    new = materialize(group_copies(rows), "candidates")
     if spark.catalog.tableExists(index):
+        buckets = bucket_count(spark, index)
         known = spark.table(index).select("text_sha256")
         new = new.join(known.hint("merge"), "text_sha256", "left_anti")
+    else:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (new.repartition(buckets, "text_sha256").write.format("parquet").mode("append")
         .bucketBy(buckets, "text_sha256").sortBy("text_sha256").saveAsTable(index))
 
 
+def bucket_count(spark: SparkSession, index: str) -> int:
+    """Into how many buckets the first delivery parted table ``index``."""
+    return int(spark.sql(f"DESCRIBE EXTENDED {index}").where("col_name = 'Num Buckets'").first()["data_type"])
+
+
 def decide(rows: DataFrame, index: str) -> DataFrame:
     """Every row with its index entry: ``doc_id``, ``keep_id``, ``group_size``,
     ``kept`` and ``text_sha256``.
@@ -67,3 +77,14 @@ def decide(rows: DataFrame, index: str) -> DataFrame:
 def new_index(spark: SparkSession) -> str:
     """An unused table name for an index, in the session's current database."""
     return f"text_digests_{uuid.uuid4().hex[:12]}"
+
+
+def decide_once(docs: DataFrame) -> DataFrame:
+    """:func:`decide` for documents that no later delivery follows: their index
+    is dropped once the result is stored."""
+    spark, rows = docs.sparkSession, materialize(digests(docs), "digests")
+    index = new_index(spark)
+    append_new(rows, index)
+    decided = materialize(decide(rows, index), "copies")
+    spark.sql(f"DROP TABLE {index}")
+    return decided

@@ -68,13 +68,10 @@ def document_byte_tokens(spark: SparkSession, base_dir: str, tokenizers: str | N
 def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents are exact copies, and which of them stays.
 
-    Starts a new digest index; :func:`exact_dedup.append_new` carries it on
-    with later deliveries.
+    To keep the digest index for later deliveries, use
+    :func:`exact_dedup.append_new` and :func:`exact_dedup.decide`.
     """
-    rows = materialize(exact_dedup.digests(_table(spark, base_dir, "documents")), "digests")
-    index = exact_dedup.new_index(spark)
-    exact_dedup.append_new(rows, index)
-    return exact_dedup.decide(rows, index)
+    return exact_dedup.decide_once(_table(spark, base_dir, "documents"))
 
 
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:

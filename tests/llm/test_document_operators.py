@@ -144,12 +144,26 @@ def test_exact_copies_and_later_deliveries(spark, docs):
             assert (got[i]["keep_id"], got[i]["group_size"], got[i]["kept"]) == (max(ids), len(ids), i == max(ids))
             assert got[i]["text_sha256"] == hashlib.sha256(text.encode()).hexdigest()
     later = exact_dedup.digests(spark.createDataFrame([(900, "One"), (901, "new"), (902, "new")], "doc_id long, text string"))
-    exact_dedup.append_new(later, index)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "5")  # the index keeps its own number
+    try:
+        exact_dedup.append_new(later, index)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert exact_dedup.bucket_count(spark, index) == int(partitions)
     assert {(r["doc_id"], r["keep_id"]) for r in exact_dedup.decide(later, index).collect()} == {(900, 9), (901, 902), (902, 902)}
     assert spark.table(index).count() == len(groups) + 1
     spark.sql(f"DROP TABLE {index}")
 
 
+def test_one_delivery_leaves_no_index(spark, docs):
+    before = {t.name for t in spark.catalog.listTables()}
+    got = exact_dedup.decide_once(docs.withColumn("salt", F.lit(1)).withColumn("keep_id", F.lit(0)))
+    assert got.count() == len(TEXTS) and got.where("kept").count() == len({t or "" for t in TEXTS})
+    assert {t.name for t in spark.catalog.listTables()} == before
+    assert exact_dedup.decide_once(docs.limit(0)).count() == 0
+
+
 def test_languages_of_unseen_texts(spark):
     # Made-up sentences of two invented languages.
     rows = [(i, f"{a}{b} {b}{a} {a}", lang) for i, (a, b, lang) in enumerate(
