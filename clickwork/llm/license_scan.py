@@ -5,13 +5,19 @@ scan over the texts keeps the places of the words that occur in any phrase.
 The corpus frequency of those words gives their weight, and each phrase is
 looked up by its rarest word: a place of that word in a file, less its place
 in the phrase, is where the phrase would have to start.  All its words are
-then verified there.  Labels with a key phrase count only where the whole key
-phrase stands.
+then verified there.
+
+Passages of licence texts are found without their name.  Each is posted under its
+RARE words of highest inverse document frequency.  Where two of them stand as far
+apart in a file as in the passage, it is a candidate; it counts if its mandatory
+key phrase stands whole at its own place.
 """
 
 from __future__ import annotations
 
 import math
+import re
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +46,31 @@ MORE_PHRASES = {
     "this is free and unencumbered software released into the public domain": "unlicense",
 }
 
+#: Passages of licence texts: label, mandatory key phrase and text.
+LICENSE_TEXTS = [
+    ("isc", "for any purpose with or without fee is hereby granted",
+     "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+     "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("zlib", "permission is granted to anyone to use this software for any purpose",
+     "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+     "alter it and redistribute it freely, subject to the following restrictions"),
+    ("bsl", "any person or organization obtaining a copy of the software",
+     "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+     "accompanying documentation covered by this license"),
+    ("mit", "to deal in the software without restriction",
+     "to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in "
+     "the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, "
+     "distribute, sublicense, and/or sell copies of the Software"),
+    ("bsd", "redistributions of source code must retain the above copyright notice",
+     "Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+     "disclaimer."),
+    ("apache-2.0", "unless required by applicable law or agreed to in writing",
+     "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed "
+     "on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."),
+]
+#: Words under which a passage is posted.
+RARE = 3
+
 #: What parts words, after A-Z became a-z.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -50,10 +81,24 @@ def _phrases() -> list[tuple[list[str], str, bool]]:
             for phrase, label in table.items()]
 
 
+def _passages() -> list[tuple[str, list[str], int, list[str]]]:
+    """Label, words of the key phrase, its place in the passage, and all words."""
+    found = []
+    for label, key, text in LICENSE_TEXTS:
+        words, key = re.split(SEPARATORS, text.lower().strip('.,:"')), key.split()
+        place = next(i for i in range(len(words)) if words[i:i + len(key)] == key)
+        found.append((label, key, place, words))
+    return found
+
+
+def _license_words() -> list[str]:
+    return sorted({word for words, _, _ in _phrases() for word in words} | {word for *_, words in _passages() for word in words})
+
+
 def phrase_words(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_words`` and ``found``: place and word of each word of the
-    text that occurs in any phrase."""
-    known = sorted({word for words, _, _ in _phrases() for word in words})
+    text that occurs in any phrase or licence text."""
+    known = _license_words()
     lowered = F.translate(F.coalesce(F.col(text), F.lit("")), UPPER, LOWER)
     # Only the first and last part can be empty; places count from the first word.
     words = F.array_remove(F.split(lowered, SEPARATORS), "")
@@ -64,15 +109,15 @@ def phrase_words(docs: DataFrame, id_col: str = "doc_id", text: str = "text") ->
 
 
 def rarest_words(found: DataFrame) -> dict[str, float]:
-    """Inverse document frequency of the phrase words over all documents.
+    """Inverse document frequency of the licence words over all documents.
 
-    At most one row per phrase word reaches the driver.
+    At most one row per licence word reaches the driver.
     """
     rows = (found.select(F.explode(F.array_distinct(F.transform("found", lambda x: x["word"]))).alias("word"))
             .groupBy("word").count())
     total = found.count()
     seen = {r["word"]: r["count"] for r in rows.collect()}
-    return {word: math.log((1 + total) / (1 + seen.get(word, 0))) for words, _, _ in _phrases() for word in words}
+    return {word: math.log((1 + total) / (1 + seen.get(word, 0))) for word in _license_words()}
 
 
 def _starts(word: str, place: int) -> Column:
@@ -80,6 +125,17 @@ def _starts(word: str, place: int) -> Column:
     return F.transform(F.filter("found", lambda x: x["word"] == word), lambda x: x["at"] - place)
 
 
+def _passage_starts(key: list[str], place: int, words: list[str], weight: dict[str, float]) -> Column:
+    """Where a passage starts, by two of its rarest words and its whole key phrase."""
+    rare = sorted({w for w in words if words.count(w) == 1}, key=lambda w: (-weight[w], w))[:RARE]
+    posted = [_starts(w, words.index(w)) for w in rare]
+    starts = F.array_distinct(F.flatten(F.array(*[F.array_intersect(a, b) for a, b in combinations(posted, 2)])))
+    verified = starts
+    for k, word in enumerate(key, place):
+        verified = F.array_intersect(verified, _starts(word, k))
+    return F.when(F.size(starts) > 0, verified).otherwise(F.array().cast("array<bigint>"))
+
+
 def scan(found: DataFrame) -> DataFrame:
     """Licences per document, from a stored result of :func:`phrase_words`.
 
@@ -90,7 +146,7 @@ def scan(found: DataFrame) -> DataFrame:
     against the rarest of all.  A null or empty text has no words.
     """
     weight = rarest_words(found)
-    top = max(sum(weight[w] for w in words) for words, _, _ in _phrases()) or 1.0
+    top = max(sum(weight[w] for w in words) for words in [*(p[0] for p in _phrases()), *(p[1] for p in _passages())]) or 1.0
     hits, scores = [], []
     for words, label, base in _phrases():
         anchor = max(range(len(words)), key=lambda i: (weight[words[i]], -i))
@@ -100,6 +156,10 @@ def scan(found: DataFrame) -> DataFrame:
                 starts = F.array_intersect(starts, _starts(word, k))
         hits.append((starts, label, base))
         scores.append(F.when(F.size(starts) > 0, F.lit(sum(weight[w] for w in words) / top)).otherwise(F.lit(0.0)))
+    for label, key, place, words in _passages():
+        starts = _passage_starts(key, place, words, weight)
+        hits.append((starts, label, False))
+        scores.append(F.when(F.size(starts) > 0, F.lit(sum(weight[w] for w in key) / top)).otherwise(F.lit(0.0)))
     named = [F.struct(s.alias("starts"), F.lit(label).alias("label"), F.lit(base).alias("base")) for s, label, base in hits]
     joined = lambda kept: F.array_join(F.array_sort(F.array_distinct(F.transform(kept, lambda h: h["label"]))), ",")
     some = found.where(F.size("found") > 0).select("doc_id", "n_words", F.filter(F.array(*named), lambda h: F.size(h["starts"]) > 0).alias("hits"),

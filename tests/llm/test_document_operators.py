@@ -55,6 +55,19 @@ def test_license_places(docs):
     assert rows[15]["labels"] == "cc-by,cc-by-nc"
 
 
+def test_license_texts_without_their_name(spark):
+    passages = {label: text for label, _, text in license_scan.LICENSE_TEXTS}
+    # Made-up files around real licence passages; two have a changed key phrase or only scattered words.
+    files = [(i, f"Some code by Ann\n# {text.upper()}\nmore words") for i, text in enumerate(passages.values())]
+    files += [(20, passages["isc"].replace("without fee", "without a fee")), (21, " ".join(sorted(passages["zlib"].split()))),
+              (22, passages["zlib"] + " and " + passages["isc"]), (23, "software " * 50_000 + passages["bsd"])]
+    rows = spark.createDataFrame(files, "doc_id long, text string")
+    got = {r["doc_id"]: r for r in license_scan.scan(license_scan.phrase_words(rows).cache()).collect()}
+    for i, label in enumerate(passages):
+        assert got[i]["labels"] == label and got[i]["n_base"] == 0 and 0 < got[i]["score"] <= 1, label
+    assert [got[i]["labels"] for i in (20, 21, 22, 23)] == ["", "", "isc,zlib", "bsd"]
+
+
 def overlap(text, items):
     words, hit, found = alphanumeric(text), set(), set()
     for item, other in items:
