@@ -29,9 +29,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of equal texts: the one with the largest id."""
-    rows, index = materialize(exact_dedup.digests(docs), "digests"), exact_dedup.new_index(spark)
-    exact_dedup.append_new(rows, index)
-    dropped = exact_dedup.decide(rows, index).where("NOT kept")
+    dropped = exact_dedup.decide_once(docs).where("NOT kept")
     return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
