@@ -120,20 +120,17 @@ def rarest_words(found: DataFrame) -> dict[str, float]:
     return {word: math.log((1 + total) / (1 + seen.get(word, 0))) for word in _license_words()}
 
 
-def _starts(word: str, place: int) -> Column:
+def _starts(word: str, place: int, among: str = "found") -> Column:
     """Where a phrase would start for each occurrence of its word ``place``."""
-    return F.transform(F.filter("found", lambda x: x["word"] == word), lambda x: x["at"] - place)
+    return F.transform(F.filter(among, lambda x: x["word"] == word), lambda x: x["at"] - place)
 
 
-def _passage_starts(key: list[str], place: int, words: list[str], weight: dict[str, float]) -> Column:
-    """Where a passage starts, by two of its rarest words and its whole key phrase."""
-    rare = sorted({w for w in words if words.count(w) == 1}, key=lambda w: (-weight[w], w))[:RARE]
-    posted = [_starts(w, words.index(w)) for w in rare]
-    starts = F.array_distinct(F.flatten(F.array(*[F.array_intersect(a, b) for a, b in combinations(posted, 2)])))
-    verified = starts
-    for k, word in enumerate(key, place):
-        verified = F.array_intersect(verified, _starts(word, k))
-    return F.when(F.size(starts) > 0, verified).otherwise(F.array().cast("array<bigint>"))
+def _verified(candidates: str, words: list[str], place: int = 0) -> Column:
+    """The candidate starts from which all ``words`` stand, the first at ``place``."""
+    starts = F.col(candidates)
+    for k, word in enumerate(words, place):
+        starts = F.array_intersect(starts, _starts(word, k))
+    return F.when(F.size(candidates) > 0, starts).otherwise(F.array().cast("array<bigint>"))
 
 
 def scan(found: DataFrame) -> DataFrame:
@@ -146,24 +143,32 @@ def scan(found: DataFrame) -> DataFrame:
     against the rarest of all.  A null or empty text has no words.
     """
     weight = rarest_words(found)
-    top = max(sum(weight[w] for w in words) for words in [*(p[0] for p in _phrases()), *(p[1] for p in _passages())]) or 1.0
-    hits, scores = [], []
+    value = lambda words: sum(weight[w] for w in words)
+    top = max(value(words) for words in [*(p[0] for p in _phrases()), *(p[1] for p in _passages())]) or 1.0
+    posted, candidates, hits = set(), [], []
+
+    def add(starts: Column, key: list[str], place: int, label: str, base: bool) -> None:
+        name = f"starts_{len(candidates)}"
+        candidates.append(starts.alias(name))
+        hits.append(F.struct(_verified(name, key, place).alias("starts"), F.lit(label).alias("label"), F.lit(base).alias("base"),
+                             F.lit(value(key) / top).alias("weight")))
+
     for words, label, base in _phrases():
         anchor = max(range(len(words)), key=lambda i: (weight[words[i]], -i))
-        starts = _starts(words[anchor], anchor)
-        for k, word in enumerate(words):
-            if k != anchor:
-                starts = F.array_intersect(starts, _starts(word, k))
-        hits.append((starts, label, base))
-        scores.append(F.when(F.size(starts) > 0, F.lit(sum(weight[w] for w in words) / top)).otherwise(F.lit(0.0)))
+        posted.add(words[anchor])
+        add(_starts(words[anchor], anchor, "rare"), words, 0, label, base)
     for label, key, place, words in _passages():
-        starts = _passage_starts(key, place, words, weight)
-        hits.append((starts, label, False))
-        scores.append(F.when(F.size(starts) > 0, F.lit(sum(weight[w] for w in key) / top)).otherwise(F.lit(0.0)))
-    named = [F.struct(s.alias("starts"), F.lit(label).alias("label"), F.lit(base).alias("base")) for s, label, base in hits]
+        rare = sorted({w for w in words if words.count(w) == 1}, key=lambda w: (-weight[w], w))[:RARE]
+        posted.update(rare)
+        pairs = combinations([_starts(w, words.index(w), "rare") for w in rare], 2)
+        add(F.array_distinct(F.flatten(F.array(*[F.array_intersect(a, b) for a, b in pairs]))), key, place, label, False)
     joined = lambda kept: F.array_join(F.array_sort(F.array_distinct(F.transform(kept, lambda h: h["label"]))), ",")
-    some = found.where(F.size("found") > 0).select("doc_id", "n_words", F.filter(F.array(*named), lambda h: F.size(h["starts"]) > 0).alias("hits"),
-                                                   F.greatest(*scores).alias("score"))
+    # One step after the other, so that each list of places is made once.
+    rare = F.filter("found", lambda x: x["word"].isin(sorted(posted))).alias("rare")
+    some = (found.where(F.size("found") > 0).select("doc_id", "n_words", "found", rare)
+            .select("doc_id", "n_words", "found", *candidates)
+            .select("doc_id", "n_words", F.filter(F.array(*hits), lambda h: F.size(h["starts"]) > 0).alias("hits"))
+            .withColumn("score", F.coalesce(F.array_max(F.transform("hits", lambda h: h["weight"])), F.lit(0.0))))
     base = F.filter("hits", lambda h: h["base"])
     some = some.withColumn("places", F.flatten(F.transform(base, lambda h: h["starts"]))).select(
         "doc_id", "n_words", F.size("places").cast("long").alias("n_base"), F.array_min("places").alias("first_word"),
