@@ -87,18 +87,41 @@ def test_no_conversations(spark):
 
 def test_quality_of_documents_without_labels(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
-    model = quality.train(docs, labels.where("doc_id % 3 != 0"))
-    got = {r["doc_id"]: r["good"] for r in quality.score(docs, model).collect()}
+    features = quality.featurize(docs)
+    model = quality.train(features, labels.where("doc_id % 3 != 0"))
+    got = {r["doc_id"]: r["good"] for r in quality.score(features, model).collect()}
     known = duckdb.sql(f"SELECT doc_id, quality FROM '{sf001}/labels.parquet' WHERE doc_id % 3 = 0").fetchall()
     assert np.mean([got[i] == bool(q) for i, q in known]) > 0.95
 
 
 def test_quality_of_odd_rows(spark):
-    docs = spark.createDataFrame([(1, None, None, None), (2, "", "s", "en"), (3, "fine text", None, "en"), (3, "again " * 9, "s", None)], "doc_id long, text string, source string, lang string")
+    long = "word " * 300_000
+    docs = spark.createDataFrame([(1, None, None, None), (2, "", "s", "en"), (3, "fine text", None, "en"), (3, "again " * 9, "s", None), (None, long, "s", "en")],
+                                 "doc_id long, text string, source string, lang string")
+    features = quality.featurize(docs.selectExpr("*", "1 AS quality", "2 AS content"))
     for labels in ([], [(3, 1)], [(3, 1), (3, 1), (1, 0), (7, None)]):
-        model = quality.train(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
-        got = [(r["doc_id"], r["score"]) for r in quality.score(docs, model).collect()]
-        assert len(got) == 4 and all(0 <= s <= 1 for _, s in got) and dict(got)[1] == dict(got)[2] == 0
+        model = quality.train(features, spark.createDataFrame(labels, "doc_id long, quality int"))
+        got = [(r["doc_id"], r["score"]) for r in quality.score(features, model).collect()]
+        assert len(got) == 5 and all(0 <= s <= 1 for _, s in got) and dict(got)[1] == dict(got)[2] == 0
+    assert quality.score(quality.featurize(docs.limit(0)), None).count() == 0
+
+
+def test_confident_documents_teach_the_other_view(spark):
+    """Made-up documents of equal length: those of source c use words that no
+    labelled text has, but unlabelled documents of known sources use them too."""
+    rows, labels = [], []
+    for i in range(400):
+        good = i % 2
+        old, new = ("calm river" if good else "foul money"), ("warm ocean" if good else "fake loans")
+        kind = i % 8 // 2
+        text, source = {0: (old, "ab"[good]), 1: (new, "ab"[good]), 2: (new, "ab"[good]), 3: (new, "c")}[kind]
+        rows.append((i, f"{text} n{i:03}", source, "en"))
+        if kind == 0:
+            labels.append((i, good))
+    features = quality.featurize(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string"))
+    model = quality.train(features, spark.createDataFrame(labels, "doc_id long, quality int"))
+    got = {r["doc_id"]: r["good"] for r in quality.score(features, model).collect()}
+    assert all(got[i] == bool(i % 2) for i in range(400) if i % 8 // 2 == 3)
 
 
 @pytest.mark.parametrize("tag", ["article", "div"])
