@@ -192,12 +192,16 @@ def _calibrate(known: pa.Table, held: np.ndarray, total: np.ndarray) -> Model:
     """Weights from counts, and calibrations on labelled documents.  Each of these
     is judged by the counts without itself, so none has to be kept apart."""
     quality = known["quality"].to_numpy().astype(np.int64)
-    own = np.stack([quality == 0, quality == 1]).astype(np.int64)
     views, margins = [], []
     for k, name in enumerate(VIEWS):
-        features, row = _unpack(known[name])
-        without = _log_odds(held[k][:, features] - own[:, row], total[k][:, None] - own[:, row])
-        signals = _signals(features, row, without, len(quality))
+        parts = []
+        # A part at a time, to bound the work arrays on the driver.
+        for start in range(0, len(quality), 1000):
+            features, row = _unpack(known[name].slice(start, 1000))
+            own = (quality[start:start + 1000][row] == np.arange(2)[:, None]).astype(np.int64)
+            without = _log_odds(held[k][:, features] - own, total[k][:, None] - own)
+            parts.append(_signals(features, row, without, len(quality[start:start + 1000])))
+        signals = np.concatenate(parts)
         views.append(View(_log_odds(held[k], total[k][:, None]), fit(signals, quality)))
         margins.append(_with_one(signals) @ views[k].calibration)
     return Model(views, fit(np.column_stack(margins), quality))
