@@ -54,6 +54,9 @@ class KeyContext:
             self._pending.add(time_ms)
             heapq.heappush(self._heap, time_ms)
 
+    def pending_timers(self) -> list[int]:
+        return sorted(self._pending)
+
     def emit(self, **row) -> None:
         self.rows.append(row)
 
@@ -174,7 +177,7 @@ def resume_keyed_process(events: DataFrame, carried: DataFrame, key: str, factor
             fire_due(st, None if ends else reached)
         rows = rows_of(st)
         if not ends and (st[1]._pending or any(v is not None for v in st[1].state.values())):
-            left = pickle.dumps((st[0], st[1].state, sorted(st[1]._pending)))
+            left = pickle.dumps((st[0], st[1].state, st[1].pending_timers()))
             rows = [*rows, {key: st[1].key, "_carried": left}]
         return rows
 

@@ -521,7 +521,8 @@ def event_time_timers_stream(clicks: DataFrame, out: str, checkpoint: str,
     the delay, per user, on the click stream.
 
     Clicks behind the watermark count as well: the keyed step doesn't get the
-    time column by which Spark would drop them.
+    time column by which Spark would drop them.  A follow-up concerns only clicks
+    of its own time, so each minute of a user's clicks has its own state.
     """
     from clickwork.jobs.custom import FollowUp
     from clickwork.streaming.keyed import keyed_process_stream
@@ -530,7 +531,7 @@ def event_time_timers_stream(clicks: DataFrame, out: str, checkpoint: str,
     rows = keyed_process_stream(deduped.select("seq", "user_name", "ts_ms"),
                                 "user_name", lambda: FollowUp(delay_ms),
                                 "kind STRING, user_name STRING, seq BIGINT, time_ms BIGINT",
-                                delay=None)
+                                delay=None, part=F.floor(F.col("ts_ms") / 60_000))
     return run_available(rows.writeStream.outputMode("append").format("parquet")
                          .option("path", out).option("checkpointLocation", checkpoint),
                          state_partitions=state_partitions)

@@ -192,6 +192,52 @@ def test_stream_timers_keep_clicks_behind_the_watermark(spark, parts, tmp_path,
     assert spark_rows(arrivals) == spark_rows(read_clicks(spark, sf0001, "seq").select("seq"))
 
 
+class StateStore:
+    """Stands in for Spark's store: one value, and timers by their time."""
+
+    def __init__(self):
+        self.value, self.timers = None, set()
+        self.registerTimer, self.deleteTimer = self.timers.add, self.timers.remove
+
+    def getValueState(self, name, schema):
+        return self
+
+    def exists(self):
+        return self.value is not None
+
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+    def clear(self):
+        self.value = None
+
+
+def test_many_follow_ups_need_one_timer_of_the_store():
+    """Made-up clicks of three users: 300 follow-ups fire in two calls."""
+    import pandas as pd
+    from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
+
+    from clickwork.jobs.custom import FollowUp
+    from clickwork.streaming.keyed import _Adapter
+
+    store = StateStore()
+    adapter = _Adapter(lambda: FollowUp(10), "user_name", "seq", ["kind", "user_name", "seq", "time_ms"], True)
+    adapter.init(store)
+    clicks = pd.DataFrame({"seq": range(300), "user_name": ["a", "b", None] * 100, "ts_ms": range(300), "state_part": 0, "state_group": 7})
+    arrivals = pd.concat(adapter.handleInputRows((7,), iter([clicks[100:], clicks[:100]]), TimerValues(0, 0)))
+    assert sorted(arrivals["seq"]) == list(range(300)) and store.timers == {10}
+    fired = []
+    for watermark, left in ((109, {110}), (1000, set())):
+        due = store.timers.pop()
+        fired.append(pd.concat(adapter.handleExpiredTimer((7,), TimerValues(0, watermark), ExpiredTimerInfo(due))))
+        assert store.timers == left
+    assert [len(x) for x in fired] == [100, 200] and sorted(pd.concat(fired)["time_ms"]) == list(range(10, 310))
+    assert store.value is None
+
+
 def test_wall_clock_timers_fire(spark, parts, tmp_path):
     import time
 
