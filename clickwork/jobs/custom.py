@@ -104,15 +104,15 @@ def custom_aggregate(spark: SparkSession, base_dir: str) -> DataFrame:
         "mean_ts_ms BIGINT")
 
 
-def window_profile(start: int, end: int, rows: pd.DataFrame) -> pd.DataFrame:
+def window_profile(start: int, end: int, rows: list[dict]) -> list[dict]:
     """Example whole-window logic: clicks, distinct users, first arrival and
     the event-time span of one URL's window."""
-    return pd.DataFrame([{
-        "url": rows["url"].iloc[0], "window_start_ms": start, "window_end_ms": end,
-        "clicks": len(rows), "users": rows["user_name"].dropna().nunique(),
-        "first_seq": int(rows["seq"].min()),
-        "span_ms": int(rows["ts_ms"].max() - rows["ts_ms"].min()),
-    }])
+    times = [row["ts_ms"] for row in rows]
+    return [{
+        "url": rows[0]["url"], "window_start_ms": start, "window_end_ms": end,
+        "clicks": len(rows), "users": len({row["user_name"] for row in rows} - {None}),
+        "first_seq": rows[0]["seq"], "span_ms": max(times) - min(times),
+    }]
 
 
 def custom_window(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def custom_window(spark: SparkSession, base_dir: str) -> DataFrame:
     return custom.process_windows(
         clicks, ["url"], 10_000, window_profile,
         "url STRING, window_start_ms BIGINT, window_end_ms BIGINT, clicks BIGINT, "
-        "users BIGINT, first_seq BIGINT, span_ms BIGINT")
+        "users BIGINT, first_seq BIGINT, span_ms BIGINT", frames=False)
 
 
 # -- keyed processes with state and timers ----------------------------------

@@ -188,16 +188,24 @@ def merge_accumulators(parts: DataFrame, group: list[str], agg: Aggregator) -> D
     return _merged(parts, group, agg, _accumulator_schema(parts, group), lambda acc: {"_ab": _EARLIER, "_acc": pickle.dumps(acc)})
 
 
-def process_windows(df: DataFrame, keys: list[str], size: int,
-                    fn: Callable[[int, int, pd.DataFrame], pd.DataFrame],
-                    schema: str, ts: str = "ts_ms", order: str = "seq") -> DataFrame:
+def process_windows(df: DataFrame, keys: list[str], size: int, fn: Callable[[int, int, Any], Any],
+                    schema: str, ts: str = "ts_ms", order: str = "seq", frames: bool = True) -> DataFrame:
     """Apply ``fn(window_start_ms, window_end_ms, rows)`` to each key's whole
     tumbling window (rows in ``order``).  The function sees all rows of the
     window at once, so prefer :func:`aggregate_windows` where an incremental
-    form exists."""
+    form exists.
+
+    ``fn`` takes and returns pandas frames.  Making one takes longer than most
+    small windows need, so without ``frames`` it takes a list of rows as dicts
+    and returns such rows.
+    """
     group = [*keys, "window_start_ms", "window_end_ms"]
+    windowed = _windowed(df, size, ts)
+    if frames:
+        return scan_groups(windowed, group, [order], schema, lambda key, rows: fn(int(key[-2]), int(key[-1]), rows))
 
-    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        return fn(int(key[-2]), int(key[-1]), rows)
+    def finish(window):
+        key, rows = window
+        return fn(key[-2], key[-1], rows)
 
-    return scan_groups(_windowed(df, size, ts), group, [order], schema, run)
+    return scan_keys(windowed, group, [order], schema, lambda key: (key, []), lambda window, row: window[1].append(row), finish)

@@ -51,6 +51,21 @@ def test_a_window_over_many_batches_is_given_whole(spark):
     assert got == spark_rows(rows.groupBy("url").agg(F.count("seq"), F.lit(True)))
 
 
+def test_window_functions_take_plain_rows(spark):
+    rows = spark.range(600).select((-F.col("id")).alias("seq"), F.when(F.col("id") % 7 > 0, F.concat(F.lit("u"), F.col("id") % 7)).alias("url"),
+                                   (F.col("id") * 50).alias("ts_ms"))
+
+    def profile(start, end, part):
+        yield {"url": part[0]["url"], "start": start, "end": end, "seqs": str([row["seq"] for row in part])}
+
+    got = custom.process_windows(rows, ["url"], 10_000, profile, "url STRING, start BIGINT, end BIGINT, seqs STRING", frames=False)
+    want = {}
+    for i in reversed(range(600)):
+        start = i * 50 // 10_000 * 10_000
+        want.setdefault((f"u{i % 7}" if i % 7 else None, start, start + 10_000), []).append(-i)
+    assert spark_rows(got) == {(*key, str(seqs)): 1 for key, seqs in want.items()}
+
+
 def test_parts_of_a_busy_user_give_the_same_rows(spark, odd_dir):
     clicks = read_clicks(spark, odd_dir, "user_name", "ts_ms").select("seq", "user_name", "ts_ms")
     clicks = clicks.withColumn("user_name", F.when(F.col("seq") % 3 > 0, "busy").otherwise(F.col("user_name")))
