@@ -38,6 +38,19 @@ def test_running_matches_sequential(spark, inclusive, keyed):
             assert got[seq] == (mx, n, mn), seq
 
 
+def test_a_task_gets_few_ranges(spark):
+    """More ranges than shuffle partitions: tasks grow in number, not in size."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    try:
+        rows = spark.range(4000).select(F.col("id").alias("seq"), (F.col("id") % 3).alias("k"))
+        out = running(rows, "seq", [Measure("n", "sum", F.lit(1))], partition_by=["k"], rows_per_bucket=100)
+        sizes = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sum(sizes) == 4000 and max(sizes) < 600
+
+
 def test_first_position_reaching(spark):
     rnd = random.Random(5)
     series = [(i, rnd.randint(0, 1000)) for i in range(300)]
