@@ -93,3 +93,17 @@ def test_mirrored_ranges_are_monotone_and_balanced(spark):
     assert ranges == sorted(ranges, reverse=True)
     sizes = [r["count"] for r in back.groupBy("nb").count().collect()]
     assert max(sizes) <= 80
+
+
+def test_repeated_clicks_count_once_over_many_ranges(spark):
+    """Made-up clicks, each delivered twice."""
+    from clickwork.operators.metrics import running_user_count
+
+    clicks = spark.range(900).select(F.col("id").alias("seq"), F.when(F.col("id") % 3 > 0, F.lit("busy")).alias("user_name"))
+    got = running_user_count(clicks.union(clicks), rows_per_bucket=50, copies=True)
+    assert got.rdd.getNumPartitions() >= 2 * 1800 // 50 - 4
+    seen = {}
+    for r in got.orderBy("seq").collect():
+        seen[r.user_name] = seen.get(r.user_name, 0) + 1
+        assert r.cnt == seen[r.user_name]
+    assert seen == {None: 300, "busy": 600}
