@@ -33,9 +33,9 @@ def _reached(step: Step, rows: DataFrame, by: str = "input") -> tuple[dict, dict
 def _clicks(step: Step, *columns: str) -> tuple[DataFrame, int | None]:
     """The step's clicks with ``prior_max_ts``, the greatest event time of all
     clicks before each, and that of all clicks so far."""
-    clicks = step.rows("click_events", *columns).withColumn("input", F.lit("clicks"))
-    before, after = _reached(step, clicks)
-    clicks = lateness.with_prior_max(clicks.drop("input"))
+    clicks = step.rows("click_events", *columns, copies=True)
+    before, after = _reached(step, clicks.withColumn("input", F.lit("clicks")))
+    clicks = lateness.with_prior_max(clicks, copies=True)
     prior = F.lit(before.get("clicks")).cast("bigint")
     return clicks.withColumn("prior_max_ts", F.greatest("prior_max_ts", prior)), after.get("clicks")
 

@@ -47,13 +47,15 @@ class Step:
     high: int | None
     ends: bool
 
-    def rows(self, table: str, *columns: str) -> DataFrame:
+    def rows(self, table: str, *columns: str, copies: bool = False) -> DataFrame:
         """The distinct rows of ``table`` that arrive in this step (``seq`` and
-        the named columns)."""
+        the named columns); with ``copies`` all rows, for operators that drop
+        copies in a shuffle of their own."""
         rows = read_table(self.spark, self.base_dir, table).select("seq", *columns)
         if self.low is not None:
             rows = rows.where(F.col("seq") >= self.low)
-        return rows.where(F.col("seq") < self.high).distinct()
+        rows = rows.where(F.col("seq") < self.high)
+        return rows if copies else rows.distinct()
 
     def state(self, name: str, schema: str) -> DataFrame:
         """What the step before kept under ``name``; at first nothing."""

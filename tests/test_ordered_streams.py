@@ -45,6 +45,14 @@ def test_any_cut_gives_the_batch_answer(spark, shuffled, stream, batch, rows):
         assert got == want, diff(got, want)
 
 
+def test_copies_are_dropped_without_a_shuffle_of_their_own(spark, shuffled, tmp_path):
+    step = ordered.Step(spark, shuffled, str(tmp_path), 0, None, 2**62, True)
+    clicks, _ = exact._clicks(step, "url", "ts_ms")
+    plan = clicks._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(seq" not in plan
+    assert spark_rows(clicks.select("seq")) == spark_rows(read_clicks(spark, shuffled, "seq").select("seq"))
+
+
 def test_restart_after_a_failed_step(spark, shuffled, tmp_path):
     """A step that fails after it wrote something runs again and replaces it."""
     folder, failed = str(tmp_path), []
