@@ -181,7 +181,9 @@ def resume_keyed_process(events: DataFrame, carried: DataFrame, key: str, factor
             rows = [*rows, {key: st[1].key, "_carried": left}]
         return rows
 
-    rows = carried.select(key, "_carried").unionByName(events, allowMissingColumns=True)
+    # First of its key, and no null: pandas holds integers beside nulls as floats.
+    carried = carried.select(key, "_carried", F.lit(-2**63).alias(order))
+    rows = carried.unionByName(events, allowMissingColumns=True)
     return scan_keys(rows, [key], [order], out_schema + ", _carried BINARY", start, step, finish)
 
 

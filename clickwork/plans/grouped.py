@@ -39,6 +39,17 @@ def records(batch: pd.DataFrame) -> Iterator[dict]:
         yield {c: _plain(v) for c, v in zip(cols, values)}
 
 
+def _frame(rows: list[dict], columns: list[str], integers: list[str]) -> pd.DataFrame:
+    """Rows as a frame.  Beside nulls pandas would hold integers as floats, which
+    are exact up to 2^53 only; those columns keep Python's integers."""
+    frame = pd.DataFrame(rows, columns=columns)
+    for c in integers:
+        if frame[c].dtype.kind == "f":
+            values = (_plain(row.get(c)) for row in rows)
+            frame[c] = pd.Series([None if v is None else int(v) for v in values], dtype=object)
+    return frame
+
+
 def sorted_by_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Hash-partition by ``keys`` and sort each partition by keys then order."""
     return df.repartition(*keys).sortWithinPartitions(*keys, *order)
@@ -50,7 +61,7 @@ def scan_keys(df: DataFrame, keys: list[str], order: list[str], schema: str,
               finish: Callable[[Any], Iterable[dict] | None]) -> DataFrame:
     """Run ``start(key) -> state``, ``step(state, row)`` per row in order, and
     ``finish(state)`` per key; ``step`` and ``finish`` yield output rows."""
-    columns = None
+    columns = integers = None
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out: list[dict] = []
@@ -65,14 +76,15 @@ def scan_keys(df: DataFrame, keys: list[str], order: list[str], schema: str,
                     current, state = key, start(key)
                 out.extend(step(state, row) or ())
             if len(out) >= 10_000:
-                yield pd.DataFrame(out, columns=columns)
+                yield _frame(out, columns, integers)
                 out = []
         if current is not _MISSING:
             out.extend(finish(state) or ())
         if out:
-            yield pd.DataFrame(out, columns=columns)
+            yield _frame(out, columns, integers)
 
-    columns = [f.name for f in df.sparkSession.createDataFrame([], schema).schema.fields]
+    fields = df.sparkSession.createDataFrame([], schema).schema.fields
+    columns, integers = [f.name for f in fields], [f.name for f in fields if f.dataType.typeName() == "long"]
     ship_package(df.sparkSession)
     return sorted_by_key(df, keys, order).mapInPandas(run, schema)
 

@@ -113,3 +113,14 @@ def test_state_grows_with_gaps_and_copies_count_once(spark, tmp_path):
     assert spark_rows(spark.read.parquet(out)) == spark_rows(rows)
     state = spark.read.format("statestore").option("stateVarName", "intervals").load(checkpoint).select("value.*").collect()
     assert [(r.starts, r.stops) for r in state] == [([7, 101, 4002], [100, 4000, 5010])]
+
+
+def test_arrival_numbers_that_floats_cannot_hold(spark, sf0001, tmp_path):
+    """Payments numbered beyond 2^53 are reported by their own numbers."""
+    shift = 2**60
+    for name in ("app_payments", "gateway_payments"):
+        read_table(spark, sf0001, name).withColumn("seq", F.col("seq") + shift).write.parquet(f"{tmp_path}/{name}.parquet")
+    want = spark_rows(reconcile_stateful(spark, sf0001))
+    for job in (reconcile_stateful, lambda *args: exact.stream_reconcile_stateful(*args, 60)):
+        got = job(spark, str(tmp_path)).withColumns({name: F.col(name) - shift for name in ("app_seq", "gateway_seq")})
+        assert spark_rows(got) == want, diff(spark_rows(got), want)
