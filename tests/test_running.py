@@ -107,3 +107,12 @@ def test_repeated_clicks_count_once_over_many_ranges(spark):
         seen[r.user_name] = seen.get(r.user_name, 0) + 1
         assert r.cnt == seen[r.user_name]
     assert seen == {None: 300, "busy": 600}
+
+
+def test_tasks_follow_the_number_of_rows(spark, monkeypatch):
+    """A range is shared by as many tasks as its rows need."""
+    monkeypatch.setattr("clickwork.plans.running.ROWS_PER_TASK", 10, raising=False)
+    df = spark.createDataFrame([(i, f"k{i % 40}") for i in range(400)], "seq bigint, k string")
+    out = running(df, "seq", [Measure("n", "sum", F.lit(1))], partition_by=["k"], rows_per_bucket=200)
+    assert out.rdd.getNumPartitions() >= 40
+    assert all(r.n == r.seq // 40 + 1 for r in out.collect())
