@@ -49,23 +49,29 @@ def late_window_step(step: Step, size_ms: int = 10_000, disorder_ms: int = 2_000
     it can't change any more.  Each open window is one row of state.
     """
     clicks, reached = _clicks(step, "user_name", "url", "ts_ms")
-    routed = step.keep("routed", lateness.add_route(clicks, size_ms, disorder_ms, lateness_ms).drop("prior_max_ts"))
+    routed = lateness.add_route(clicks, size_ms, disorder_ms, lateness_ms).drop("prior_max_ts")
+    # Clicks in time are only counted, so nothing else of them is stored.
+    told = {name: F.when(F.col("route") != "on_time", F.col(name)) for name in ("seq", "user_name", "ts_ms")}
+    routed = step.keep("routed", routed.withColumns(told))
     step.write("too_late", lateness.late_side_output(routed))
 
     windows = step.state("windows", "url STRING, window_start_ms BIGINT, window_end_ms BIGINT, on_time BIGINT, accepted BIGINT, fired BOOLEAN")
-    accepted = routed.where("route != 'too_late'")
-    # What a window has counted so far comes first, as one row of that weight.
-    counted = windows.select(*WINDOW, F.lit(-2**63).alias("seq"), F.lit("before").alias("route"), F.col("accepted").alias("clicks"))
-    counted = counted.union(accepted.select(*WINDOW, "seq", "route", F.lit(1).cast("bigint")))
-    late = running(_only_corrected(counted), "seq", [Measure("cnt", "sum", F.col("clicks"))], partition_by=WINDOW[:2])
-    updates = late.where("route = 'late_update'").select(F.lit("update").alias("kind"), *WINDOW, "cnt", "seq")
-
-    new = accepted.select(*WINDOW, (F.col("route") == "on_time").cast("bigint").alias("on_time"), F.lit(1).cast("bigint").alias("accepted"), F.lit(False).alias("fired"))
-    windows = windows.union(new).groupBy(*WINDOW).agg(F.sum("on_time").alias("on_time"), F.sum("accepted").alias("accepted"), F.max("fired").alias("fired"))
+    windows = windows.withColumn("late", F.lit(0).cast("bigint"))
+    new = routed.where("route != 'too_late'").select(*WINDOW, (F.col("route") == "on_time").cast("bigint").alias("on_time"), F.lit(1).cast("bigint").alias("accepted"),
+                                                     F.lit(False).alias("fired"), (F.col("route") == "late_update").cast("bigint").alias("late"))
+    counts = [F.sum(name).alias(name) for name in ("on_time", "accepted", "late")]
+    windows = windows.union(new).groupBy(*WINDOW).agg(*counts, F.max("fired").alias("fired"))
     # The watermark has passed a window's end by so much.
     past = F.lit(reached).cast("bigint") - F.col("window_end_ms") - disorder_ms
     closed = F.lit(step.ends) | F.coalesce(past >= 0, F.lit(False))
     windows = step.keep("all_windows", windows.withColumn("closed", closed))
+
+    # A window's clicks in time all come before its late ones, so these count on
+    # from one row that stands for all clicks before them.
+    before = windows.where("late > 0").select(*WINDOW, F.lit(-2**63).alias("seq"), (F.col("accepted") - F.col("late")).alias("clicks"), F.lit(False).alias("is_late"))
+    late = routed.where("route = 'late_update'").select(*WINDOW, "seq", F.lit(1).cast("bigint").alias("clicks"), F.lit(True).alias("is_late"))
+    counted = running(before.union(late), "seq", [Measure("cnt", "sum", F.col("clicks"))], partition_by=WINDOW[:2])
+    updates = counted.where("is_late").select(F.lit("update").alias("kind"), *WINDOW, "cnt", "seq")
     fires = windows.where("closed AND NOT fired AND on_time > 0").select(F.lit("fire").alias("kind"), *WINDOW, F.col("on_time").alias("cnt"), F.lit(None).cast("bigint").alias("seq"))
     step.write("updates", fires.union(updates))
     done = F.lit(step.ends) | F.coalesce(past >= lateness_ms, F.lit(False))
@@ -73,12 +79,6 @@ def late_window_step(step: Step, size_ms: int = 10_000, disorder_ms: int = 2_000
     step.keep("windows", windows.where(~done).select(*WINDOW, "on_time", "accepted", F.col("closed").alias("fired")))
 
 
-def _only_corrected(counted: DataFrame) -> DataFrame:
-    """The rows of windows that a late click corrects."""
-    late = counted.where("route = 'late_update'").select(F.struct(*WINDOW[:2]).alias("_window")).distinct()
-    return counted.withColumn("_window", F.struct(*WINDOW[:2])).join(late, "_window", "left_semi").drop("_window")
-
-
 def stream_late_window_updates(spark: SparkSession, base_dir: str, rows_per_batch: int | None = None) -> DataFrame:
     """Page views per URL and 10-second window on the click stream: one count
     when the window closes, then a corrected one per late click."""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from clickwork.jobs.lateness import late_window_updates
 from clickwork.jobs.payments import reconcile_stateful
+from clickwork.plans.running import running
 from clickwork.sources.tables import read_clicks, read_table
 from clickwork.streaming import exact, ordered, seen
 from clickwork.streaming.streams import run_available
@@ -115,6 +116,16 @@ def test_state_grows_with_gaps_and_copies_count_once(spark, tmp_path):
     assert [(r.starts, r.stops) for r in state] == [([7, 101, 4002], [100, 4000, 5010])]
 
 
+def test_corrections_read_late_clicks_only(spark, shuffled, tmp_path, monkeypatch):
+    """Clicks in time are counted per window, and not shuffled again one by one."""
+    counted = []
+    monkeypatch.setattr(exact, "running", lambda rows, *args, **kwargs: counted.append(rows.count()) or running(rows, *args, **kwargs))
+    ordered.replay_in_order(spark, shuffled, ["click_events"], str(tmp_path), exact.late_window_step)
+    updates = ordered.read_output(spark, str(tmp_path), "updates").where("kind = 'update'")
+    # One row a late click, and one for all that its window counted before.
+    assert 0 < sum(counted) <= 2 * updates.count()
+
+
 def test_arrival_numbers_that_floats_cannot_hold(spark, sf0001, tmp_path):
     """Payments numbered beyond 2^53 are reported by their own numbers."""
     shift = 2**60
