@@ -81,8 +81,8 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """A quality score for every document, learned from the labelled ones."""
-    features = materialize(quality.featurize(_table(spark, base_dir, "documents")), "quality-features")
-    return quality.score(features, quality.train(features, _table(spark, base_dir, "labels")))
+    rows = quality.add_labels(quality.featurize(_table(spark, base_dir, "documents")), _table(spark, base_dir, "labels"))
+    return quality.score(rows, quality.learn(rows))
 
 
 def chat_texts(spark: SparkSession, base_dir: str) -> DataFrame:

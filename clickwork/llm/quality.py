@@ -207,15 +207,26 @@ def _calibrate(known: pa.Table, held: np.ndarray, total: np.ndarray) -> Model:
     return Model(views, fit(np.column_stack(margins), quality))
 
 
+def add_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
+    """Store :func:`featurize` rows with their ``quality`` from ``labels``
+    (doc_id, quality 0 or 1; the larger one counts if they differ), else -1."""
+    known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality"))
+    # Hashed labels spare sorting the wide rows, which would spill.
+    rows = features.join(known.hint("shuffle_hash"), "doc_id", "left")
+    return materialize(rows.select(*features.columns, F.coalesce("quality", F.lit(-1)).alias("quality")), "quality")
+
+
 def train(features: DataFrame, labels: DataFrame) -> Model | None:
-    """Learn from stored :func:`featurize` rows and ``labels`` (doc_id, quality
-    0 or 1; the larger one counts if they differ); None without labels.
+    """Learn from :func:`featurize` rows and ``labels``; None without labels."""
+    return learn(add_labels(features, labels))
+
+
+def learn(rows: DataFrame) -> Model | None:
+    """Learn from :func:`add_labels` rows; None if none is labelled.
 
     All documents take part.  Only the calibration uses at most CALIBRATION
     labelled ones, drawn by a hash of their id.
     """
-    known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality"))
-    rows = materialize(features.join(known, "doc_id", "left").select(*VIEWS, "doc_id", F.coalesce("quality", F.lit(-1)).alias("quality")), "quality")
     labelled = rows.where("quality >= 0")
     sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(CALIBRATION).toArrow()
     if not len(sample):

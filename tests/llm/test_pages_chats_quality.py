@@ -1,13 +1,16 @@
 """Web page texts, chat texts and quality scores."""
 
 import random
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pytest
 
 from clickwork.llm import chat_format, html_text, quality
+from clickwork.llm.jobs import document_quality
 from clickwork.plans import running
+from clickwork.session import checkpoint_root
 
 # A made-up page with broken markup.
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body>
@@ -133,3 +136,12 @@ def test_elements_named_as_no_part_of_the_article(tag):
     page = f'<body class="has-sidebar"><{tag}><h1>Tides</h1>{text}{parts}<section id="related-work"><p>Earlier tables, by hand.</p></section></{tag}></body>'
     found = html_text.main_text(page)
     assert found.startswith("Tides\n\nThe tide tables") and found.endswith("Earlier tables, by hand.") and "Not this" not in found
+
+
+def test_features_are_stored_once(spark, sf001):
+    """Learning and scoring read the same stored rows."""
+    stored = lambda: {path.name for path in Path(checkpoint_root(spark)).glob("quality*")}
+    before = stored()
+    scored = document_quality(spark, sf001).count()
+    assert len(stored() - before) == 1
+    assert scored == spark.read.parquet(f"{sf001}/documents.parquet").count()
