@@ -2,7 +2,7 @@
 
 Spark hands text to Python as Arrow batches.  The functions here work on the
 UTF-8 bytes of a whole batch at once with NumPy, so no Python code runs per
-word.  Batches are cut into slices of a few megabytes first, which bounds the
+word.  Batches are cut into slices of about a megabyte first, which bounds the
 memory of the work arrays whatever the batch size; a single longer text forms
 a slice of its own.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickwork.session import ship_package
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 BATCH_BYTES = 8 << 20
 BATCH_ROWS = 4096
 

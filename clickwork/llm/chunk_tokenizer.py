@@ -16,7 +16,7 @@ import pyarrow as pa
 from clickwork.llm.arrow_text import utf8
 
 #: Chunks whose ids a process remembers; beyond that it starts anew.
-REMEMBERED = 800_000
+REMEMBERED = 400_000
 #: Chunks that the library encodes together as one text, parted by a mark.
 JOINED = 64
 

@@ -5,10 +5,11 @@ import os
 import re
 import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from clickwork.llm import byte_bpe, decontaminate, exact_dedup, language_id, license_scan, token_files
+from clickwork.llm import arrow_text, byte_bpe, decontaminate, exact_dedup, language_id, license_scan, token_files
 from clickwork.session import new_work_dir
 
 # Made-up texts: white space of all kinds, characters beyond ASCII, repeats, none at all.
@@ -191,3 +192,11 @@ def test_languages_of_unseen_texts(spark):
     kept = language_id.keep_known(docs, learned, 0.1)
     assert kept.schema == docs.schema and kept.count() == 33
     assert {r["lang_pred"] for r in language_id.predict(docs, language_id.train(docs.limit(0))).collect()} == {"und"}
+
+
+def test_work_arrays_are_made_for_a_megabyte_of_text():
+    """Work arrays take many times their slice's size in each Python process."""
+    texts = ["some words " * 1000] * 500
+    parts = [part["text"] for part in arrow_text.slices([pa.RecordBatch.from_pydict({"text": texts})])]
+    assert [text for part in parts for text in part.to_pylist()] == texts
+    assert max(len(arrow_text.utf8(part)[0]) for part in parts) <= 1 << 20
